@@ -1,0 +1,78 @@
+"""Parquet tables that a stream changes batch by batch, each batch exactly once.
+
+A batch is published under its id, so Spark's replay of it after a stop is recognized and skipped.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fraudprep.operators.dedup import first_per_key
+from fraudprep.settings import COMPACT_AFTER
+from fraudprep.sources.tables import small_table
+from fraudprep.sources.versions import Version, VersionedFolder
+
+
+@dataclass(frozen=True)
+class AppendTable(VersionedFolder):
+    """Rows are only ever added."""
+
+    schema: StructType
+
+    def has_batch(self, batch_id: int) -> bool:
+        return any(one.is_done and one.batch_id == batch_id for one in self.versions())
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.has_batch(batch_id):
+            with self.new_version(batch_id) as path:
+                rows.write.parquet(path)
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch; empty before the first."""
+        return self._read(self.live(), self.schema)
+
+    def _read(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
+        if not versions:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+
+
+@dataclass(frozen=True)
+class UpsertTable(AppendTable):
+    """One row per key. A batch writes only the rows it changes, and readers take the newest.
+
+    The newest is the greatest in the columns ``newest_by``, and then the one written last. Every
+    so many batches the changes are folded into one version, which keeps reading cheap.
+    """
+
+    keys: Sequence[str]
+    newest_by: Sequence[str] = ()
+
+    def write_batch(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, and take out the keys listed in ``removed``."""
+        changes = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        super().write_batch(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        if len(self.live()) > COMPACT_AFTER.read(self.spark):
+            with self.new_version() as path:
+                self._current_rows().write.parquet(path)
+
+    def read(self) -> DataFrame:
+        return self._current_rows().drop("_batch", "_removed")
+
+    def unmerged(self) -> DataFrame:
+        """Current and outdated rows alike. This needs no shuffle, and suits unchanging columns."""
+        return super().read()
+
+    def _current_rows(self) -> DataFrame:
+        versions = self.live()
+        stored = StructType([*self.schema]).add("_batch", "long").add("_removed", "boolean")
+        rows = self._read(versions, stored)
+        if len(versions) > 1:
+            rows = first_per_key(rows, self.keys, [*map(F.desc, self.newest_by), F.desc("_batch")])
+        return rows.where(~F.col("_removed"))
