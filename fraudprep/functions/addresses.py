@@ -1,27 +1,36 @@
 """IPv4 addresses as numbers."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fraudprep.functions.values import quoted
+
 LAST_ADDRESS = 2**32 - 1
 
-_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_DOTTED_QUAD = rf"\A *{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET} *\z"
+_OCTET = r"(?:[01]?\d?\d|2[0-4]\d|25[0-5])"
+_DOTTED_QUAD = rf"\A *+{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET} *+\z"
 
 
-def ipv4_to_long(text: Column) -> Column:
-    """The number that ``a.b.c.d`` stands for, or null if the text is anything else.
+def ipv4_to_long(name: str) -> Column:
+    """The number that the column's ``a.b.c.d`` stands for, or null if it holds anything else.
 
     Leading zeros are read as decimal, and spaces around the address are ignored.
     """
-    octets = [
-        F.substring_index(F.substring_index(text, ".", count), ".", -1).try_cast("bigint")
-        for count in (1, 2, 3, 4)
-    ]
-    number = reduce(lambda high, low: F.shiftleft(high, 8).bitwiseOR(low), octets)
-    return F.when(text.rlike(_DOTTED_QUAD), number)
+    text = quoted(name)
+    groups = {
+        2**24: f"substring_index({text}, '.', 1)",
+        2**16: f"substring_index(substring_index({text}, '.', 2), '.', -1)",
+        2**8: f"substring_index(substring_index({text}, '.', -2), '.', 1)",
+        1: f"substring_index({text}, '.', -1)",
+    }
+    number = " + ".join(f"try_cast({group} AS bigint) * {unit}" for unit, group in groups.items())
+    return F.expr(f"IF({text} RLIKE r'{_DOTTED_QUAD}', {number}, NULL)")
+
+
+def long_to_ipv4(number: Column) -> Column:
+    """A numeric address written ``a.b.c.d``, or null outside the address space."""
+    octets = (F.shiftright(number, bits).bitwiseAND(255) for bits in (24, 16, 8, 0))
+    return F.when(number.between(0, LAST_ADDRESS), F.concat_ws(".", *octets))
 
 
 def address_block(address: Column) -> Column:

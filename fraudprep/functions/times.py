@@ -9,20 +9,23 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})? *\z"
+from fraudprep.functions.values import quoted
 
+_ISO_TIME = r"\A *+(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?+ *+\z"
 
-def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
-    """The time that the text names, or null if it is malformed or not in the calendar.
+
+def parse_timestamp(name: str, pattern: str | None = None) -> Column:
+    """The time that the column's text names, or null if it is malformed or not in the calendar.
 
     Without a Spark datetime ``pattern`` the text must be ``YYYY-MM-DD hh:mm:ss``, with ``T``
     allowed for the space and a fraction of up to six digits. Spaces around it are ignored.
     """
+    text = quoted(name)
     if pattern:
         # CSV parsing is the one built-in that reads a pattern without a zone and without raising.
         options = {"timestampNTZFormat": pattern, "sep": "\u001f"}
         return F.from_csv(F.trim(text), "time timestamp_ntz", options)["time"]
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    return F.expr(f"IF({text} RLIKE r'{_ISO_TIME}', try_cast({text} AS timestamp_ntz), NULL)")
 
 
 def interval(span: timedelta) -> Column:

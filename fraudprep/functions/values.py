@@ -27,10 +27,16 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "TRUE")
 
 
-def binary_label(value: Column) -> Column:
-    """The value truncated toward zero if that gives 0 or 1, and otherwise null."""
-    number = value.try_cast("double")
-    return F.when((number > -1) & (number < 2), number.try_cast("int"))
+def is_one_of(sql: str, numbers: Iterable[int]) -> Column:
+    """True where the SQL gives one of the numbers. For thousands, ``isin`` is slow to build."""
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"{sql} IN ({listed})" if listed else "FALSE")
+
+
+def binary_label(name: str) -> Column:
+    """The column's value truncated toward zero if that gives 0 or 1, and otherwise null."""
+    number = f"try_cast({quoted(name)} AS double)"
+    return F.expr(f"IF({number} > -1 AND {number} < 2, try_cast({number} AS int), NULL)")
 
 
 def as_doubles(names: Iterable[str]) -> Column:

@@ -1,6 +1,10 @@
-"""What one task of the neighbour search computes on its own block of vectors."""
+"""What one task of the neighbour search computes on its own tile of compact vectors.
 
-from typing import NamedTuple
+The first ``numeric`` axes of a vector are numbers. The others hold the position of a category's
+indicator, or a negative number where there is none.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,100 +13,87 @@ import pyarrow as pa
 DISTANCE_DECIMALS = 9
 TIE_MARGIN = 2 * 10.0**-DISTANCE_DECIMALS
 
-QUERIES_PER_PRODUCT = 256
-
-
-class Cut(NamedTuple):
-    """Sends vectors at or below the threshold to node ``low_child``, and others to the next."""
-
-    axis: int
-    threshold: float
-    low_child: int
+# A matrix product of this size stays in the processor's cache.
+CANDIDATES_PER_PRODUCT = 512
+QUERIES_PER_PRODUCT = 512
+POINTS_PER_CUT = 256
 
 
 class CellTree:
     """A k-d tree whose leaves, the cells, divide the whole vector space. Node 0 is the root."""
 
-    def __init__(self, sample: np.ndarray, most_per_cell: float, fewest_per_cell: int):
-        """Cut across the widest axis until each cell has ``most_per_cell`` sampled vectors."""
-        self.cuts: dict[int, Cut] = {}
-        self.size = 1
-        pending = [(0, np.unique(sample, axis=0))]
-        while pending:
-            node, vectors = pending.pop()
-            if len(vectors) <= most_per_cell:
-                continue
-            middle = np.clip(vectors.mean(axis=0), *np.quantile(vectors, [0.01, 0.99], axis=0))
-            is_low = vectors <= middle
-            smaller_side = np.minimum(is_low.sum(axis=0), (~is_low).sum(axis=0))
-            spread = np.abs(vectors - middle).mean(axis=0) * (smaller_side >= fewest_per_cell)
-            if spread.any():
-                axis, child = int(spread.argmax()), self.size
-                self.cuts[node] = Cut(axis, middle[axis], child)
-                self.size += 2
-                pending.append((child, vectors[is_low[:, axis]]))
-                pending.append((child + 1, vectors[~is_low[:, axis]]))
-
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell that holds each vector."""
-        cells = np.zeros(len(vectors), np.int32)
-        pending = [(0, np.arange(len(vectors)))]
-        while pending:
-            node, rows = pending.pop()
-            if node in self.cuts and len(rows):
-                axis, threshold, child = self.cuts[node]
-                is_low = vectors[rows, axis] <= threshold
-                pending += [(child, rows[is_low]), (child + 1, rows[~is_low])]
+    def __init__(self, points: np.ndarray, numeric: int, most_per_cell: float, fewest: int):
+        """Cut until cells hold ``most_per_cell`` of the points, but never fewer than ``fewest``."""
+        parts, nodes = [points], []
+        while len(nodes) < len(parts):
+            part, parts[len(nodes)] = parts[len(nodes)], None
+            cut = _best_cut(part, numeric, fewest) if len(part) > most_per_cell else None
+            if cut:
+                is_low = part[:, cut[0]] <= cut[1]
+                nodes.append((*cut, len(parts)))
+                parts += [part[is_low], part[~is_low]]
             else:
-                cells[rows] = node
-        return cells
-
-    def boxes(self, extents: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Both corners of every node's bounding box, from each cell's extent along each axis."""
-        low, high = np.full((self.size, width), np.inf), np.full((self.size, width), -np.inf)
-        entries = extents["cell"].to_numpy(), extents["axis"].to_numpy()
-        low[entries], high[entries] = extents["low"].to_numpy(), extents["high"].to_numpy()
-        for node in sorted(self.cuts, reverse=True):
-            children = slice(self.cuts[node].low_child, self.cuts[node].low_child + 2)
-            low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-        return low, high
-
-    def cells_within(self, boxes: tuple, vectors: np.ndarray, radii: np.ndarray) -> pa.ListArray:
-        """For each vector, the cells whose box comes within its radius."""
-        low, high = boxes
-        found_rows, found_cells = [np.empty(0, int)], [np.empty(0, np.int32)]
-        pending = [(0, np.arange(len(vectors)))]
+                # A cell is its own lower child, and nothing lies above its threshold.
+                nodes.append((0, np.inf, len(nodes)))
+        self._axis, self._threshold, self._child = map(np.array, zip(*nodes))
+        self._low = np.full((len(nodes), points.shape[1]), np.inf)
+        self._high = -self._low
+        self._numeric = numeric
+
+    def cell_of(self, points: np.ndarray) -> np.ndarray:
+        """The cell that holds each point."""
+        rows, nodes = np.arange(len(points)), np.zeros(len(points), int)
+        while (self._child[nodes] != nodes).any():
+            nodes = self._child[nodes] + (points[rows, self._axis[nodes]] > self._threshold[nodes])
+        return nodes.astype(np.int32)
+
+    def set_boxes(self, entries: tuple | list, low: np.ndarray, high: np.ndarray) -> None:
+        """Take the extent of what the cells hold, indexed by cell or by cell and axis."""
+        self._low[entries], self._high[entries] = low, high
+        for node, child in reversed(list(enumerate(self._child))):
+            if child != node:
+                self._low[node] = self._low[child : child + 2].min(axis=0)
+                self._high[node] = self._high[child : child + 2].max(axis=0)
+
+    def cells_within(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
+        """Each cell, with the points whose radius reaches its box and their distances to it."""
+        pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
-            points = vectors[rows]
-            outside = points - np.clip(points, low[node], high[node])
-            rows = rows[np.sqrt(np.einsum("ij,ij->i", outside, outside)) <= radii[rows]]
-            if node not in self.cuts:
-                found_rows.append(rows)
-                found_cells.append(np.full(len(rows), node, np.int32))
-            elif len(rows):
-                child = self.cuts[node].low_child
-                pending += [(child, rows), (child + 1, rows)]
-        rows = np.concatenate(found_rows)
-        by_row = np.argsort(rows)
-        return as_lists(rows[by_row], pa.array(np.concatenate(found_cells)[by_row]), len(vectors))
+            gaps = distances_to_box(points[rows], self._low[node], self._high[node], self._numeric)
+            reaches, child = gaps <= radii[rows], self._child[node]
+            if not reaches.any():
+                continue
+            if child == node:
+                yield node, rows[reaches], gaps[reaches]
+            else:
+                pending += [(child, rows[reaches]), (child + 1, rows[reaches])]
+
+
+def distances_to_box(
+    points: np.ndarray, low: np.ndarray, high: np.ndarray, numeric: int
+) -> np.ndarray:
+    """The least distance, between dense vectors, from each point to anything inside the box."""
+    squares = np.square(points - np.minimum(np.maximum(points, low), high))
+    # Where two categories differ, each indicator that is set adds 1.
+    ones = (points[:, numeric:] >= 0).astype(np.int8) + (low[..., numeric:] >= 0)
+    squares[:, numeric:] = (squares[:, numeric:] > 0) * ones
+    return np.sqrt(squares.sum(axis=1))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of equally long lists as one row each of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
-
-
-def as_lists(sorted_rows: np.ndarray, items: pa.Array, row_count: int) -> pa.ListArray:
-    """One list per row, holding the items that belong to it."""
-    offsets = np.searchsorted(sorted_rows, np.arange(row_count + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    if (lengths != width).any() or not np.isfinite(values).all():
+        raise ValueError(f"neighbours need vectors of {width} values, none missing or infinite")
+    return values.reshape(len(vectors), width)
 
 
-def nearest_in_block(
-    queries: pa.Table, candidates: pa.Table, count: int, width: int
+def nearest_in_tile(
+    queries: pa.Table, candidates: pa.Table, count: int, numeric: int, width: int
 ) -> tuple[pa.ListArray, np.ndarray]:
     """Each query's nearest candidates within its radius, and the radius that is left to search.
 
@@ -112,47 +103,94 @@ def nearest_in_block(
     points, others = as_matrix(queries["vector"], width), as_matrix(candidates["vector"], width)
     radii = queries["radius"].to_numpy().copy()
 
-    rows, columns = _shortlist(points, others, radii, count + 1)
-    squares = np.zeros(len(rows))
-    for axis in range(width):
-        squares += np.square(points[rows, axis] - others[columns, axis])
-    distances, ids = np.sqrt(squares), candidate_ids[columns]
-    rounded = np.round(distances, DISTANCE_DECIMALS)
-
-    best = np.lexsort((ids, rounded, rows))
-    best = best[ids[best] != query_ids[rows[best]]]
-    ranks = np.arange(len(best)) - np.searchsorted(rows[best], rows[best])
-    furthest, best = best[ranks == count - 1], best[ranks < count]
-    radii[rows[furthest]] = distances[furthest] + TIE_MARGIN
+    def keep_nearest(rows: np.ndarray, ids: np.ndarray, distances: np.ndarray) -> tuple:
+        best = np.lexsort((ids, distances.round(DISTANCE_DECIMALS), rows))
+        best = best[ids[best] != query_ids[rows[best]]]
+        ranks = np.arange(len(best)) - np.searchsorted(rows[best], rows[best])
+        furthest, best = best[ranks == count - 1], best[ranks < count]
+        radii[rows[furthest]] = distances[furthest] + TIE_MARGIN
+        return rows[best], ids[best], distances[best]
+
+    found = [(np.empty(0, int), candidate_ids[:0], np.empty(0))]
+    for rows, columns in _promising_blocks(points, others, radii, numeric, count + 1):
+        left, right = _shortlist(points[rows], others[columns], radii[rows], numeric, count + 1)
+        rows, columns = rows[left], columns[right]
+        distances = distances_to_box(points[rows], others[columns], others[columns], numeric)
+        found.append(keep_nearest(rows, candidate_ids[columns], distances))
+
+    rows, ids, distances = keep_nearest(*map(np.concatenate, zip(*found)))
     matches = pa.StructArray.from_arrays(
-        [rounded[best], ids[best], distances[best]], ["rounded", "id", "distance"]
+        [distances.round(DISTANCE_DECIMALS), ids, distances], ["rounded", "id", "distance"]
     )
-    return as_lists(rows[best], matches, len(points)), radii
+    offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, matches), radii
+
+
+def _best_cut(points: np.ndarray, numeric: int, fewest: int) -> tuple[int, float] | None:
+    """The axis and threshold of an even cut that leaves most points far from the other side."""
+    points = points[:: max(len(points) // max(POINTS_PER_CUT, 4 * fewest), 1)]
+    middle = np.median(points, axis=0)
+    middle_goes_low = (points > middle).sum(axis=0) >= (points < middle).sum(axis=0)
+    thresholds = np.where(middle_goes_low, middle, np.nextafter(middle, -np.inf))
+    is_low = points <= thresholds
+    smaller_side = np.minimum(is_low.sum(axis=0), (~is_low).sum(axis=0))
+
+    low_edge = np.where(is_low, points, points.min(axis=0)).max(axis=0)
+    high_edge = np.where(is_low, points.max(axis=0), points).min(axis=0)
+    gaps = np.median(np.where(is_low, high_edge - points, points - low_edge), axis=0)
+    gaps[numeric:] = np.sqrt(2)
+    scores = gaps * smaller_side * (smaller_side >= fewest)
+    return (scores.argmax(), thresholds[scores.argmax()]) if scores.any() else None
+
+
+def _promising_blocks(
+    points: np.ndarray, others: np.ndarray, radii: np.ndarray, numeric: int, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices of points and of others that may be near them. ``radii`` may shrink meanwhile."""
+    if not len(others):
+        return
+    tree = CellTree(others, numeric, CANDIDATES_PER_PRODUCT, count)
+    cells = tree.cell_of(others)
+    members = {cell: np.flatnonzero(cells == cell) for cell in np.unique(cells)}
+    corners = ((others[held].min(axis=0), others[held].max(axis=0)) for held in members.values())
+    tree.set_boxes(list(members), *zip(*corners))
+
+    def in_pieces(rows: np.ndarray, cell: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(rows), QUERIES_PER_PRODUCT):
+            yield rows[start : start + QUERIES_PER_PRODUCT], members[cell]
+
+    # A point without a radius gets one from its own cell first.
+    searched = np.where(np.isinf(radii), tree.cell_of(points), -1)
+    for cell in members:
+        yield from in_pieces(np.flatnonzero(searched == cell), cell)
+    for cell, rows, _ in tree.cells_within(points, radii):
+        yield from in_pieces(rows[searched[rows] != cell], cell)
 
 
 def _shortlist(
-    points: np.ndarray, others: np.ndarray, radii: np.ndarray, count: int
+    points: np.ndarray, others: np.ndarray, radii: np.ndarray, numeric: int, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs that are sure to include each point's ``count`` nearest others in its radius.
 
     Distances by matrix product are fast but imprecise near zero, so they only shortlist, with an
     allowance for their largest possible error.
     """
-    pairs = [np.empty((0, 2), int)]
-    if len(others):
-        centre = others.mean(axis=0)
-        points, others = points - centre, others - centre
-        point_norms, other_norms = np.square(points).sum(axis=1), np.square(others).sum(axis=1)
-        errors = 4 * (len(centre) + 2) * np.finfo(float).eps * (point_norms + other_norms.max())
-        last = min(count, len(others)) - 1
-        for start in range(0, len(points), QUERIES_PER_PRODUCT):
-            part = slice(start, start + QUERIES_PER_PRODUCT)
-            # The squared distance, less the point's own norm, which does not change its ranking.
-            scores = -2 * points[part] @ others.T
-            scores += other_norms
-            needed = np.partition(scores, last, axis=1)[:, last] + point_norms[part] + errors[part]
-            reach = np.minimum(np.sqrt(np.maximum(needed, 0)) + TIE_MARGIN, radii[part])
-            limits = np.square(reach) + errors[part] - point_norms[part]
-            pairs.append(np.argwhere(scores <= limits[:, None]) + (start, 0))
-    rows, columns = np.concatenate(pairs).T
-    return rows, columns
+    centre = others[:, :numeric].mean(axis=0)
+    positions, first_seen = np.unique(others[:, numeric:].T, return_index=True)
+    positions, axes = positions[positions >= 0], numeric + first_seen[positions >= 0] // len(others)
+
+    def spelled_out(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        numbers = vectors[:, :numeric] - centre
+        norms = np.square(numbers).sum(axis=1) + (vectors[:, numeric:] >= 0).sum(axis=1)
+        return np.hstack([numbers, vectors[:, axes] == positions]), norms
+
+    (left, left_norms), (right, right_norms) = spelled_out(points), spelled_out(others)
+    errors = 4 * (left.shape[1] + 3) * np.finfo(float).eps * (left_norms + right_norms.max())
+    # The squared distance, less the point's own norm, which does not change its ranking.
+    scores = np.column_stack([left, np.ones(len(left))]) @ np.vstack([-2 * right.T, right_norms])
+
+    if np.isinf(radii).any() and len(others) >= count:
+        needed = np.partition(scores, count - 1, axis=1)[:, count - 1] + left_norms + errors
+        radii = np.minimum(np.sqrt(np.maximum(needed, 0)) + TIE_MARGIN, radii)
+    limits = np.square(radii) + errors - left_norms
+    return np.divmod(np.flatnonzero(scores <= limits[:, None]), len(others))

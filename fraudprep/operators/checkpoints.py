@@ -1,10 +1,10 @@
 """Cutting lineage in the shared folder, so that results survive the loss of any executor."""
 
 import json
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudprep.session import new_shared_path, shared_folder
 
@@ -15,14 +15,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint the rows, and in the same pass aggregate them to a number or array of numbers."""
+def checkpoint_measuring(rows: DataFrame, *measures: Column) -> tuple:
+    """The checkpointed rows, and then the value of each aggregate, taken in the same pass."""
     # An Observation object would be neater, but in Spark 4.1 using one leaves the session
     # unserializable, and from then on no freshly fitted MLlib model can score.
-    observed = rows.observe("checkpoint", measure.alias("measure"))
+    named = (measure.alias(f"measure_{number}") for number, measure in enumerate(measures))
+    observed = rows.observe("checkpoint", *named)
     saved = checkpoint(observed)
     metrics = observed._jdf.queryExecution().observedMetrics().apply("checkpoint")
-    return saved, json.loads(metrics.json())["measure"]
+    return saved, *json.loads(metrics.json()).values()
 
 
 def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -30,13 +31,13 @@ def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_measuring(rows, F.count("*"))
 
 
-def save_loop_state(rows: DataFrame) -> DataFrame:
-    """As :func:`checkpoint`, for the table that a long loop carries forward.
+def scratch_table(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """As :func:`checkpoint`, but in Parquet, which is slower to write and better in two cases.
 
-    A checkpoint keeps the optimizer's size estimate, which every self-join squares until
-    planning stalls on huge numbers. A written table starts again from its real size.
+    Passes that need few columns read only those. And in a loop, a checkpoint keeps the optimizer's
+    size estimate, which every self-join squares until planning stalls; a table has its real size.
     """
     spark = rows.sparkSession
-    path = new_shared_path(spark, "loop")
+    path = new_shared_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)

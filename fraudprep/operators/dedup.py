@@ -1,12 +1,12 @@
-"""Removing copies, and giving rows a key when the export has none."""
+"""Removing copies, for tables in which rows that share a key are exactly alike."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudprep.functions.values import quoted
-from fraudprep.operators.key_windows import row_count, with_running
+from fraudprep.functions.values import is_one_of
+from fraudprep.operators.skew import busy_fingerprints, fingerprint_sql
 
 
 def first_per_key(
@@ -18,11 +18,11 @@ def first_per_key(
     of rows sends only ``count`` of them per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+    return rows.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, for tables in which rows that share the key are exact copies.
+    """One row per key.
 
     Unlike ``distinct``, this lets Spark prune the columns that later steps don't use. A stream
     remembers every key, so a copy is dropped however late it comes.
@@ -32,12 +32,13 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     return first_per_key(rows, [key], [key])
 
 
-def with_row_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct rows, numbered from 0 in a new first column ``key``.
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of just those rows that have too many for one task, and shuffle no others.
 
-    The numbers follow from the rows' content, so they don't depend on file layout or order.
+    This prepares for a later shuffle on another key that drops the remaining copies on its way.
     """
-    columns = [quoted(name) for name in rows.columns]
-    hashed = rows.distinct().withColumn("_hash", F.xxhash64(*columns))
-    numbered = with_running(hashed, ["_hash", *columns], _number=row_count())
-    return numbered.select(F.col("_number").alias(key), *columns)
+    busy = busy_fingerprints(rows, [key])
+    if not busy:
+        return rows
+    is_busy = is_one_of(fingerprint_sql([key]), busy)
+    return rows.where(~is_busy).union(drop_copies(rows.where(is_busy), key))

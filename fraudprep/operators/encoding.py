@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudprep.functions.values import quoted
+from fraudprep.functions.vectors import NO_POSITION, VectorLayout
 from fraudprep.operators.one_hot import IndicatorBlock, OneHotEncoder
 from fraudprep.operators.scaling import Scaler
+from fraudprep.session import run_concurrently
 from fraudprep.sources.folders import list_names
 
 
@@ -24,8 +26,12 @@ class FeatureEncoder:
         cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()
     ) -> "FeatureEncoder":
         """Learn from ``rows``, which are read once for numbers and once for categories."""
-        one_hot = OneHotEncoder.fit(rows, categorical, start=len(numeric)) if categorical else None
-        return cls(Scaler.fit(rows, numeric), one_hot)
+        learned = run_concurrently(
+            rows.sparkSession,
+            lambda: Scaler.fit(rows, numeric),
+            lambda: OneHotEncoder.fit(rows, categorical, len(numeric)) if categorical else None,
+        )
+        return cls(*learned)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
@@ -53,8 +59,8 @@ class FeatureEncoder:
         return [block.feature for block in self.blocks]
 
     @property
-    def vector_length(self) -> int:
-        return len(self.scaler.scales) + sum(block.width for block in self.blocks)
+    def layout(self) -> VectorLayout:
+        return VectorLayout(len(self.numeric), tuple(block.width for block in self.blocks))
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add the vector's parts: ``<feature>_z``, and the columns of the one-hot encoder."""
@@ -63,8 +69,14 @@ class FeatureEncoder:
         return self.one_hot.with_positions(rows) if self.one_hot else rows
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, the full vector as ``array<double>``. Nothing is learned again."""
+        """Add ``features``, a compact vector of :attr:`layout`. Nothing is learned again."""
         placed = self.one_hot.with_positions(rows) if self.one_hot else rows
-        numbers = F.array(*self.scaler.standardized().values())
-        vector = F.concat(numbers, *(block.indicators() for block in self.blocks if block.width))
-        return placed.select(*map(quoted, rows.columns), vector.alias("features"))
+        positions = (f"coalesce({name}_position, {NO_POSITION}d)" for name in self.categorical)
+        vector = F.array(*self.scaler.standardized().values(), *map(F.expr, positions))
+        return placed.withColumn("features", vector).selectExpr(
+            *map(quoted, rows.columns), "features"
+        )
+
+    def transform_dense(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, the full vector as ``array<double>``."""
+        return self.transform(rows).withColumn("features", self.layout.dense("features"))

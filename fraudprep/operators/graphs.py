@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudprep.functions.draws import random_bits
-from fraudprep.operators.checkpoints import save_loop_state
+from fraudprep.operators.checkpoints import scratch_table
 from fraudprep.operators.joins import Lookup, lookup
 from fraudprep.operators.reshape import union_all
 
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             ends = merges[-1].join_onto(edges.withColumnRenamed(end, "node"), ["node"], "inner")
             edges = ends.drop("node").withColumnRenamed("component", end)
         edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = save_loop_state(edges.distinct())
+        edges = scratch_table(edges.distinct())
 
     components = merges.pop().table
     for earlier in reversed(merges):
@@ -75,7 +75,7 @@ def nearest_sources(uses: DataFrame, sources: DataFrame) -> DataFrame:
     frontier = Lookup.of(sources.selectExpr("member", "member AS source"))
     layers = [frontier.table.withColumn("hops", F.lit(0))]
     while not frontier.is_empty:
-        marked = save_loop_state(frontier.join_onto(uses, ["member"]))
+        marked = scratch_table(frontier.join_onto(uses, ["member"]))
         is_reached = F.col("source").isNotNull()
         nearest = F.min("source").alias("source")
         things = marked.where(is_reached).groupBy("thing").agg(nearest)
@@ -95,7 +95,7 @@ def smooth_over_things(uses: DataFrame, members: DataFrame, tolerance: float = 1
     its values is further than ``tolerance`` from the exact solution.
     """
     shared = uses.groupBy("member").agg(F.count("*").alias("shared"))
-    state = save_loop_state(
+    state = scratch_table(
         members.join(shared, "member").selectExpr("*", "prior AS value", "0d AS last_move")
     )
     while True:
@@ -111,7 +111,7 @@ def smooth_over_things(uses: DataFrame, members: DataFrame, tolerance: float = 1
         )
         residual = F.expr("(things * prior + received) / (things + shared) - value")
         move = STEP_SIZE * F.col("residual") + MOMENTUM * F.col("last_move")
-        moved = save_loop_state(
+        moved = scratch_table(
             state.join(received, "member")
             .withColumn("residual", residual)
             .withColumns({"value": F.col("value") + move, "last_move": move})

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fraudprep.functions.values import is_one_of
+from fraudprep.operators.checkpoints import checkpoint_measuring
 from fraudprep.operators.dedup import first_per_key
-from fraudprep.operators.joins import Lookup
+from fraudprep.operators.joins import Lookup, bytes_of
 from fraudprep.operators.key_windows import (
     KeyWindow,
     largest,
@@ -24,6 +26,7 @@ from fraudprep.operators.key_windows import (
 )
 
 SEGMENTS_PER_BATCH = 10_000
+MOST_CROWDED_BUCKETS = 4096
 
 
 def split_at_buckets(ranges: DataFrame, bucket_bits: int) -> DataFrame:
@@ -100,11 +103,11 @@ def forward_segments(
 
 def merge_touching(segments: DataFrame, values: Sequence[str]) -> DataFrame:
     """Join neighbouring segments that have the same values, null equal to null."""
-    length = F.col("last") - F.col("first") + 1
+    length = F.expr("last - first + 1 AS _length")
     measured = with_key_windows(
-        segments.select("first", "last", F.struct(*values).alias("_values")),
+        segments.select("first", "last", length, F.struct(*values).alias("_values")),
         ["first"],
-        KeyWindow("_values", before={"_covered": total(length)}),
+        KeyWindow("_values", before={"_covered": total("_length")}),
     )
     # The number of earlier points with other values stays the same exactly as long as a run lasts.
     run = (F.col("first") - F.col("_covered")).alias("_run")
@@ -133,16 +136,32 @@ class SegmentIndex:
     """Segments filed by bucket, so that finding a point's segment is an equi-join.
 
     Disjoint segments over 32-bit keys grow by at most 65,536 rows with the default bucket width.
+    A point is compared with every segment of its bucket, so crowded buckets are cut finer.
     """
 
     def __init__(self, segments: DataFrame, bucket_bits: int = 16):
-        self._bucket_bits = bucket_bits
+        self._bucket_bits, self._fine_bits = bucket_bits, bucket_bits // 2
         pieces = split_at_buckets(segments, bucket_bits)
-        self._pieces = Lookup.of(pieces.withColumnsRenamed({"first": "_first", "last": "_last"}))
+        fullest = f"approx_top_k(_bucket, {MOST_CROWDED_BUCKETS}, {32 * MOST_CROWDED_BUCKETS})"
+        crowded = F.expr(f"filter({fullest}, bucket -> bucket.count > {2**self._fine_bits}).item")
+        pieces, size, self._crowded = checkpoint_measuring(pieces, bytes_of(pieces), crowded)
+        if self._crowded:
+            is_crowded = is_one_of("_bucket", self._crowded)
+            finer = split_at_buckets(pieces.where(is_crowded), self._fine_bits)
+            pieces = pieces.where(~is_crowded).union(finer)
+            pieces, size = checkpoint_measuring(pieces, bytes_of(pieces))
+        filed = pieces.withColumn("_bucket", self._bucket_of("first"))
+        self._pieces = Lookup(filed.withColumnsRenamed({"first": "_first", "last": "_last"}), size)
 
     def join_onto(self, rows: DataFrame, point: str, how: str = "inner") -> DataFrame:
         """Add the other columns of the segment that holds each row's ``point``."""
-        bucketed = rows.withColumn("_bucket", F.shiftright(point, self._bucket_bits))
-        inside = F.col(point).between(F.col("_first"), F.col("_last"))
+        bucketed = rows.withColumn("_bucket", self._bucket_of(point))
+        inside = F.expr(f"{point} BETWEEN _first AND _last")
         joined = self._pieces.join_onto(bucketed, ["_bucket"], how, inside)
         return joined.drop("_bucket", "_first", "_last")
+
+    def _bucket_of(self, point: str) -> Column:
+        """Fine buckets have odd numbers and the others even ones."""
+        wide, fine = (f"shiftright({point}, {n})" for n in (self._bucket_bits, self._fine_bits))
+        in_crowded = F.when(is_one_of(wide, self._crowded), F.expr(f"2 * {fine} + 1"))
+        return in_crowded.otherwise(F.expr(f"2 * {wide}"))

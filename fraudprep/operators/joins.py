@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
-from fraudprep.functions.values import quoted
+from fraudprep.functions.values import is_one_of, quoted
 from fraudprep.operators.checkpoints import checkpoint_measuring
+from fraudprep.operators.skew import busy_fingerprints, fingerprint_sql
 from fraudprep.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
 MAX_SALTS = 1024
@@ -27,9 +28,8 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        row_bytes = " + ".join(_bytes_sql(quoted(f.name), f.dataType) for f in table.schema)
-        saved, size = checkpoint_measuring(table, F.expr(f"sum(8L + {row_bytes})"))
-        return cls(saved, size or 0)
+        saved, size = checkpoint_measuring(table, bytes_of(table))
+        return cls(saved, size)
 
     @property
     def is_empty(self) -> bool:
@@ -37,7 +37,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        return self.size_in_bytes <= BROADCAST_BYTES.read(self.table.sparkSession)
+        return fits_broadcast(self.table.sparkSession, self.size_in_bytes)
 
     def reshaped(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """This lookup renamed, filtered or otherwise changed in a way that doesn't enlarge it."""
@@ -52,8 +52,8 @@ class Lookup:
         more pass over ``rows``, which finds their busy keys.
         """
         table, keys = self.table, list(on)
-        if not self.is_small and not rows.isStreaming:
-            rows, table = _salt_busy_keys(rows, table, keys)
+        if not (self.is_small or rows.isStreaming) and (busy := busy_fingerprints(rows, keys)):
+            rows, table = _salted(rows, table, keys, busy)
             keys.append("_salt")
         aliases = {key: f"_lookup_{key}" for key in keys}
         table = table.withColumnsRenamed(aliases)
@@ -70,15 +70,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return Lookup.of(table).join_onto(rows, on, how)
 
 
-def _salt_busy_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+def bytes_of(table: DataFrame) -> Column:
+    """An aggregate for about the number of bytes that the table's rows take in memory."""
+    fields = (_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+    return F.expr(f"coalesce(sum(8L + {' + '.join(fields)}), 0)")
+
+
+def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    return size_in_bytes <= BROADCAST_BYTES.read(spark)
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], busy: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides: 0 for ordinary keys, and one of many for busy keys."""
+    """Add ``_salt`` to both sides: 0 for ordinary keys, and one of many for ``busy`` ones."""
     salts = min(SHUFFLE_PARTITIONS.read(rows.sparkSession), MAX_SALTS)
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    # The sketch names at most 2 * salts keys, among them all that would fill half a partition.
-    sketch = rows.select(fingerprint.alias("key")).freqItems(["key"], support=0.5 / salts)
-    is_busy = fingerprint.isin(sketch.first()[0])
+    is_busy = is_one_of(fingerprint_sql(keys), busy)
+    # Equal values have equal fingerprints only if they have the same type.
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     # Rows from different input partitions go to different tasks, even if they are exact copies.
     own_salt = F.when(is_busy, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))

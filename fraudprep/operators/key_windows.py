@@ -8,46 +8,50 @@ the cuts, so results are exact.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fraudprep.functions.values import quoted
-from fraudprep.operators.checkpoints import checkpoint_counting
-from fraudprep.settings import SHUFFLE_PARTITIONS, SLICE_ROWS
-
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 32
+from fraudprep.functions.draws import random_fraction
+from fraudprep.functions.values import is_one_of, quoted
+from fraudprep.operators.checkpoints import checkpoint, checkpoint_counting, checkpoint_measuring
+from fraudprep.operators.dedup import drop_copies
+from fraudprep.operators.skew import SkewSample, fingerprint_sql
 
 
 @dataclass(frozen=True)
 class Fold:
     """An aggregate that can be computed in pieces: ``merge`` joins two partial results."""
 
-    value: Column | str
+    column: str | None
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
     of_nothing: int | None = None
 
+    def of_rows(self) -> Column:
+        return self.aggregate(self.column or F.lit(1))
+
 
-def total(value: Column | str) -> Fold:
+def total(column: str | None) -> Fold:
     """The sum of the values, or 0 without any."""
-    return Fold(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), of_nothing=0)
+    return Fold(column, F.sum, lambda a, b: F.coalesce(a + b, a, b), of_nothing=0)
 
 
 def row_count() -> Fold:
     """The number of rows."""
-    return total(F.lit(1))
+    return total(None)
 
 
-def smallest(value: Column | str) -> Fold:
+def smallest(column: str) -> Fold:
     """The smallest non-null value, or null without any."""
-    return Fold(value, F.min, F.least)
+    return Fold(column, F.min, F.least)
 
 
-def largest(value: Column | str) -> Fold:
+def largest(column: str) -> Fold:
     """The largest non-null value. Over the rows before, ``largest(time)`` acts as ``lag``."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(column, F.max, F.greatest)
 
 
 @dataclass(frozen=True)
@@ -68,38 +72,41 @@ class KeyWindow:
 
 
 def with_key_windows(
-    rows: DataFrame, order: Sequence[str], *windows: KeyWindow, size: int | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    *windows: KeyWindow,
+    size: int | None = None,
+    row_key: str | None = None,
 ) -> DataFrame:
     """Add the columns of each window. A row with a null key is in no group and gets nulls.
 
-    ``order`` must tell the rows of a key apart, because rows that tie share a slice. The input
-    is read several times and so is checkpointed first. For rows that are already cheap to read,
-    pass their approximate number as ``size`` to skip that.
+    ``order`` must tell the rows of a key apart, because rows that tie share a slice. The input is
+    read up to three times and so is checkpointed first, unless one of these says it is cheap:
+
+    - ``size`` is the approximate number of rows.
+    - ``row_key`` is a column of ``order`` that only copies share. The first window's shuffle drops
+      the copies, which saves one of their own. Huge groups of them need ``thin_copies`` first.
     """
-    spark = rows.sparkSession
-    if size is None:
+    if size is None and row_key is None:
         rows, size = checkpoint_counting(rows)
-    most_slices = SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.read(spark)
-    slice_rows = max(SLICE_ROWS.read(spark), size // most_slices)
-    slicer = None
-    if size > 2 * slice_rows:
-        slicer = _Slicer(rows, [window.key for window in windows], order, slice_rows)
+    cuts = _Cuts.find(rows, [window.key for window in windows], order, size, row_key)
+    busy_rows = rows
+    if cuts.busy and row_key:
+        inputs = (fold.column or row_key for window in windows for fold in window.folds.values())
+        narrow = rows.where(cuts.is_busy()).select(*dict.fromkeys([*cuts.busy, *order, *inputs]))
+        busy_rows = checkpoint(drop_copies(narrow, row_key))
 
-    result = rows
     for window in windows:
-        if slicer:
-            result = _fold_within_slices(slicer.with_slice(result, window.key), window, order)
-            result = _merge_carries(result, slicer.with_slice(rows, window.key, "inner"), window)
-        else:
-            result = _fold_within_slices(result.withColumn("_slice", F.lit(0)), window, order)
-        has_key = F.col(window.key).isNotNull()
-        result = result.drop("_slice").withColumns(
-            {
-                name: F.when(has_key, F.coalesce(name, F.lit(fold.of_nothing)))
-                for name, fold in window.folds.items()
-            }
-        )
-    return result
+        rows = cuts.with_slice(rows, window.key)
+        in_slice = Window.partitionBy(window.key, "_slice")
+        if row_key and window is windows[0]:
+            is_copy = F.lag(row_key).over(in_slice.orderBy(*order)).eqNullSafe(F.col(row_key))
+            rows = rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        rows = _fold(rows, window, in_slice.orderBy(*order) if window.before else in_slice)
+        if window.key in cuts.busy:
+            rows = _merge_carries(rows, cuts.with_slice(busy_rows, window.key, "inner"), window)
+        rows = _with_defaults(rows.drop("_slice"), window)
+    return rows
 
 
 def with_running(
@@ -110,49 +117,79 @@ def with_running(
     return with_key_windows(one_key, order, KeyWindow("_all", before), size=size).drop("_all")
 
 
-class _Slicer:
-    """Cuts busy keys after every ``slice_rows`` rows or so.
+@dataclass(frozen=True)
+class _Cuts:
+    """The places in the row order at which busy keys are cut.
 
-    There are about ``SLICES_PER_PARTITION`` cuts per shuffle partition at most, however large
-    the table is. That bounds everything this module broadcasts.
+    There are a few cuts per shuffle partition at most, however large the table is. That bounds
+    everything this module collects or broadcasts.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int):
-        self._place = F.struct(*order)
-        self._stride = min(SAMPLES_PER_SLICE, slice_rows)
-        places = rows.select(*dict.fromkeys(keys), self._place.alias("_place"))
-        self._sample, sampled = checkpoint_counting(places.sample(self._stride / slice_rows, 0))
-        self._search_steps = (sampled // self._stride).bit_length()
+    order: Sequence[str]
+    # The fingerprints of the busy values, for each key column that has any.
+    busy: Mapping[str, list[int]] = field(default_factory=dict)
+    table: DataFrame | None = None
+    most_per_key: int = 0
+
+    @classmethod
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        size: int | None,
+        row_key: str | None,
+    ) -> "_Cuts":
+        density = SkewSample(rows.sparkSession)
+        if size is not None and size <= 2 * density.slice_rows:
+            return cls(order)
+        # Spark applies a filter on the row key right at the scan, before any costly step.
+        draw = random_fraction(row_key or F.struct(*keys, *order), 0, "cuts")
+        places = rows.where(draw < density.fraction).select(*keys, F.struct(*order).alias("_place"))
+        sample, sampled = checkpoint_counting(places)
+        if sampled <= 2 * density.per_slice:
+            return cls(order)
+
+        owners = ", ".join(f"'{key}', {fingerprint_sql([key])}" for key in keys)
+        owner = ["_column", "_fingerprint"]
+        table, *busy, most_per_key = checkpoint_measuring(
+            sample.sample(min(1.0, density.most_slices * density.per_slice / sampled), seed=0)
+            .selectExpr("_place", f"stack({len(keys)}, {owners}) AS (_column, _fingerprint)")
+            .withColumn("_number", F.row_number().over(Window.partitionBy(owner).orderBy("_place")))
+            .where(f"_number % {density.per_slice} = 0")
+            .groupBy(owner)
+            .agg(F.sort_array(F.collect_list("_place")).alias("_cuts")),
+            *(F.expr(f"collect_list(IF(_column = '{key}', _fingerprint, NULL))") for key in keys),
+            F.max(F.size("_cuts")),
+        )
+        return cls(order, {key: own for key, own in zip(keys, busy) if own}, table, most_per_key)
+
+    def is_busy(self) -> Column:
+        """True for the rows that have a busy value in any key column."""
+        tests = (is_one_of(fingerprint_sql([key]), own) for key, own in self.busy.items())
+        return reduce(or_, tests)
 
     def with_slice(self, rows: DataFrame, key: str, how: str = "left") -> DataFrame:
         """Add ``_slice``, the number of its key's cuts below the row. ``inner`` keeps busy keys."""
-        sample_no = F.row_number().over(Window.partitionBy(key).orderBy("_place"))
-        cuts = (
-            self._sample.withColumn("_sample_no", sample_no)
-            .where(F.col("_sample_no") % self._stride == 0)
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-        )
-        sliced = rows.join(F.broadcast(cuts), key, how).withColumn("_slice", F.lit(0))
-        for power in reversed(range(self._search_steps)):
-            further = F.col("_slice") + 2**power
-            is_above_cut = F.try_element_at("_cuts", further) < self._place
-            step = F.when(is_above_cut, further).otherwise(F.col("_slice"))
-            sliced = sliced.withColumn("_slice", step)
+        # Null keys need no window, so they are scattered instead of meeting in one task.
+        scattered = F.when(F.col(key).isNull(), F.hash(*self.order))
+        if key not in self.busy:
+            return rows.withColumn("_slice", scattered.otherwise(0))
+
+        is_own = F.expr(f"_column = '{key}' AND _fingerprint = {fingerprint_sql([key])}")
+        sliced = rows.join(F.broadcast(self.table), is_own & F.col(key).isNotNull(), how)
+        sliced = sliced.withColumn("_slice", scattered.otherwise(0))
+        place = f"struct({', '.join(self.order)})"
+        for power in reversed(range(self.most_per_key.bit_length())):
+            is_beyond = f"try_element_at(_cuts, _slice + {2**power}) < {place}"
+            sliced = sliced.withColumn("_slice", F.expr(f"_slice + IF({is_beyond}, {2**power}, 0)"))
         return sliced.select(*map(quoted, rows.columns), "_slice")
 
 
-def _fold_within_slices(rows: DataFrame, window: KeyWindow, order: Sequence[str]) -> DataFrame:
-    # Null keys need no window, so they are scattered instead of meeting in one task.
-    scatter = F.when(F.col(window.key).isNull(), F.xxhash64(*order)).otherwise(F.col("_slice"))
-    in_slice = Window.partitionBy(window.key, "_slice")
-    if window.before:
-        in_slice = in_slice.orderBy(*order)
-    return rows.withColumn("_slice", scatter).withColumns(
-        {
-            name: fold.aggregate(fold.value).over(window.frame(name, in_slice))
-            for name, fold in window.folds.items()
-        }
+def _fold(rows: DataFrame, window: KeyWindow, in_slice: WindowSpec) -> DataFrame:
+    folds = window.folds.items()
+    return rows.withColumns(
+        {name: fold.of_rows().over(window.frame(name, in_slice)) for name, fold in folds}
     )
 
 
@@ -168,7 +205,7 @@ def _merge_carries(folded: DataFrame, busy_rows: DataFrame, window: KeyWindow) -
     )
     carries = (
         busy_rows.groupBy(window.key, "_slice")
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        .agg(*(fold.of_rows().alias(name) for name, fold in folds.items()))
         .select(window.key, "_slice", carry.alias("_carry"))
     )
     carried = F.col("_carry")
@@ -179,3 +216,13 @@ def _merge_carries(folded: DataFrame, busy_rows: DataFrame, window: KeyWindow) -
         .withColumns(merged | replaced)
         .select(*map(quoted, folded.columns))
     )
+
+
+def _with_defaults(rows: DataFrame, window: KeyWindow) -> DataFrame:
+    has_key = F.col(window.key).isNotNull()
+    return rows.withColumns(
+        {
+            name: F.when(has_key, F.coalesce(name, F.lit(fold.of_nothing)))
+            for name, fold in window.folds.items()
+        }
+    )

@@ -10,7 +10,7 @@ group of equal vectors only the few that can be anyone's neighbour are offered a
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -20,10 +20,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudprep.functions.draws import random_bits
+from fraudprep.functions.draws import random_bits, random_fraction
+from fraudprep.functions.values import is_one_of
+from fraudprep.functions.vectors import VectorLayout
 from fraudprep.operators import cells
-from fraudprep.operators.cells import CellTree, as_matrix, nearest_in_block
-from fraudprep.operators.checkpoints import checkpoint, checkpoint_measuring
+from fraudprep.operators.cells import CellTree, as_matrix, nearest_in_tile
+from fraudprep.operators.checkpoints import checkpoint, checkpoint_counting
 from fraudprep.operators.dedup import first_per_key
 from fraudprep.settings import CELL_ROWS
 from fraudprep.sources.tables import small_table
@@ -31,203 +33,191 @@ from fraudprep.sources.tables import small_table
 # The module travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(cells)
 
-SAMPLES_PER_CELL = 48
+SAMPLES_PER_CELL = 128
 # The most numbers that a sample may hold. It also bounds the tree and the per-cell tables.
 MAX_SAMPLED_VALUES = 8_000_000
 CELLS_PER_TILE = 4
 
-_MATCHES = "id bigint, matches array<struct<rounded: double, id: bigint, distance: double>>"
+TARGET_RECALL = 0.96
+PROBES = 2000
+# With fewer cells than this, finding out what can be skipped costs more than it saves.
+FEWEST_CELLS_TO_SKIP = 32
+
+_TILE = ["cell", "query_tile", "candidate_tile"]
+_QUERY_SCHEMA = "id bigint, vector array<double>, cell int, radius double, reach double"
+_MATCHES_SCHEMA = "matches array<struct<rounded: double, id: bigint, distance: double>>"
 
 
 class NeighbourMode(StrEnum):
-    """``APPROXIMATE`` skips the cells in the outer half of the search radius.
+    """``APPROXIMATE`` skips the cells in the outer part of each vector's search radius.
 
-    It finds nearly all true neighbours, and none that it returns is more than twice as far as the
-    true one of that rank (Arya and others, JACM 45, 1998).
+    How large that part may be is measured on the data: a few thousand vectors are searched exactly,
+    and the others reach just far enough to have found ``TARGET_RECALL`` of those neighbours.
     """
 
     EXACT = "exact"
     APPROXIMATE = "approximate"
 
-    @property
-    def searched_radius(self) -> float:
-        return 1.0 if self is NeighbourMode.EXACT else 0.5
-
 
 def nearest_neighbours(
     rows: DataFrame,
     key: str,
-    vector: str,
+    layout: VectorLayout,
     count: int = 5,
     mode: NeighbourMode = NeighbourMode.EXACT,
+    size: int | None = None,
 ) -> DataFrame:
     """``<key>``, ``neighbour_rank`` from 1, ``neighbour_<key>`` and Euclidean ``distance``.
 
-    ``key`` is a unique ``bigint``. A row is not its own neighbour, but an equal row is one.
-    Neighbours rank by distance to nine decimals, then by key.
+    ``key`` is a unique ``bigint`` and ``features`` a compact vector. A row is not its own
+    neighbour, but an equal row is one. Neighbours rank by distance, exact ones by its first nine
+    decimals, and then by key. For rows that are cheap to read, pass their number as ``size``.
     """
-    points, size, width = _checked_points(rows.select(key, vector).toDF("id", "vector"))
-    search = _Search.over(points, size, width, count)
-    at_home = search.own_tiles(NeighbourMode(mode).searched_radius)
-    matches = at_home.select("id", "matches")
-    if sum(search.candidate_tiles.values()) > 1:
-        at_home = checkpoint(at_home)
-        matches = at_home.select("id", "matches").union(search.other_tiles(at_home))
-
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("match.rounded", "match.id"))
-    return (
-        matches.select("id", F.explode("matches").alias("match"))
-        .select(
-            F.col("id").alias(key),
-            rank.alias("neighbour_rank"),
-            F.col("match.id").alias(f"neighbour_{key}"),
-            "match.distance",
-        )
-        .where(F.col("neighbour_rank") <= count)
-    )
-
-
-def _checked_points(points: DataFrame) -> tuple[DataFrame, int, int]:
-    """The checkpointed points, their number, and the length of their vectors."""
-    points, (size, shortest, longest, faulty) = checkpoint_measuring(
-        points,
-        F.array(
-            F.count("*"),
-            F.min(F.size("vector")),
-            F.max(F.size("vector")),
-            F.expr("count_if(forall(vector, x -> abs(x) < double('inf')) IS NOT TRUE)"),
-        ),
+    points = rows.selectExpr(f"{key} AS id", "features AS vector")
+    if size is None:
+        points, size = checkpoint_counting(points)
+    is_exact = NeighbourMode(mode) is NeighbourMode.EXACT
+    cell_rows = CELL_ROWS.read(rows.sparkSession)
+    if size <= cell_rows:
+        only_tile = points.withColumns(dict.fromkeys(_TILE, F.lit(0)))
+        found = _search_tiles(_unbounded(only_tile), _candidates(only_tile, count), layout, count)
+    else:
+        may_skip = not is_exact and size > FEWEST_CELLS_TO_SKIP * cell_rows
+        found = _Search.over(points, size, layout, count).matches(may_skip)
+    return _best_matches(found, count, "rounded" if is_exact else "distance").selectExpr(
+        f"id AS {key}", "neighbour_rank", f"match.id AS neighbour_{key}", "match.distance"
     )
-    if faulty or shortest != longest:
-        raise ValueError("neighbours need vectors of one length, with no missing or infinite value")
-    return points, size, longest or 1
-
-
-def _grow_tree(points: DataFrame, size: int, width: int, count: int) -> CellTree:
-    cell_rows = CELL_ROWS.read(points.sparkSession)
-    fraction = min(1.0, SAMPLES_PER_CELL / cell_rows, MAX_SAMPLED_VALUES / max(size * width, 1))
-    sample = np.empty((0, width))
-    if size > cell_rows:
-        sample = as_matrix(points.select("vector").sample(fraction, 0).toArrow()["vector"], width)
-    return CellTree(sample, most_per_cell=cell_rows * fraction, fewest_per_cell=count + 1)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Points placed in cells. A tile pairs a part of a cell's queries with one of its candidates."""
+    """Points placed in cells. A tile pairs some of a cell's queries with some of its candidates."""
 
     placed: DataFrame
+    size: int
+    candidates: DataFrame
+    candidates_per_cell: Mapping[int, int]
     tree: CellTree
-    boxes: tuple[np.ndarray, np.ndarray]
-    query_tiles: Mapping[int, int]
-    candidate_tiles: Mapping[int, int]
-    width: int
+    layout: VectorLayout
     count: int
 
     @classmethod
-    def over(cls, points: DataFrame, size: int, width: int, count: int) -> "_Search":
-        tree = _grow_tree(points, size, width, count)
+    def over(cls, points: DataFrame, size: int, layout: VectorLayout, count: int) -> "_Search":
+        tree, width = _grow_tree(points, size, layout, count), layout.compact_length
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 cell = tree.cell_of(as_matrix(batch["vector"], width))
                 yield batch.append_column("cell", pa.array(cell))
 
-        # Ties go to the smaller id, so no later copy of a vector can be anyone's neighbour.
-        first_copies = first_per_key(points, [F.xxhash64("vector"), "vector"], ["id"], count + 1)
-        placed = checkpoint(
-            points.join(first_copies.selectExpr("id", "true AS is_candidate"), "id", "left")
-            .mapInArrow(place, "id bigint, vector array<double>, is_candidate boolean, cell int")
-        )
+        placed = checkpoint(points.mapInArrow(place, "id bigint, vector array<double>, cell int"))
+        candidates = checkpoint(_candidates(placed, count))
         extents = (
-            placed.select("cell", "is_candidate", F.posexplode("vector").alias("axis", "value"))
+            candidates.select("cell", F.posexplode("vector").alias("axis", "value"))
             .groupBy("cell", "axis")
-            .agg(
-                F.min("value").alias("low"),
-                F.max("value").alias("high"),
-                F.count("*").alias("queries"),
-                F.count("is_candidate").alias("candidates"),
-            )
-            .toArrow()
+            .agg(F.min("value"), F.max("value"), F.count("*"))
         )
-        sizes = extents.filter(extents["axis"].to_numpy() == 0).to_pylist()
-        return cls(
-            placed,
-            tree,
-            tree.boxes(extents, width),
-            _tiles(points, {cell["cell"]: cell["queries"] for cell in sizes}),
-            _tiles(points, {cell["cell"]: cell["candidates"] for cell in sizes}),
-            width,
-            count,
+        cell, axis, low, high, held = (column.to_numpy() for column in extents.toArrow().columns)
+        tree.set_boxes((cell, axis), low, high)
+        per_cell = dict(zip(cell.tolist(), held.tolist()))
+        return cls(placed, size, candidates, per_cell, tree, layout, count)
+
+    def matches(self, may_skip: bool) -> DataFrame:
+        """Each point's ``matches`` from its own tile, and from every other tile that it visits."""
+        queries, candidates = self._in_tiles(_unbounded(self.placed))
+        queries = queries.withColumn("candidate_tile", _own_tile("candidate"))
+        at_home = checkpoint(_search_tiles(queries, candidates, self.layout, self.count))
+        reach = self._sufficient_reach(at_home) if may_skip else 1.0
+        return at_home.union(self._search_away(at_home, reach))
+
+    def _sufficient_reach(self, at_home: DataFrame) -> float:
+        probes = at_home.where(random_fraction("id", 0, "probe") < PROBES / self.size)
+        exact = _best_matches(probes.union(self._search_away(probes, 1.0)), self.count, "rounded")
+        return exact.agg(F.percentile("reach", TARGET_RECALL)).first()[0]
+
+    def _search_away(self, at_home: DataFrame, reach: float) -> DataFrame:
+        """Search the remaining tiles of the cells within the share ``reach`` of each radius."""
+        tree, width = self.tree, self.layout.compact_length
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                points, radii = as_matrix(batch["vector"], width), batch["radius"].to_numpy()
+                # A point that has too few neighbours so far goes everywhere.
+                limits = np.multiply(radii, reach, out=radii.copy(), where=np.isfinite(radii))
+                for cell, rows, gaps in tree.cells_within(points, limits):
+                    visitors = batch.take(rows).append_column("reach", pa.array(gaps / radii[rows]))
+                    yield visitors.append_column("cell", pa.repeat(np.int32(cell), len(rows)))
+
+        visits = at_home.selectExpr("id", "vector", "radius", "cell AS home").mapInArrow(
+            visit, "id long, vector array<double>, radius double, home int, reach double, cell int"
+        )
+        crowded = [cell for cell, held in self.candidates_per_cell.items() if self._tiles(held) > 1]
+        is_away = F.col("cell") != F.col("home")
+        queries, candidates = self._in_tiles(visits.where(is_away | is_one_of("cell", crowded)))
+        queries = queries.withColumn("candidate_tile", _every_tile("candidate"))
+        is_new = is_away | (F.col("candidate_tile") != _own_tile("candidate"))
+        return _search_tiles(queries.where(is_new), candidates, self.layout, self.count)
+
+    def _in_tiles(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The queries with their ``query_tile``, and the candidates of each such tile."""
+        cell_tiles = (
+            (cell, self._tiles(asking), self._tiles(self.candidates_per_cell[cell]))
+            for cell, asking in queries.groupBy("cell").count().collect()
+        )
+        schema = "cell int, query_tiles int, candidate_tiles int"
+        tiles = F.broadcast(small_table(queries.sparkSession, cell_tiles, schema))
+        candidates = self.candidates.join(tiles, "cell").withColumns(
+            {"query_tile": _every_tile("query"), "candidate_tile": _own_tile("candidate")}
         )
+        return queries.join(tiles, "cell").withColumn("query_tile", _own_tile("query")), candidates
 
-    def own_tiles(self, searched_radius: float) -> DataFrame:
-        """Search the tile that each point lies in, and list the cells it must still visit."""
-        tree, boxes, count, width = self.tree, self.boxes, self.count, self.width
+    def _tiles(self, rows: int) -> int:
+        return math.ceil(rows / (CELLS_PER_TILE * CELL_ROWS.read(self.placed.sparkSession)))
 
-        def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            matches, radii = nearest_in_block(queries, candidates, count, width)
-            vectors = as_matrix(queries["vector"], width)
-            to_visit = tree.cells_within(boxes, vectors, radii * searched_radius)
-            found = {"matches": matches, "radius": radii, "to_visit": to_visit}
-            return pa.table({name: queries[name] for name in ("id", "vector", "cell")} | found)
 
-        queries = self._with_tile_counts(self.placed, self.query_tiles).withColumns(
-            {"radius": F.lit(math.inf), "candidate_tile": _own_tile("candidate")}
-        )
-        schema = f"{_MATCHES}, vector array<double>, cell int, radius double, to_visit array<int>"
-        return self._per_tile(queries, self.query_tiles, search, schema)
+def _grow_tree(points: DataFrame, size: int, layout: VectorLayout, count: int) -> CellTree:
+    cell_rows, width = CELL_ROWS.read(points.sparkSession), layout.compact_length
+    fraction = min(1.0, SAMPLES_PER_CELL / cell_rows, MAX_SAMPLED_VALUES / (size * width))
+    sample = points.where(random_fraction("id", 0, "cells") < fraction).toArrow()["vector"]
+    different = np.unique(as_matrix(sample, width), axis=0)
+    return CellTree(different, layout.numeric, cell_rows * fraction, fewest=count + 1)
 
-    def other_tiles(self, at_home: DataFrame) -> DataFrame:
-        """Search every remaining tile of the cells that :meth:`own_tiles` listed."""
-        count, width = self.count, self.width
 
-        def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            matches, _ = nearest_in_block(queries, candidates, count, width)
-            return pa.table({"id": queries["id"], "matches": matches})
+def _candidates(points: DataFrame, count: int) -> DataFrame:
+    """Ties go to the smaller id, so no later copy of a vector can be anyone's neighbour."""
+    return first_per_key(points, [F.xxhash64("vector"), "vector"], ["id"], count + 1)
 
-        visits = at_home.selectExpr(
-            "id", "vector", "radius", "cell AS home", "explode(to_visit) AS cell"
-        )
-        query_tiles = _tiles(visits, dict(visits.groupBy("cell").count().collect()))
-        is_own_tile = F.col("candidate_tile") == _own_tile("candidate")
-        queries = (
-            self._with_tile_counts(visits, query_tiles)
-            .withColumn("candidate_tile", _every_tile("candidate"))
-            .where(~(is_own_tile & (F.col("cell") == F.col("home"))))
-        )
-        return self._per_tile(queries, query_tiles, search, _MATCHES)
 
-    def _with_tile_counts(self, rows: DataFrame, query_tiles: Mapping[int, int]) -> DataFrame:
-        counts = small_table(
-            rows.sparkSession,
-            ((cell, tiles, self.candidate_tiles[cell]) for cell, tiles in query_tiles.items()),
-            "cell int, query_tiles int, candidate_tiles int",
-        )
-        return rows.join(F.broadcast(counts), "cell")
-
-    def _per_tile(
-        self, queries: DataFrame, query_tiles: Mapping[int, int], search: Callable, schema: str
-    ) -> DataFrame:
-        tile = ["cell", "query_tile", "candidate_tile"]
-        queries = queries.withColumn("query_tile", _own_tile("query"))
-        candidates = self._with_tile_counts(self.placed.where("is_candidate"), query_tiles)
-        candidates = candidates.withColumns(
-            {"query_tile": _every_tile("query"), "candidate_tile": _own_tile("candidate")}
-        )
-        # Both sides stem from one table, so one of them needs columns of its own.
-        columns = [*tile, "id", "vector"]
-        return (
-            queries.select(*columns, "radius")
-            .groupBy(*tile)
-            .cogroup(candidates.select(columns).toDF(*columns).groupBy(*tile))
-            .applyInArrow(search, schema)
-        )
+def _unbounded(points: DataFrame) -> DataFrame:
+    return points.withColumns({"radius": F.lit(math.inf), "reach": F.lit(0.0)})
+
+
+def _search_tiles(
+    queries: DataFrame, candidates: DataFrame, layout: VectorLayout, count: int
+) -> DataFrame:
+    """The queries with their ``matches`` in their tile, and their ``radius`` narrowed to those."""
+    numeric, width = layout.numeric, layout.compact_length
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        matches, radii = nearest_in_tile(asking, offered, count, numeric, width)
+        unchanged = {name: asking[name] for name in ("id", "cell", "reach")}
+        vectors = asking["vector"].cast(pa.list_(pa.float64()))
+        return pa.table(unchanged | {"vector": vectors, "radius": radii, "matches": matches})
+
+    # Both sides stem from one table, so one of them needs columns of its own.
+    columns = [*_TILE, "id", "vector"]
+    return (
+        queries.select(*columns, "radius", "reach")
+        .groupBy(*_TILE)
+        .cogroup(candidates.select(columns).toDF(*columns).groupBy(*_TILE))
+        .applyInArrow(search, f"{_QUERY_SCHEMA}, {_MATCHES_SCHEMA}")
+    )
 
 
-def _tiles(rows: DataFrame, rows_per_cell: Mapping[int, int]) -> dict[int, int]:
-    tile_rows = CELLS_PER_TILE * CELL_ROWS.read(rows.sparkSession)
-    return {cell: math.ceil(size / tile_rows) for cell, size in rows_per_cell.items()}
+def _best_matches(found: DataFrame, count: int, by: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(f"match.{by}", "match.id"))
+    matches = found.select("id", "reach", F.explode("matches").alias("match"))
+    return matches.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= count)
 
 
 def _own_tile(side: str) -> Column:

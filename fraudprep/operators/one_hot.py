@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudprep.operators.checkpoints import checkpoint_measuring
@@ -27,13 +27,6 @@ class IndicatorBlock(NamedTuple):
     start: int
     width: int
 
-    def indicators(self) -> Column:
-        """The block as an array: 1 at the row's ``<feature>_position`` and 0 elsewhere."""
-        place = F.col(f"{self.feature}_position") - self.start + 1
-        others = F.array_repeat(F.lit(0.0), self.width - 1)
-        none_set = F.array_repeat(F.lit(0.0), self.width)
-        return F.coalesce(F.array_insert(others, place, F.lit(1.0)), none_set)
-
 
 @dataclass(frozen=True)
 class OneHotEncoder:
@@ -99,14 +92,14 @@ class OneHotEncoder:
         return rows
 
     def _with_position(self, rows: DataFrame, feature: str) -> DataFrame:
-        # Inside a struct, null equals null.
+        # Every feature joins the whole vocabulary on one text key, so all share one broadcast.
         known = self.categories.reshaped(
-            lambda table: table.where(F.col("feature") == feature).select(
-                F.struct("category").alias("_category"),
-                F.col("category_no").alias(f"{feature}_category_no"),
-                F.col("vector_position").alias(f"{feature}_position"),
+            lambda table: table.selectExpr(
+                "concat_ws('=', feature, category) AS _category",
+                f"category_no AS {feature}_category_no",
+                f"vector_position AS {feature}_position",
             )
         )
-        category = F.struct(F.col(feature).cast("string").alias("category"))
+        category = F.expr(f"concat_ws('=', '{feature}', string({feature}))")
         joined = known.join_onto(rows.withColumn("_category", category), ["_category"])
         return joined.drop("_category")

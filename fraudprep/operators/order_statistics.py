@@ -54,7 +54,7 @@ def _holds(below: Column, inside: Column, rank: Column) -> Column:
 
 
 def _histogram(rows: DataFrame, parent: Sequence[str], *bin_of_value: Column) -> DataFrame:
-    """Per bin: its values' count and ends, and ``_earlier``, the count in its parent's lower bins."""
+    """Per bin: its count and ends, and ``_earlier``, the count in its parent's lower bins."""
     lower_bins = Window.partitionBy(*parent).orderBy("_low")
     bin_keys = [key.alias(f"_bin_{number}") for number, key in enumerate(bin_of_value)]
     return (

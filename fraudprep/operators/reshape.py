@@ -1,4 +1,4 @@
-"""Turning columns into rows, and stacking tables."""
+"""Adding columns, turning columns into rows, and stacking tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 from fraudprep.functions.values import as_doubles
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """As ``withColumns``, for expressions that a filter or a join will test afterwards.
+
+    Spark would copy them into the filter and compute them twice. It cannot move a filter below
+    the generator that produces them here.
+    """
+    computed = F.struct(*(value.alias(f"_new_{name}") for name, value in columns.items()))
+    return (
+        rows.select("*", F.inline(F.array(computed)))
+        .withColumns({name: F.col(f"_new_{name}") for name in columns})
+        .drop(*(f"_new_{name}" for name in columns))
+    )
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)

@@ -1,17 +1,23 @@
 """Balancing labels with interpolated rows: SMOTE (Chawla and others, JAIR 16, 2002)."""
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudprep.functions.draws import random_fraction, random_index
+from fraudprep.functions.vectors import VectorLayout
 from fraudprep.operators.checkpoints import checkpoint
-from fraudprep.operators.joins import Lookup
+from fraudprep.operators.joins import Lookup, fits_broadcast
 from fraudprep.operators.key_windows import row_count, with_running
 from fraudprep.operators.neighbours import NeighbourMode, nearest_neighbours
 from fraudprep.operators.reshape import union_all
 from fraudprep.operators.splits import label_counts
+from fraudprep.settings import SHUFFLE_PARTITIONS
+
+FEWEST_SAMPLES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -22,20 +28,23 @@ class Smote:
     input is ordered or partitioned.
     """
 
+    layout: VectorLayout
     neighbours: int = 5
     mode: NeighbourMode = NeighbourMode.EXACT
     seed: int = 42
 
-    def balance(self, rows: DataFrame, key: str) -> DataFrame:
+    def balance(
+        self, rows: DataFrame, key: str, counts: Mapping[int, int] | None = None
+    ) -> DataFrame:
         """Add rows to every rarer label until all labels are equally common.
 
-        ``rows`` has ``key``, ``label`` and ``features``, and should be cheap to read. The result
-        has the columns of :func:`as_originals`. Added rows are numbered from 1 and record their
-        base, neighbour and step.
+        ``rows`` has ``key``, ``label`` and compact ``features``, and should be cheap to read.
+        Passing its ``counts`` per label saves a pass. The result has the columns of
+        :func:`as_originals`. Added rows are numbered from 1 and record base, neighbour and step.
         """
-        counts = label_counts(rows, "label")
-        parts, next_id = [as_originals(rows, key)], 1
-        for label, size in counts.items():
+        counts = counts or label_counts(rows, "label")
+        parts, next_id = [as_originals(rows, key, self.layout)], 1
+        for label, size in sorted(counts.items()):
             sample_ids = range(next_id, next_id + max(counts.values()) - size)
             if not sample_ids:
                 continue
@@ -49,42 +58,46 @@ class Smote:
         return union_all(parts)
 
     def _synthesize(self, members: DataFrame, key: str, size: int, sample_ids: range) -> DataFrame:
+        spark = members.sparkSession
+        tasks = math.ceil(len(sample_ids) / FEWEST_SAMPLES_PER_TASK)
+        tasks = min(tasks, SHUFFLE_PARTITIONS.read(spark))
         # One uniform draw of a line picks the base and the neighbour alike.
-        draws = members.sparkSession.range(sample_ids.start, sample_ids.stop).select(
+        draws = spark.range(sample_ids.start, sample_ids.stop, numPartitions=tasks).select(
             F.col("id").alias("sample_id"),
             random_index("id", self.seed, "line", size * self.neighbours).alias("line"),
             random_fraction("id", self.seed, "step").alias("step"),
         )
-        return draws.join(self._lines(members, key, size), "line").selectExpr(
-            "true AS is_synthetic",
+        return draws.join(self._lines(members, key, size), "line").select(
+            F.lit(True).alias("is_synthetic"),
             "sample_id",
             "label",
-            "zip_with(base, neighbour, (a, b) -> a + step * (b - a)) AS features",
-            f"{key} AS base_{key}",
+            self.layout.stored_between("base", "neighbour", "step").alias("features"),
+            F.col(key).alias(f"base_{key}"),
             f"neighbour_{key}",
             "step",
         )
 
     def _lines(self, members: DataFrame, key: str, size: int) -> DataFrame:
         """Both ends of the line from each member to each neighbour, numbered from 0 as ``line``."""
-        vectors = Lookup.of(members)
-        links = nearest_neighbours(vectors.table, key, "features", self.neighbours, self.mode)
-        bases = with_running(vectors.table, [key], size, base_no=row_count())
+        ends = Lookup.of(members)
+        links = nearest_neighbours(ends.table, key, self.layout, self.neighbours, self.mode, size)
+        bases = with_running(ends.table, [key], size, base_no=row_count())
         # Many rows can share one neighbour, so this end needs a join that withstands skew.
-        far_ends = vectors.reshaped(
+        far_ends = ends.reshaped(
             lambda table: table.selectExpr(f"{key} AS neighbour_{key}", "features AS neighbour")
         )
-        line = F.col("base_no") * self.neighbours + F.col("neighbour_rank") - 1
-        return (
+        lines = (
             far_ends.join_onto(checkpoint(links), [f"neighbour_{key}"], "inner")
             .join(bases.withColumnRenamed("features", "base"), key)
-            .withColumn("line", line)
+            .withColumn("line", F.expr(f"base_no * {self.neighbours} + neighbour_rank - 1"))
         )
+        lines_bytes = 2 * self.neighbours * ends.size_in_bytes
+        return F.broadcast(lines) if fits_broadcast(members.sparkSession, lines_bytes) else lines
 
 
-def as_originals(rows: DataFrame, key: str) -> DataFrame:
-    """Real rows as samples: identified by their key, with no base, neighbour or step."""
-    return rows.selectExpr(
+def as_originals(rows: DataFrame, key: str, layout: VectorLayout) -> DataFrame:
+    """Real rows as samples: named by their key, with stored ``features``, and without an origin."""
+    return rows.withColumn("features", layout.stored("features")).selectExpr(
         "false AS is_synthetic",
         f"{key} AS sample_id",
         "label",

@@ -5,26 +5,32 @@ draws, so the rows are never ranked or shuffled, and the division is the same fo
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudprep.functions.draws import random_bits
-from fraudprep.operators.order_statistics import values_at_ranks
+from fraudprep.settings import SLICE_ROWS
 
 MAX_LABELS = 100
+# Each pass over the draws narrows a wanted one down by this many of its 64 bits, or to the end.
+BITS_PER_PASS = 10
+
+
+class Split(NamedTuple):
+    """The ``rows`` with their ``split``, and the number of training rows of each label."""
+
+    rows: DataFrame
+    quotas: Mapping[int, int]
 
 
 def label_counts(rows: DataFrame, label: str) -> dict[int, int]:
-    """The number of rows of each label, in label order."""
-    counts = dict(rows.groupBy(label).count().orderBy(label).limit(MAX_LABELS + 1).collect())
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a label")
-    if None in counts:
-        raise ValueError(f"{label} is null on {counts[None]} rows")
-    return counts
+    """The number of rows of each label."""
+    return dict(_per_label(rows.groupBy(label).count(), rows_each=1))
 
 
 def training_quotas(counts: Mapping[int, int], test_share: float) -> dict[int, int]:
@@ -33,8 +39,6 @@ def training_quotas(counts: Mapping[int, int], test_share: float) -> dict[int, i
     Labels get their proportional part, rounded down. Places left over go to the largest
     remainders, and on a tie to the smaller label.
     """
-    if not 0 < test_share < 1:
-        raise ValueError("the test share must lie between 0 and 1")
     rows = sum(counts.values())
     test_rows = math.ceil(rows * Fraction(str(test_share)))
     train_rows = rows - test_rows
@@ -52,43 +56,102 @@ def training_quotas(counts: Mapping[int, int], test_share: float) -> dict[int, i
 
 def stratified_split(
     rows: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = 42
-) -> DataFrame:
+) -> Split:
     """Add ``split``, ``train`` or ``test``, in the sizes of :func:`training_quotas`.
 
     ``key`` must be unique. ``rows`` is read a few times, so it should be cheap to read.
     """
-    quotas = training_quotas(label_counts(rows, label), test_share)
-    starts = {value: [quota] for value, quota in quotas.items()}
-    part = _part_number(rows, random_bits(key, seed, "split"), label, starts)
-    return rows.withColumn("split", F.when(part == 0, "train").otherwise("test"))
+    draws = _Draws(rows, label, random_bits(key, seed, "split"))
+    quotas = training_quotas(draws.counts, test_share)
+    part = draws.part_number({value: [quota] for value, quota in quotas.items()})
+    return Split(rows.withColumn("split", F.when(part == 0, "train").otherwise("test")), quotas)
 
 
 def stratified_folds(
     rows: DataFrame, key: str, label: str, folds: int, seed: int = 42
 ) -> DataFrame:
     """Add ``fold``, from 0. Within a label, the sizes of the folds differ by at most one row."""
-    counts = label_counts(rows, label)
-    if any(count < folds for count in counts.values()):
+    draws = _Draws(rows, label, random_bits(key, seed, "fold"))
+    if any(count < folds for count in draws.counts.values()):
         raise ValueError(f"every label needs at least {folds} rows to be in {folds} folds")
     starts = {
         value: [count * fold // folds for fold in range(1, folds)]
-        for value, count in counts.items()
+        for value, count in draws.counts.items()
     }
-    part = _part_number(rows, random_bits(key, seed, "fold"), label, starts)
-    return rows.withColumn("fold", part)
-
-
-def _part_number(
-    rows: DataFrame, draw: Column, label: str, starts: Mapping[int, Sequence[int]]
-) -> Column:
-    """The row's part, from 0, if each label's later parts begin at the ranks in ``starts``."""
-    ranks = F.lit(None).cast("array<bigint>")
-    for value, label_starts in starts.items():
-        ranks = F.when(F.col(label) == value, F.lit(list(label_starts))).otherwise(ranks)
-    draws = rows.select(label, draw.alias("draw"))
-
-    part = F.lit(0)
-    for value, _, first_draws in values_at_ranks(draws, [label], "draw", ranks).collect():
-        reached = [(draw >= first).cast("int") for first in first_draws if first is not None]
-        part = F.when(F.col(label) == value, sum(reached, F.lit(0))).otherwise(part)
-    return part
+    return rows.withColumn("fold", draws.part_number(starts))
+
+
+def _per_label(table: DataFrame, rows_each: int) -> list[Row]:
+    """The rows of a small table whose first column is a label, if that can really be one."""
+    rows, label = table.take(MAX_LABELS * rows_each + 1), table.columns[0]
+    values = {row[0] for row in rows}
+    if len(values) > MAX_LABELS:
+        raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a label")
+    if None in values:
+        raise ValueError(f"{label} is null on some rows")
+    return rows
+
+
+class _Wanted(NamedTuple):
+    """A label's draw that has ``rank`` among the ``size`` draws that begin with ``prefix``."""
+
+    label: int
+    prefix: int
+    rank: int
+    size: int
+
+    @classmethod
+    def locate(cls, label: int, rank: int, histogram: Mapping[int, int]) -> "_Wanted":
+        for prefix, size in sorted(histogram.items()):
+            if rank < size:
+                return cls(label, prefix, rank, size)
+            rank -= size
+        raise RuntimeError("the rows changed while they were being divided")
+
+    def narrowed(self, histogram: Mapping[int, int], new_bits: int) -> "_Wanted":
+        """The same draw, from a histogram of prefixes that are ``new_bits`` longer."""
+        own = {bits: size for bits, size in histogram.items() if bits >> new_bits == self.prefix}
+        return self.locate(self.label, self.rank, own)
+
+
+class _Draws:
+    """Finds the draws of given ranks from histograms of ever more of their leading bits."""
+
+    def __init__(self, rows: DataFrame, label: str, draw: Column):
+        self._label, self._draw = label, draw
+        self._draws = rows.select(label, draw.alias("_draw"))
+        self._coarse = self._histograms(self._draws, 64 - BITS_PER_PASS, 2**BITS_PER_PASS)
+        self.counts = {value: sum(sizes.values()) for value, sizes in self._coarse.items()}
+
+    def part_number(self, starts: Mapping[int, Sequence[int]]) -> Column:
+        """The row's part, from 0, if each label's later parts begin at the ranks in ``starts``."""
+        wanted = [
+            _Wanted.locate(label, rank, self._coarse[label])
+            for label, ranks in starts.items()
+            for rank in ranks
+            if rank < self.counts[label]
+        ]
+        open_bits, listable = 64 - BITS_PER_PASS, SLICE_ROWS.read(self._draws.sparkSession)
+        while wanted and open_bits:
+            is_near = " OR ".join(
+                f"({self._label} = {one.label} AND shiftright(_draw, {open_bits}) = {one.prefix})"
+                for one in wanted
+            )
+            left = sum(one.size for one in wanted)
+            new_bits = open_bits if left <= listable else min(BITS_PER_PASS, open_bits)
+            open_bits -= new_bits
+            most_bins = max(listable, len(wanted) * 2**BITS_PER_PASS)
+            finer = self._histograms(self._draws.where(is_near), open_bits, most_bins)
+            wanted = [one.narrowed(finer[one.label], new_bits) for one in wanted]
+
+        has_reached = (
+            (F.col(self._label) == one.label) & (self._draw >= one.prefix) for one in wanted
+        )
+        return sum((test.cast("int") for test in has_reached), F.lit(0))
+
+    def _histograms(self, draws: DataFrame, open_bits: int, most_bins: int) -> dict[int, dict]:
+        bins = draws.groupBy(self._label, F.shiftright("_draw", open_bits)).count()
+        histograms = defaultdict(dict)
+        for label, prefix, size in _per_label(bins, most_bins):
+            histograms[label][prefix] = size
+        return histograms

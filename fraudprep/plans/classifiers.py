@@ -30,20 +30,20 @@ class FraudModel:
     @classmethod
     def fit(
         cls,
-        samples: DataFrame,
+        vectors: DataFrame,
         encoder: FeatureEncoder,
         classifier: ProbabilisticClassifier | None = None,
     ) -> "FraudModel":
-        """Learn from ``label`` and ``features`` of samples that ``encoder`` made."""
-        vectors = samples.select("label", array_to_vector("features").alias("features"))
+        """Learn from ``label`` and MLlib ``features`` of samples that ``encoder`` made."""
         return cls(encoder, PipelineModel([(classifier or default_classifier()).fit(vectors)]))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the fraud probability, to unencoded rows. A missing number gives null."""
         is_complete = all_present(self.encoder.numeric)
-        stand_in = F.array_repeat(F.lit(0.0), self.encoder.vector_length)
+        stand_in = F.array_repeat(F.lit(0.0), self.encoder.layout.length)
         vector = array_to_vector(F.when(is_complete, F.col("features")).otherwise(stand_in))
-        judged = self.classifier.transform(self.encoder.transform(rows).withColumn("features", vector))
+        encoded = self.encoder.transform_dense(rows).withColumn("features", vector)
+        judged = self.classifier.transform(encoded)
         score = F.when(is_complete, vector_to_array("probability")[1])
         return judged.select(*map(quoted, rows.columns), score.alias("score"))
 

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudprep.functions.addresses import ipv4_to_long
+from fraudprep.functions.addresses import ipv4_to_long, long_to_ipv4
 from fraudprep.functions.times import parse_timestamp
 from fraudprep.functions.values import (
     all_present,
@@ -21,6 +21,7 @@ from fraudprep.functions.values import (
     text_or_null,
 )
 from fraudprep.operators.dedup import drop_copies
+from fraudprep.operators.reshape import with_costly_columns
 from fraudprep.schemas import KEY, LABEL, RAW_PURCHASES, RAW_RANGES, require_columns
 
 # The typed columns that are null exactly where a purchase fails one of its four checks.
@@ -35,7 +36,7 @@ def type_purchases(raw: DataFrame, time_pattern: str | None = None) -> DataFrame
     require_columns(raw, RAW_PURCHASES, "the purchase export")
     parsed = _parsed_purchase_columns(time_pattern)
     parsed["ip_int"] = parsed.pop("ip_address")
-    return raw.withColumns(missing_as_null(raw) | parsed)
+    return with_costly_columns(raw, parsed).withColumns(missing_as_null(raw.drop(*parsed)))
 
 
 def is_valid_purchase() -> Column:
@@ -50,8 +51,7 @@ def valid_purchases(raw: DataFrame, time_pattern: str | None = None) -> DataFram
 
 def clean_purchases(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
     """One typed row per purchase with two real times, an IPv4 address and a label of 0 or 1."""
-    # Filtering last keeps Spark from copying the parsers into the filter and running them twice.
-    return drop_copies(type_purchases(raw, time_pattern), KEY).where(is_valid_purchase())
+    return drop_copies(valid_purchases(raw, time_pattern), KEY)
 
 
 def failed_purchases(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def card_features(cards: DataFrame) -> tuple[str, ...]:
 def type_cards(raw: DataFrame) -> DataFrame:
     """Make the label an integer. Unusable labels and features that aren't finite become null."""
     require_columns(raw, (KEY, LABEL), "the card export")
-    return raw.withColumns(missing_as_null(raw) | {LABEL: binary_label(F.col(LABEL))})
+    return raw.withColumns(missing_as_null(raw) | {LABEL: binary_label(LABEL)})
 
 
 def clean_cards(raw: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def rejected_cards(raw: DataFrame) -> DataFrame:
     """Each distinct payment with an unusable label, with the ``reason`` and its ``copies``."""
     label = F.col(LABEL)
     reason = F.when(label.isNull() | label.isNaN(), "missing label").otherwise("unknown label")
-    return _with_copies(raw.where(binary_label(label).isNull()).withColumn("reason", reason))
+    return _with_copies(raw.where(binary_label(LABEL).isNull()).withColumn("reason", reason))
 
 
 def clean_ranges(raw: DataFrame) -> DataFrame:
@@ -115,6 +115,15 @@ def rejected_ranges(raw: DataFrame) -> DataFrame:
     return _with_copies(judged.where(F.col("reason").isNotNull()))
 
 
+def with_dotted_addresses(raw: DataFrame) -> DataFrame:
+    """Rewrite the addresses and bounds that an export gives as numbers, cutting off fractions."""
+    names = (name for name in raw.columns if name.endswith("ip_address"))
+    numbers = {name: F.col(quoted(name)).try_cast("double").try_cast("bigint") for name in names}
+    return raw.withColumns(
+        {name: F.coalesce(long_to_ipv4(number), quoted(name)) for name, number in numbers.items()}
+    )
+
+
 def missing_as_null(rows: DataFrame) -> dict[str, Column]:
     """For every text and floating-point column, its value with all kinds of missing as null."""
     rules = {"string": text_or_null, "double": finite_or_null, "float": finite_or_null}
@@ -123,21 +132,17 @@ def missing_as_null(rows: DataFrame) -> dict[str, Column]:
 
 def _parsed_purchase_columns(time_pattern: str | None) -> dict[str, Column]:
     return {
-        "signup_time": parse_timestamp(F.col("signup_time"), time_pattern),
-        "purchase_time": parse_timestamp(F.col("purchase_time"), time_pattern),
-        "ip_address": ipv4_to_long(F.col("ip_address")),
-        LABEL: binary_label(F.col(LABEL)),
+        "signup_time": parse_timestamp("signup_time", time_pattern),
+        "purchase_time": parse_timestamp("purchase_time", time_pattern),
+        "ip_address": ipv4_to_long("ip_address"),
+        LABEL: binary_label(LABEL),
     }
 
 
 def _with_numeric_bounds(raw: DataFrame) -> DataFrame:
     require_columns(raw, RAW_RANGES, "the IP range table")
-    return raw.withColumns(
-        {
-            "lower_int": ipv4_to_long(F.col("lower_bound_ip_address")),
-            "upper_int": ipv4_to_long(F.col("upper_bound_ip_address")),
-        }
-    )
+    bounds = {f"{end}_int": ipv4_to_long(f"{end}_bound_ip_address") for end in ("lower", "upper")}
+    return with_costly_columns(raw, bounds)
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:

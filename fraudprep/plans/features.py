@@ -17,7 +17,7 @@ from fraudprep.operators.key_windows import (
     smallest,
     with_key_windows,
 )
-from fraudprep.schemas import DERIVED_FEATURES
+from fraudprep.schemas import DERIVED_FEATURES, KEY
 
 # Stands in for the gap before a user's first purchase, and counts toward the user's mean gap.
 FIRST_GAP_HOURS = 999.0
@@ -29,10 +29,14 @@ USAGE_COUNTS = {"device_id": "device_usage_count", "ip_address": "ip_usage_count
 
 
 def add_features(located: DataFrame) -> DataFrame:
-    """Append the eight features, replacing any that are already there, and drop ``ip_int``."""
+    """Append the eight features, replacing any that are already there, and drop ``ip_int``.
+
+    ``located`` should be cheap to read, and may still hold copies. There is one shuffle each for
+    users, devices and addresses.
+    """
     purchases = with_ip_int(located.drop(*DERIVED_FEATURES))
     usage = [KeyWindow(key, whole={name: row_count()}) for key, name in USAGE_COUNTS.items()]
-    windowed = with_key_windows(purchases, PURCHASE_ORDER, user_window(), *usage)
+    windowed = with_key_windows(purchases, PURCHASE_ORDER, user_window(), *usage, row_key=KEY)
     own_columns = [quoted(name) for name in purchases.columns if name != "ip_int"]
     return with_time_features(with_gap_features(windowed)).select(*own_columns, *DERIVED_FEATURES)
 
@@ -41,7 +45,7 @@ def with_ip_int(purchases: DataFrame) -> DataFrame:
     """Restore the numeric address, which saved tables leave out."""
     if "ip_int" in purchases.columns:
         return purchases
-    return purchases.withColumn("ip_int", ipv4_to_long(F.col("ip_address")))
+    return purchases.withColumn("ip_int", ipv4_to_long("ip_address"))
 
 
 def with_time_features(purchases: DataFrame) -> DataFrame:
@@ -92,5 +96,5 @@ def mean_gap_hours(first_time: Column, last_time: Column, purchases: Column) ->
 
 def export_order() -> list[Column]:
     """The order of a featured table's exported lines: by user, null last, then as bought."""
-    address = ipv4_to_long(F.col("ip_address"))
+    address = ipv4_to_long("ip_address")
     return [F.asc_nulls_last("user_id"), F.col("purchase_time"), address, F.col("txn_id")]

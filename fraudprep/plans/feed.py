@@ -8,23 +8,21 @@ from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.dedup import first_per_key
 from fraudprep.operators.encoding import FeatureEncoder
 from fraudprep.operators.joins import Lookup
-from fraudprep.operators.key_windows import with_key_windows
 from fraudprep.plans.cleaning import valid_purchases
-from fraudprep.plans.features import (
-    PURCHASE_ORDER,
-    USAGE_COUNTS,
-    user_window,
-    with_gap_features,
-    with_ip_int,
-    with_time_features,
-)
+from fraudprep.plans.features import add_features, with_time_features
 from fraudprep.plans.geolocation import Geolocator
-from fraudprep.schemas import KEY
-from fraudprep.session import map_concurrently
+from fraudprep.schemas import DERIVED_FEATURES, KEY
 
 # Of two versions of a purchase, the one that is greater in these columns is the newer.
 VERSION_ORDER = ("received_at", "message_id")
 
+# The features that can change when a value of each column gains or loses a purchase.
+FEATURES_OF_BUYER = {
+    "user_id": ("user_transaction_count", "time_diff_prev_purchase_hours", "user_avg_gap_hours"),
+    "device_id": ("device_usage_count",),
+    "ip_address": ("ip_usage_count",),
+}
+
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The newest row of each purchase. A row that came from no message is the oldest."""
@@ -63,36 +61,44 @@ def merge_messages(saved: DataFrame, winners: Lookup) -> DataFrame:
 def update_features(saved: DataFrame, winners: Lookup, geolocator: Geolocator) -> DataFrame:
     """A saved feature table brought up to date, as if it had been rebuilt with the winners.
 
-    Features are computed again only for the users, devices and addresses that gain or lose a
-    purchase. While those fit a broadcast, all other rows pass through without a shuffle.
+    The added column ``from_feed`` marks the winners. If they fit a broadcast, only the purchases
+    of the users, devices and addresses that they touch are shuffled and computed again.
     """
-    columns = [quoted(name) for name in saved.columns]
     arrived = with_time_features(geolocator.locate(winners.table)).drop("ip_int", *VERSION_ORDER)
-    withdrawn = winners.join_onto(saved, [KEY], "left_semi")
-    kept = winners.join_onto(saved, [KEY], "left_anti")
-    buyers = ["user_id", *USAGE_COUNTS]
-    changed = checkpoint(withdrawn.select(buyers).union(arrived.select(buyers)))
-
-    def touched(key: str) -> Lookup:
-        return Lookup.of(changed.select(key).dropna().distinct())
-
-    def recount(key: str) -> Lookup:
-        uses = touched(key).join_onto(kept.select(key).union(arrived.select(key)), [key], "inner")
-        return Lookup.of(uses.groupBy(key).agg(F.count("*").alias("new_count")))
+    kept = winners.join_onto(saved, [KEY], "left_anti").withColumn("from_feed", F.lit(False))
+    arrived = arrived.withColumn("from_feed", F.lit(True))
+    merged = kept.unionByName(arrived, allowMissingColumns=True)
+    columns = [quoted(name) for name in merged.columns]
+    if not winners.is_small:
+        return add_features(checkpoint(merged.drop(*DERIVED_FEATURES))).select(columns)
 
-    users = touched("user_id")
-    histories = users.join_onto(kept, ["user_id"], "left_semi").unionByName(
-        arrived, allowMissingColumns=True
-    )
-    revised = with_key_windows(with_ip_int(histories), PURCHASE_ORDER, user_window())
-    unrevised = users.join_onto(kept, ["user_id"], "left_anti")
-    updated = unrevised.union(with_gap_features(revised).select(columns))
-
-    new_counts = map_concurrently(saved.sparkSession, recount, USAGE_COUNTS)
-    for (key, count), counts in zip(USAGE_COUNTS.items(), new_counts):
-        recounted = counts.join_onto(updated, [key])
-        updated = recounted.withColumn(count, F.coalesce("new_count", count)).select(columns)
-    return updated
+    withdrawn = winners.join_onto(saved, [KEY], "left_semi")
+    changed = withdrawn.select(*FEATURES_OF_BUYER).union(arrived.select(*FEATURES_OF_BUYER))
+    marked = _with_touched_flags(merged, changed)
+    is_affected = F.coalesce(*(f"_touched_{key}" for key in FEATURES_OF_BUYER), F.lit(False))
+    affected = marked.where(is_affected).withColumn("_saved", F.struct(*DERIVED_FEATURES))
+    # Only a touched buyer is sure to have all its purchases among the affected ones.
+    current = {
+        name: F.expr(f"IF(_touched_{key}, {name}, _saved.{name})")
+        for key, names in FEATURES_OF_BUYER.items()
+        for name in names
+    }
+    revised = add_features(affected).withColumns(current)
+    return marked.where(~is_affected).select(columns).union(revised.select(columns))
+
+
+def _with_touched_flags(purchases: DataFrame, changed: DataFrame) -> DataFrame:
+    """Add ``_touched_<column>``: true for the buyers in ``changed``, null for nearly all others.
+
+    Buyers are matched by hash, since marking one too many only computes its features again.
+    """
+    hashes = {key: F.xxhash64(F.lit(key), key) for key in FEATURES_OF_BUYER}
+    buyers = changed.select(F.explode(F.array(*hashes.values())).alias("_buyer")).distinct()
+    touched = Lookup.of(buyers.withColumn("_touched", F.lit(True)))
+    for key, buyer in hashes.items():
+        purchases = touched.join_onto(purchases.withColumn("_buyer", buyer), ["_buyer"])
+        purchases = purchases.withColumnRenamed("_touched", f"_touched_{key}")
+    return purchases.drop("_buyer")
 
 
 def feature_drift(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudprep.functions.addresses import LAST_ADDRESS, address_block, ipv4_to_long
+from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.counts import most_frequent
 from fraudprep.operators.intervals import (
     SegmentIndex,
@@ -18,8 +19,9 @@ from fraudprep.operators.intervals import (
     innermost_segments,
     merge_touching,
 )
-from fraudprep.operators.checkpoints import checkpoint
+from fraudprep.operators.reshape import with_costly_columns
 from fraudprep.plans.fraud_rates import fraud_counts
+from fraudprep.session import map_concurrently
 
 
 class GeolocationMode(StrEnum):
@@ -79,8 +81,8 @@ def coverage_segments(ranges: DataFrame) -> DataFrame:
 
 def top_countries(raw_purchases: DataFrame, ranges: DataFrame, limit: int = 10) -> DataFrame:
     """The countries with the most raw rows. Copies count, and only the address must be valid."""
-    addresses = raw_purchases.select(ipv4_to_long(F.col("ip_address")).alias("ip_int"))
-    located = Geolocator(ranges).annotate(addresses, "found", "country")
+    addresses = with_costly_columns(raw_purchases, {"ip_int": ipv4_to_long("ip_address")})
+    located = Geolocator(ranges).locate(addresses)
     return most_frequent(located, "country", limit).toDF("country_rank", "country", "purchases")
 
 
@@ -88,9 +90,13 @@ def compare_modes(purchases: DataFrame, ranges: DataFrame) -> DataFrame:
     """Purchase and fraud counts for every combination of outcomes in the two modes."""
     containing = ("contained", "containing_country")
     forward = ("forward_matched", "forward_country")
-    located_once = Geolocator(ranges).annotate(purchases, *containing)
-    located_twice = Geolocator(ranges, GeolocationMode.FORWARD).annotate(located_once, *forward)
-    return located_twice.groupBy(*containing, *forward).agg(*fraud_counts())
+    by_containment, by_next_range = map_concurrently(
+        ranges.sparkSession,
+        lambda mode: Geolocator(ranges, mode),
+        (GeolocationMode.CONTAINMENT, GeolocationMode.FORWARD),
+    )
+    located = by_next_range.annotate(by_containment.annotate(purchases, *containing), *forward)
+    return located.groupBy(*containing, *forward).agg(*fraud_counts())
 
 
 def unlocated_blocks(purchases: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -105,8 +111,8 @@ def unlocated_blocks(purchases: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def relocations(purchases: DataFrame, old_ranges: DataFrame, new_ranges: DataFrame) -> DataFrame:
     """The purchases that a new edition of the ranges has ``gained``, ``lost`` or ``moved``."""
-    before = Geolocator(old_ranges).annotate(purchases, "in_old", "old_country")
-    after = Geolocator(new_ranges).annotate(before, "in_new", "new_country")
+    old, new = map_concurrently(purchases.sparkSession, Geolocator, (old_ranges, new_ranges))
+    after = new.annotate(old.annotate(purchases, "in_old", "old_country"), "in_new", "new_country")
     in_old, in_new = F.col("in_old"), F.col("in_new")
     change_kind = (
         F.when(in_new & ~in_old, "gained")

@@ -1,32 +1,35 @@
 """From a labelled table to model-ready train and test sets, and the bundle that stores them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudprep.functions.values import all_present, quoted
-from fraudprep.operators.checkpoints import checkpoint
+from fraudprep.functions.vectors import VectorLayout, with_vector_type
+from fraudprep.operators.checkpoints import scratch_table
 from fraudprep.operators.encoding import FeatureEncoder
 from fraudprep.operators.neighbours import NeighbourMode, nearest_neighbours
-from fraudprep.operators.reshape import stack_named
 from fraudprep.operators.smote import Smote, as_originals
 from fraudprep.operators.splits import label_counts, stratified_split
-from fraudprep.schemas import KEY, LABEL, Dataset
-from fraudprep.session import map_concurrently
+from fraudprep.schemas import KEY, LABEL, Dataset, as_ddl
+from fraudprep.session import map_concurrently, run_concurrently
 from fraudprep.sources.versions import VersionedFolder
 
-SAMPLE_COLUMNS = (
-    "is_synthetic",
-    "sample_id",
-    "split",
-    "label",
-    "features",
-    "base_txn_id",
-    "neighbour_txn_id",
-    "step",
-)
+SAMPLE_COLUMNS = {
+    "dataset": "string",
+    "is_synthetic": "boolean",
+    "sample_id": "bigint",
+    "split": "string",
+    "label": "int",
+    "features": "array<double>",
+    "base_txn_id": "bigint",
+    "neighbour_txn_id": "bigint",
+    "step": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -36,9 +39,11 @@ class TrainingOptions:
     neighbours: int = 5
     neighbour_mode: NeighbourMode = NeighbourMode.EXACT
 
-    @property
-    def smote(self) -> Smote:
-        return Smote(self.neighbours, self.neighbour_mode, self.seed)
+    def __post_init__(self) -> None:
+        if not 0 < self.test_share < 1:
+            raise ValueError("the test share must lie between 0 and 1")
+        if self.neighbours < 1:
+            raise ValueError("oversampling needs at least one neighbour")
 
 
 @dataclass(frozen=True)
@@ -49,26 +54,30 @@ class SplitRows:
     train: DataFrame
     test: DataFrame
     incomplete: DataFrame
+    train_counts: Mapping[int, int] | None = None
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The encoded samples. Only ``train`` is oversampled, and only its real rows were learned."""
+    """Samples with their ``features`` in stored form.
+
+    Only ``train`` is oversampled, and the encoder has learned from its real rows alone.
+    """
 
     rows: SplitRows
     encoder: FeatureEncoder
     train: DataFrame
     test: DataFrame
 
-    @property
-    def samples(self) -> DataFrame:
-        return stack_named({"train": self.train, "test": self.test}, "split").select(*SAMPLE_COLUMNS)
+    def training_vectors(self) -> DataFrame:
+        """``is_synthetic``, ``label`` and MLlib ``features`` of ``train``, ready to be fitted."""
+        samples = self.train.select("is_synthetic", "label", "features")
+        return scratch_table(samples, with_vector_type(samples.schema, "features"))
 
 
 def model_inputs(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The key, the ``label`` and the features, checkpointed for the passes that learning takes."""
-    label = F.col(LABEL).alias("label")
-    return checkpoint(table.select(KEY, label, *map(quoted, features)))
+    """The key, the ``label`` and the features, written down for the passes that learning takes."""
+    return scratch_table(table.selectExpr(KEY, f"{LABEL} AS label", *map(quoted, features)))
 
 
 def split_rows(
@@ -76,9 +85,11 @@ def split_rows(
 ) -> SplitRows:
     """Set aside the rows that lack a numeric feature, and split the others by label."""
     rows, is_complete = model_inputs(table, dataset.features), all_present(dataset.numeric)
-    sides = stratified_split(rows.where(is_complete), KEY, "label", options.test_share, options.seed)
+    sides, quotas = stratified_split(
+        rows.where(is_complete), KEY, "label", options.test_share, options.seed
+    )
     train, test = (sides.where(F.col("split") == side) for side in ("train", "test"))
-    return SplitRows(dataset, train, test, incomplete=rows.where(~is_complete))
+    return SplitRows(dataset, train, test, rows.where(~is_complete), quotas)
 
 
 def encode_and_balance(
@@ -86,8 +97,10 @@ def encode_and_balance(
 ) -> TrainingSet:
     """Learn the encoding on the training side, apply it to both, and oversample that side."""
     encoder = FeatureEncoder.fit(rows.train, rows.dataset.numeric, rows.dataset.categorical)
-    train = options.smote.balance(encoder.transform(rows.train), KEY)
-    return TrainingSet(rows, encoder, train, test=as_originals(encoder.transform(rows.test), KEY))
+    smote = Smote(encoder.layout, options.neighbours, options.neighbour_mode, options.seed)
+    train = smote.balance(encoder.transform(rows.train), KEY, rows.train_counts)
+    test = as_originals(encoder.transform(rows.test), KEY, encoder.layout)
+    return TrainingSet(rows, encoder, train, test)
 
 
 def build_training_set(
@@ -97,32 +110,33 @@ def build_training_set(
     return encode_and_balance(split_rows(table, dataset, options), options)
 
 
-def complete_vectors(table: DataFrame, dataset: Dataset) -> DataFrame:
-    """Key, ``label`` and ``features`` of the complete rows, encoded as learned from all rows."""
+def complete_vectors(table: DataFrame, dataset: Dataset) -> tuple[DataFrame, VectorLayout]:
+    """Key, ``label`` and compact ``features`` of the complete rows, as learned from all rows."""
     rows = model_inputs(table, dataset.features)
     encoder = FeatureEncoder.fit(rows, dataset.numeric, dataset.categorical)
     encoded = encoder.transform(rows.where(all_present(dataset.numeric)))
-    return encoded.select(KEY, "label", "features")
+    return encoded.select(KEY, "label", "features"), encoder.layout
 
 
-def compact_vectors(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+def readable_vectors(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     """Each row's vector in readable form: its standardized numbers and where its ones are."""
     return encoder.with_parts(rows).select(
         KEY,
         "label",
         *(f"{name}_z" for name in encoder.numeric),
         *(f"{name}_position" for name in encoder.categorical),
-        F.lit(encoder.vector_length).alias("vector_length"),
+        F.lit(encoder.layout.length).alias("vector_length"),
     )
 
 
 def minority_neighbours(
-    vectors: DataFrame, options: TrainingOptions = TrainingOptions()
+    vectors: DataFrame, layout: VectorLayout, mode: NeighbourMode = NeighbourMode.EXACT
 ) -> DataFrame:
     """The nearest neighbours within the rarer label, which is 1 on a tie."""
     counts = label_counts(vectors, "label")
-    minority = vectors.where(F.col("label") == int(counts.get(1, 0) <= counts.get(0, 0)))
-    return nearest_neighbours(minority, KEY, "features", options.neighbours, options.neighbour_mode)
+    label = int(counts.get(1, 0) <= counts.get(0, 0))
+    minority = vectors.where(F.col("label") == label)
+    return nearest_neighbours(minority, KEY, layout, mode=mode, size=counts.get(label, 0))
 
 
 class SavedEncoder(VersionedFolder):
@@ -151,17 +165,25 @@ class Bundle(VersionedFolder):
         return self
 
     def samples(self, dataset: str | None = None, split: str | None = None) -> DataFrame:
-        """The saved samples. Asking for one dataset or split reads only its files."""
-        samples = self.spark.read.parquet(f"{self.current()}/samples")
+        """The rows of :meth:`vectors`, with ``features`` as ``array<double>``."""
+        return self.vectors(dataset, split).withColumn("features", vector_to_array("features"))
+
+    def vectors(self, dataset: str | None = None, split: str | None = None) -> DataFrame:
+        """The saved samples as MLlib takes them. One dataset or split reads only its own files."""
+        schema = with_vector_type(StructType.fromDDL(as_ddl(SAMPLE_COLUMNS)), "features")
+        samples = self.spark.read.schema(schema).parquet(f"{self.current()}/samples")
         if dataset:
             samples = samples.where(F.col("dataset") == dataset)
         if split:
             samples = samples.where(F.col("split") == split)
-        return samples.select("dataset", *SAMPLE_COLUMNS)
+        return samples.select(*SAMPLE_COLUMNS)
 
     def encoder(self, dataset: str) -> FeatureEncoder:
         return FeatureEncoder.load(self.spark, f"{self.current()}/encoders/{dataset}")
 
+    def incomplete(self, dataset: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.current()}/incomplete/{dataset}")
+
     def summary(self) -> DataFrame:
         """Real and synthetic row counts and the vector length, per dataset, split and label."""
         return (
@@ -176,7 +198,11 @@ class Bundle(VersionedFolder):
 
     def _write(self, training_set: TrainingSet, path: str) -> None:
         name = training_set.rows.dataset.name
-        training_set.train.write.parquet(f"{path}/samples/dataset={name}/split=train")
-        training_set.test.write.parquet(f"{path}/samples/dataset={name}/split=test")
-        training_set.encoder.save(self.spark, f"{path}/encoders/{name}")
-        training_set.rows.incomplete.write.parquet(f"{path}/incomplete/{name}")
+        samples = f"{path}/samples/dataset={name}"
+        run_concurrently(
+            self.spark,
+            lambda: training_set.train.write.parquet(f"{samples}/split=train"),
+            lambda: training_set.test.write.parquet(f"{samples}/split=test"),
+            lambda: training_set.encoder.save(self.spark, f"{path}/encoders/{name}"),
+            lambda: training_set.rows.incomplete.write.parquet(f"{path}/incomplete/{name}"),
+        )

@@ -1,4 +1,8 @@
-"""How fast buyers buy. All inputs are located purchases that still have ``ip_int``."""
+"""How fast buyers buy.
+
+All inputs are located purchases that still have ``ip_int``. They should be cheap to read, and may
+hold copies, which count once.
+"""
 
 from datetime import timedelta
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudprep.functions.times import hours_between, interval
 from fraudprep.operators.checkpoints import checkpoint_counting
+from fraudprep.operators.dedup import drop_copies
 from fraudprep.operators.key_windows import (
     KeyWindow,
     largest,
@@ -16,7 +21,7 @@ from fraudprep.operators.key_windows import (
     with_key_windows,
 )
 from fraudprep.plans.features import PURCHASE_ORDER, mean_gap_hours
-from fraudprep.schemas import BUYERS
+from fraudprep.schemas import BUYERS, KEY
 
 TRAILING_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24)}
 
@@ -26,12 +31,13 @@ def with_previous_purchase(purchases: DataFrame, *carried: str) -> DataFrame:
 
     It holds the columns of the purchase order and the ``carried`` ones, and is null for the first.
     """
-    previous = largest(F.struct(*PURCHASE_ORDER, *carried))
+    own = F.struct(*PURCHASE_ORDER, *carried)
     return with_key_windows(
-        purchases.where(F.col("user_id").isNotNull()),
+        purchases.where(F.col("user_id").isNotNull()).withColumn("_own", own),
         PURCHASE_ORDER,
-        KeyWindow("user_id", before={"previous": previous}),
-    )
+        KeyWindow("user_id", before={"previous": largest("_own")}),
+        row_key=KEY,
+    ).drop("_own")
 
 
 def user_profiles(located: DataFrame) -> DataFrame:
@@ -80,6 +86,7 @@ def point_in_time_features(located: DataFrame) -> DataFrame:
         KeyWindow("user_id", before={"user": row_count(), "first_time": smallest("purchase_time")}),
         KeyWindow("device_id", before={"device": row_count()}),
         KeyWindow("ip_address", before={"ip": row_count()}),
+        row_key=KEY,
     )
     first_time = F.coalesce("first_time", "purchase_time")
     mean_gap = mean_gap_hours(first_time, F.col("purchase_time"), F.col("user") + 1)
@@ -98,7 +105,7 @@ def trailing_counts(located: DataFrame) -> DataFrame:
     ends of each span instead, and takes the difference.
     """
     purchases, size = checkpoint_counting(
-        located.select("txn_id", "purchase_time", *BUYERS.values())
+        drop_copies(located.select(KEY, "purchase_time", *BUYERS.values()), KEY)
     )
     # Event 0 is the purchase. The readings sort after it, so they include purchases at their time.
     look_backs = [timedelta(0), timedelta(0), *TRAILING_SPANS.values()]
@@ -113,8 +120,9 @@ def trailing_counts(located: DataFrame) -> DataFrame:
             F.concat_ws(":", "kind", "value").alias("buyer"),
             F.posexplode(times).alias("event", "time"),
         )
+        .withColumn("bought", F.expr("int(event = 0)"))
     )
-    so_far = KeyWindow("buyer", before={"so_far": total(F.expr("int(event = 0)"))})
+    so_far = KeyWindow("buyer", before={"so_far": total("bought")})
     counted = with_key_windows(
         events, ["time", "event", "txn_id"], so_far, size=size * len(BUYERS) * len(look_backs)
     )

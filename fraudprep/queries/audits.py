@@ -16,4 +16,5 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each step removes, and how many are left for the training sets."""
     data = DataFolder(spark, data_dir)
-    return audits.reconcile_rows(data.raw("shop_purchases"), data.raw("card_payments"), data.ranges())
+    purchases, cards = data.raw("shop_purchases"), data.raw("card_payments")
+    return audits.reconcile_rows(purchases, cards, data.ranges())

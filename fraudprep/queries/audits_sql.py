@@ -17,7 +17,10 @@ FROM {table}"""
     for column, kind in columns.items()
 )
 
-_RAW_AND_CLEAN = {FRAUD: ("shop_purchases", CLEAN_PURCHASES), CREDIT: ("card_payments", CLEAN_CARDS)}
+_RAW_AND_CLEAN = {
+    FRAUD: ("shop_purchases", CLEAN_PURCHASES),
+    CREDIT: ("card_payments", CLEAN_CARDS),
+}
 
 
 def _row_fates(dataset: Dataset) -> str:

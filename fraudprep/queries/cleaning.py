@@ -17,7 +17,9 @@ def clean_purchases(spark: SparkSession, data_dir: str, output_dir: str | None =
     return cleaning.clean_purchases(raw)
 
 
-def rejected_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_purchases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the purchases that fail a check, and show their checked text and every reason."""
     rejected = cleaning.rejected_purchases(DataFolder(spark, data_dir).raw("shop_purchases"))
     saved = Workspace(spark, output_dir).quarantine("purchases").replace(rejected)
@@ -30,7 +32,9 @@ def preview_clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).purchases().orderBy(KEY).limit(PREVIEW_ROWS)
 
 
-def clean_card_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_card_payments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the distinct payments with a label of 0 or 1 as CSV. The others are quarantined."""
     raw, workspace = DataFolder(spark, data_dir).raw("card_payments"), Workspace(spark, output_dir)
     workspace.quarantine("cards").replace(cleaning.rejected_cards(raw))

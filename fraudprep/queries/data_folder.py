@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudprep.operators.dedup import thin_copies
 from fraudprep.operators.reshape import stack_named
 from fraudprep.plans import cleaning
 from fraudprep.plans.features import add_features
 from fraudprep.plans.geolocation import GeolocationMode, Geolocator
-from fraudprep.schemas import CREDIT, FRAUD, Dataset
-from fraudprep.session import map_concurrently
+from fraudprep.schemas import CREDIT, FRAUD, KEY, Dataset
+from fraudprep.session import map_concurrently, run_concurrently
 from fraudprep.sources.tables import read_table, stream_table
 
 
@@ -40,8 +41,17 @@ class DataFolder:
     def located_purchases(self) -> DataFrame:
         return self.geolocator().locate(self.purchases())
 
+    def located_with_copies(self, geolocator: Geolocator | None = None) -> DataFrame:
+        """The located purchases without a shuffle, for steps that drop copies in their own."""
+        raw, geolocator = run_concurrently(
+            self.spark,
+            lambda: thin_copies(self.raw("shop_purchases"), KEY),
+            lambda: geolocator or self.geolocator(),
+        )
+        return geolocator.locate(cleaning.valid_purchases(raw))
+
     def featured_purchases(self, geolocator: Geolocator | None = None) -> DataFrame:
-        return add_features((geolocator or self.geolocator()).locate(self.purchases()))
+        return add_features(self.located_with_copies(geolocator))
 
     def labelled(self, dataset: Dataset) -> DataFrame:
         """The table that holds the dataset's features and label."""

@@ -1,6 +1,7 @@
 """The steps of a training set one at a time, each learning from all rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudprep.operators import splits
 from fraudprep.operators.encoding import FeatureEncoder
@@ -10,11 +11,10 @@ from fraudprep.operators.reshape import stack_named
 from fraudprep.operators.scaling import Scaler
 from fraudprep.operators.smote import Smote
 from fraudprep.plans.training_sets import (
-    TrainingOptions,
-    compact_vectors,
     complete_vectors,
     minority_neighbours,
     model_inputs,
+    readable_vectors,
 )
 from fraudprep.plans.workspace import Workspace
 from fraudprep.queries.data_folder import DataFolder
@@ -28,13 +28,15 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     fraud, credit = map_concurrently(
         spark,
-        lambda table: splits.stratified_split(model_inputs(table, ()), KEY, "label"),
+        lambda table: splits.stratified_split(model_inputs(table, ()), KEY, "label").rows,
         (data.purchases(), data.cards()),
     )
     return stack_named({FRAUD.name: fraud, CREDIT.name: credit}, "dataset")
 
 
-def fit_feature_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_feature_scaler(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save the mean and scale of every numeric feature; see ``Scaler.from_table``."""
 
     def scales(table: DataFrame, dataset: Dataset) -> DataFrame:
@@ -50,7 +52,9 @@ def scale_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Scaler.fit(cards, CREDIT.numeric).transform(cards)
 
 
-def fit_category_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_category_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and save every category and its vector position; see ``OneHotEncoder.load``."""
     located = DataFolder(spark, data_dir).located_purchases()
     encoder = OneHotEncoder.fit(located, FRAUD.categorical, start=len(FRAUD.numeric))
@@ -60,26 +64,28 @@ def fit_category_vocabulary(spark: SparkSession, data_dir: str, output_dir: str
     return encoder.vocabulary
 
 
-def encode_purchase_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_purchase_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save every purchase's full feature vector, and show the vectors compactly."""
     rows = model_inputs(DataFolder(spark, data_dir).featured_purchases(), FRAUD.features)
     encoder = FeatureEncoder.fit(rows, FRAUD.numeric, FRAUD.categorical)
-    vectors = encoder.transform(rows).select(KEY, "label", "features")
+    vectors = encoder.transform_dense(rows).select(KEY, "label", "features")
     Workspace(spark, output_dir).table("purchase_vectors").replace(vectors)
-    return compact_vectors(rows, encoder)
+    return readable_vectors(rows, encoder)
 
 
 def card_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest payments of the same label, for every payment of the rarer label."""
-    return minority_neighbours(complete_vectors(DataFolder(spark, data_dir).cards(), CREDIT))
+    return minority_neighbours(*complete_vectors(DataFolder(spark, data_dir).cards(), CREDIT))
 
 
 def purchase_minority_neighbours(
     spark: SparkSession, data_dir: str, mode: NeighbourMode = NeighbourMode.EXACT
 ) -> DataFrame:
     """The five nearest purchases of the same label, for every purchase of the rarer label."""
-    vectors = complete_vectors(DataFolder(spark, data_dir).featured_purchases(), FRAUD)
-    return minority_neighbours(vectors, TrainingOptions(neighbour_mode=mode))
+    vectors, layout = complete_vectors(DataFolder(spark, data_dir).featured_purchases(), FRAUD)
+    return minority_neighbours(vectors, layout, mode)
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +95,6 @@ def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete, scaled payments, with interpolated rows added until the labels balance."""
-    return Smote().balance(complete_vectors(DataFolder(spark, data_dir).cards(), CREDIT), KEY)
+    vectors, layout = complete_vectors(DataFolder(spark, data_dir).cards(), CREDIT)
+    # Without categories, a stored vector lists all its values.
+    return Smote(layout).balance(vectors, KEY).withColumn("features", F.col("features.values"))

@@ -67,7 +67,8 @@ edges AS (
     UNION SELECT 0),
 changes AS (
     SELECT edges.ip_int AS first_ip, holder.ip_int IS NOT NULL AS covered, country
-    FROM edges LEFT JOIN ({containing_range("FROM edges")}) AS holder ON edges.ip_int = holder.ip_int
+    FROM edges
+    LEFT JOIN ({containing_range("FROM edges")}) AS holder ON edges.ip_int = holder.ip_int
     QUALIFY lag(covered) OVER (ORDER BY first_ip) IS DISTINCT FROM covered
         OR lag(country) OVER (ORDER BY first_ip) IS DISTINCT FROM country)
 SELECT first_ip, lead(first_ip, 1, 4294967296) OVER (ORDER BY first_ip) - 1 AS last_ip,

@@ -16,7 +16,9 @@ from fraudprep.sources.lines import read_lines
 from fraudprep.sources.tables import read_table
 
 
-def scan_purchase_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_purchase_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The readable lines of the files under ``purchases/``. The others are quarantined."""
     return _scan(Workspace(spark, output_dir), data_dir, "purchases", schemas.RAW_PURCHASES)
 
@@ -26,7 +28,9 @@ def scan_card_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _scan(Workspace(spark, output_dir), data_dir, "cards", schemas.RAW_CARDS)
 
 
-def scan_ip_range_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_ip_range_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The readable lines of the files under ``ranges/``. The others are quarantined."""
     return _scan(Workspace(spark, output_dir), data_dir, "ranges", schemas.RAW_RANGES)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudprep.operators.neighbours import NeighbourMode
 from fraudprep.plans.preparation import bundle_from_stages, save_stages
-from fraudprep.plans.training_sets import TrainingOptions, build_training_set
+from fraudprep.plans.training_sets import TrainingOptions, TrainingSet, build_training_set
 from fraudprep.plans.workspace import Workspace
 from fraudprep.queries.data_folder import DataFolder
 from fraudprep.schemas import CREDIT, FRAUD
@@ -18,10 +18,12 @@ def purchase_training_set(
 ) -> DataFrame:
     """Split, encode and oversample the featured purchases, and save them with their encoder."""
     built = build_training_set(DataFolder(spark, data_dir).featured_purchases(), FRAUD, options)
-    return Workspace(spark, output_dir).bundle(FRAUD.name).replace([built]).samples().drop("dataset")
+    return _saved_samples(built, Workspace(spark, output_dir))
 
 
-def approx_purchase_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_purchase_training_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The purchase training set, oversampled along lines to approximate neighbours."""
     options = TrainingOptions(neighbour_mode=NeighbourMode.APPROXIMATE)
     return purchase_training_set(spark, data_dir, output_dir, options)
@@ -35,11 +37,17 @@ def card_training_set(
 ) -> DataFrame:
     """Split, scale and oversample the cleaned payments, and save them with their scaler."""
     built = build_training_set(DataFolder(spark, data_dir).cards(), CREDIT, options)
-    return Workspace(spark, output_dir).bundle(CREDIT.name).replace([built]).samples().drop("dataset")
+    return _saved_samples(built, Workspace(spark, output_dir))
 
 
-def resume_from_saved_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resume_from_saved_stages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the two CSV stages, then build the bundle of both datasets from those stages alone."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
     save_stages(data.featured_purchases(), data.cards(), workspace)
     return bundle_from_stages(workspace).samples()
+
+
+def _saved_samples(built: TrainingSet, workspace: Workspace) -> DataFrame:
+    return workspace.bundle(built.rows.dataset.name).replace([built]).samples().drop("dataset")

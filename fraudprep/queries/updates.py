@@ -4,49 +4,69 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudprep.operators.encoding import FeatureEncoder
 from fraudprep.plans import cleaning, feed
-from fraudprep.plans.training_sets import compact_vectors
+from fraudprep.plans.training_sets import readable_vectors
 from fraudprep.plans.workspace import Workspace
 from fraudprep.queries.data_folder import DataFolder
-from fraudprep.schemas import FRAUD, KEY, LABEL
+from fraudprep.schemas import FRAUD, LABEL
+from fraudprep.session import run_concurrently
 
 
-def merge_feed_into_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_feed_into_purchases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the feed into the saved purchases, which start as the cleaned export."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
     messages, table = data.raw("purchase_feed"), workspace.table("purchases")
-    saved = table.read_or_create(lambda: feed.untouched_by_feed(data.purchases()))
-    workspace.quarantine("messages").replace(cleaning.rejected_purchases(messages))
-    merged = feed.merge_messages(saved, feed.winning_messages(messages))
-    return table.replace(merged).drop("received_at")
+    invalid = cleaning.rejected_purchases(messages)
+    saved, winners, _ = run_concurrently(
+        spark,
+        lambda: table.read_or_create(lambda: feed.untouched_by_feed(data.purchases())),
+        lambda: feed.winning_messages(messages),
+        lambda: workspace.quarantine("messages").replace(invalid),
+    )
+    return table.replace(feed.merge_messages(saved, winners)).drop("received_at")
 
 
-def incremental_feature_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_feature_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the feed to the saved feature table. The export is read only if there is none yet."""
     data, table = DataFolder(spark, data_dir), Workspace(spark, output_dir).purchase_features
     geolocator = data.geolocator()
     saved = table.read_or_create(lambda: data.featured_purchases(geolocator))
     winners = feed.winning_messages(data.raw("purchase_feed"))
-    return table.replace(feed.update_features(saved, winners, geolocator))
+    return table.replace(feed.update_features(saved, winners, geolocator).drop("from_feed"))
 
 
-def transform_feed_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def transform_feed_purchases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The feed's purchases, encoded with the saved scales and categories of the export."""
-    rows, encoder = _feed_rows_and_encoder(DataFolder(spark, data_dir), Workspace(spark, output_dir))
-    return compact_vectors(rows.withColumnRenamed(LABEL, "label"), encoder)
+    rows, encoder = _feed_rows_and_encoder(data_dir, Workspace(spark, output_dir))
+    return readable_vectors(rows.withColumnRenamed(LABEL, "label"), encoder)
 
 
-def feed_feature_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_feature_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How far the feed's purchases have moved from the saved scales and categories."""
-    rows, encoder = _feed_rows_and_encoder(DataFolder(spark, data_dir), Workspace(spark, output_dir))
+    rows, encoder = _feed_rows_and_encoder(data_dir, Workspace(spark, output_dir))
     return feed.feature_drift(rows, encoder)
 
 
-def _feed_rows_and_encoder(data: DataFolder, workspace: Workspace) -> tuple[DataFrame, FeatureEncoder]:
+def _feed_rows_and_encoder(data_dir: str, workspace: Workspace) -> tuple[DataFrame, FeatureEncoder]:
     """The feed's purchases with up-to-date features, and an encoder that has never seen them."""
+    data = DataFolder(workspace.spark, data_dir)
     geolocator, saved_encoder = data.geolocator(), workspace.encoder(FRAUD.name)
     history = workspace.history.read_or_create(lambda: data.featured_purchases(geolocator))
-    if not saved_encoder.live():
-        saved_encoder.replace(FeatureEncoder.fit(history, FRAUD.numeric, FRAUD.categorical))
-    winners = feed.winning_messages(data.raw("purchase_feed"))
-    updated = feed.update_features(history, winners, geolocator)
-    return winners.join_onto(updated, [KEY], "left_semi"), saved_encoder.load()
+
+    def feed_rows() -> DataFrame:
+        winners = feed.winning_messages(data.raw("purchase_feed"))
+        return feed.update_features(history, winners, geolocator).where("from_feed")
+
+    def encoder() -> FeatureEncoder:
+        if not saved_encoder.live():
+            saved_encoder.replace(FeatureEncoder.fit(history, FRAUD.numeric, FRAUD.categorical))
+        return saved_encoder.load()
+
+    return tuple(run_concurrently(data.spark, feed_rows, encoder))

@@ -18,6 +18,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severely.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more than the 100 classes that Spark keeps by default, and with isolated
+    # artifacts each is compiled once per class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 4
@@ -60,3 +64,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs side by side, and return their results in the order given."""
+    return map_concurrently(spark, lambda job: job(), jobs)

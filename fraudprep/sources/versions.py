@@ -28,7 +28,7 @@ class UnfinishedOutputError(RuntimeError):
 
 
 class Version(NamedTuple):
-    """One write. With a ``batch_id`` it adds to the versions before it instead of replacing them."""
+    """One write. With a ``batch_id`` it adds to the earlier ones instead of replacing them."""
 
     number: int
     path: str

@@ -23,7 +23,8 @@ def history_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     place = F.struct(*PURCHASE_ORDER)
     users = arrivals.select("user_id").distinct()
     slots = arrivals.select("user_id", slot, F.lit(True).alias("has_arrival")).distinct()
-    theirs = lookup(history.select("user_id", *PURCHASE_ORDER, slot), users, ["user_id"], "left_semi")
+    slotted = history.select("user_id", *PURCHASE_ORDER, slot)
+    theirs = lookup(slotted, users, ["user_id"], "left_semi")
     return (
         lookup(theirs, slots, ["user_id", "slot"])
         .groupBy("user_id", "slot", F.when(F.col("has_arrival"), F.col("txn_id")))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams start one at a time, as each borrows the session's settings for that moment.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ class StreamOutput:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _STARTING, _state_on_disk(self.spark):
             query = writer.option("checkpointLocation", f"{self.root}/progress").start()
         return RunningStream(query, table)
 
