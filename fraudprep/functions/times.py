@@ -28,9 +28,13 @@ def parse_timestamp(name: str, pattern: str | None = None) -> Column:
     return F.expr(f"IF({text} RLIKE r'{_ISO_TIME}', try_cast({text} AS timestamp_ntz), NULL)")
 
 
+def interval_sql(span: timedelta) -> str:
+    return f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS"
+
+
 def interval(span: timedelta) -> Column:
     """A literal that can be added to a time or compared with a difference of times."""
-    return F.expr(f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS")
+    return F.expr(interval_sql(span))
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -1,6 +1,6 @@
 """k-means clusters that are named by their members."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -25,12 +25,11 @@ def cluster_vectors(
     points, size = checkpoint_counting(rows.select(key, array_to_vector(vector).alias("features")))
     assigned = points.withColumn("prediction", F.lit(0))
     if size:
-        starts = (
-            KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=SETTLED_MOVE, seed=seed + start)
-            for start in range(STARTS)
-        )
+        # With fewer seeding steps, a few far outliers could leave fewer centres than clusters.
+        settings = {"initSteps": clusters, "maxIter": MAX_ITERATIONS, "tol": SETTLED_MOVE}
+        starts = (KMeans(k=clusters, seed=seed + start, **settings) for start in range(STARTS))
         models = map_concurrently(rows.sparkSession, lambda kmeans: kmeans.fit(points), starts)
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        assigned = min(models, key=_shortcomings).transform(points)
 
     one_row_per_cluster = assigned.groupBy("prediction").agg(
         F.min(key).alias("cluster_id"),
@@ -42,3 +41,8 @@ def cluster_vectors(
     return assigned.join(F.broadcast(one_row_per_cluster), "prediction").select(
         key, "cluster_id", "cluster_size", distance.alias("distance")
     )
+
+
+def _shortcomings(model: KMeansModel) -> tuple[int, float]:
+    """Models with more clusters in use come first, and of those the tightest."""
+    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

@@ -1,18 +1,25 @@
 """Algorithms on a graph of members that are linked by the things they share.
 
-``uses`` is always a checkpointed table of distinct ``(member, thing)``. Members are never paired
-with one another, so a thing with a million users costs a million rows and not their square.
+``uses`` is always a table of distinct ``(member, thing)`` that is cheap to read. Members are never
+paired with one another, so a thing with a million users costs a million rows and not their square.
 """
 
 import math
+from collections import defaultdict
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudprep.functions.draws import random_bits
-from fraudprep.operators.checkpoints import scratch_table
-from fraudprep.operators.joins import Lookup, lookup
+from fraudprep.operators.checkpoints import checkpoint, checkpoint_measuring, scratch_table
+from fraudprep.operators.joins import Lookup, bytes_of, lookup
 from fraudprep.operators.reshape import union_all
+from fraudprep.settings import SLICE_ROWS
+
+# A search that is still going after this many hops finishes its small components on their own.
+HOPS_BETWEEN_SPLITS = 8
 
 # Heavy-ball settings for an update whose eigenvalues lie in [0, 1/2] (Polyak, 1964). They shrink
 # the error about sixfold per pass, where the plain update halves it.
@@ -21,69 +28,110 @@ MOMENTUM = ((1 - math.sqrt(0.5)) / (1 + math.sqrt(0.5))) ** 2
 
 
 def shared_uses(uses: DataFrame) -> DataFrame:
-    """The uses of things that have several members, with the thing's ``first_member``."""
-    things = (
-        uses.groupBy("thing")
-        .agg(F.min("member").alias("first_member"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    return lookup(uses, things.drop("members"), ["thing"], "inner")
+    """The uses of things that have several members, with each thing replaced by a number."""
+    things = uses.groupBy("thing").count().where("count > 1")
+    numbers = things.select("thing", F.monotonically_increasing_id().alias("number"))
+    return lookup(uses, numbers, ["thing"], "inner").selectExpr("member", "number AS thing")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, one of the component's nodes, for each end of edges ``(a, b)``.
+def connected_components(uses: DataFrame) -> DataFrame:
+    """Each linked ``member`` with its ``component``, which is named by any one of its members.
 
-    Every pass merges each node into the neighbour that draws the lowest number. The graph shrinks
-    by a constant factor in expectation, so even long chains take only a logarithmic number of
-    passes (Bögeholz, Brand and Todor, ICDE 2020).
+    Every pass merges each member into the one within two links that draws the lowest number. The
+    graph shrinks by a constant factor in expectation, so even long chains take only a logarithmic
+    number of passes (Bögeholz, Brand and Todor, ICDE 2020), and a star collapses at once.
     """
-    merges: list[Lookup] = []
-    while not merges or not edges.isEmpty():
-        merges.append(Lookup.of(_merge_targets(edges, seed=len(merges))))
-        for end in ("a", "b"):
-            ends = merges[-1].join_onto(edges.withColumnRenamed(end, "node"), ["node"], "inner")
-            edges = ends.drop("node").withColumnRenamed("component", end)
-        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = scratch_table(edges.distinct())
+    hubs = uses.groupBy("thing").agg(F.min("member").alias("b"))
+    links = _distinct_links(lookup(uses.withColumnRenamed("member", "a"), hubs, ["thing"], "inner"))
+    merges = [_merge_targets(links, seed=0)]
+    while not (links := _merged_links(links, merges[-1])).isEmpty():
+        merges.append(_merge_targets(links, seed=len(merges)))
 
     components = merges.pop().table
     for earlier in reversed(merges):
         later = components.toDF("component", "final")
         components = lookup(earlier.table, later, ["component"]).selectExpr(
-            "node", "coalesce(final, component) AS component"
+            "member", "coalesce(final, component) AS component"
         )
     return components
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.when(
-        random_bits("a", seed, "merge") < random_bits("b", seed, "merge"), F.col("a")
-    ).otherwise(F.col("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-        .groupBy("node")
-        .agg(F.min_by("offer", random_bits("offer", seed, "merge")).alias("component"))
-    )
+def _distinct_links(pairs: DataFrame) -> DataFrame:
+    links = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return scratch_table(links.distinct())
+
+
+def _merge_targets(links: DataFrame, seed: int) -> Lookup:
+    def lowest_offer(offers: DataFrame) -> Lookup:
+        lowest = F.min_by("component", random_bits("component", seed, "merge"))
+        return Lookup.of(offers.groupBy(F.col("to").alias("member")).agg(lowest.alias("component")))
+
+    ends = F.explode(F.array("a", "b"))
+    ways = links.withColumn("member", ends).select("member", ends.alias("to"))
+    within_one = lowest_offer(ways.withColumnRenamed("member", "component"))
+    return lowest_offer(within_one.join_onto(ways, ["member"], "inner"))
+
+
+def _merged_links(links: DataFrame, targets: Lookup) -> DataFrame:
+    for end in ("a", "b"):
+        links = targets.join_onto(links.withColumnRenamed(end, "member"), ["member"], "inner")
+        links = links.drop("member").withColumnRenamed("component", end)
+    return _distinct_links(links)
 
 
 def nearest_sources(uses: DataFrame, sources: DataFrame) -> DataFrame:
-    """``member``, ``hops`` and ``source`` for each member that one of ``sources`` can reach.
+    """``member``, ``source`` and ``hops`` for each member that one of ``sources`` can reach.
 
     ``sources`` has the column ``member``. Of equally near sources the smallest wins. The search
     goes breadth first, one pass per hop, and drops the members it has reached from the graph.
     """
-    frontier = Lookup.of(sources.selectExpr("member", "member AS source"))
-    layers = [frontier.table.withColumn("hops", F.lit(0))]
-    while not frontier.is_empty:
+    frontier, layers = Lookup.of(sources.selectExpr("member", "member AS source")), []
+    is_reached, nearest = F.col("source").isNotNull(), F.min("source").alias("source")
+    for hops in count():
+        layers.append(frontier.table.withColumn("hops", F.lit(hops)))
+        if frontier.is_empty:
+            return union_all(layers)
         marked = scratch_table(frontier.join_onto(uses, ["member"]))
-        is_reached = F.col("source").isNotNull()
-        nearest = F.min("source").alias("source")
+        if hops and hops % HOPS_BETWEEN_SPLITS == 0:
+            finished, marked = _finish_small_components(marked, hops)
+            layers.append(finished)
         things = marked.where(is_reached).groupBy("thing").agg(nearest)
         uses = marked.where(~is_reached).drop("source")
-        next_members = lookup(uses, things, ["thing"], "inner").groupBy("member").agg(nearest)
-        frontier = Lookup.of(next_members)
-        layers.append(frontier.table.withColumn("hops", F.lit(len(layers))))
-    return union_all(layers)
+        offers = lookup(uses, things, ["thing"], "inner")
+        frontier = Lookup.of(offers.groupBy("member").agg(nearest))
+
+
+def _finish_small_components(marked: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
+    """The members still to be reached in components that fit one task, and the uses of the others.
+
+    ``marked`` has a ``source`` on the uses of the frontier, which is ``hops`` away.
+    """
+
+    def search(component: pa.Table) -> pa.Table:
+        things_of, members_of, reached = defaultdict(list), defaultdict(list), {}
+        for use in component.sort_by("source").to_pylist():
+            things_of[use["member"]].append(use["thing"])
+            members_of[use["thing"]].append(use["member"])
+            if use["source"] is not None:
+                reached[use["member"]] = use | {"hops": hops}
+        # The queue starts in the order of the sources, so the smallest gets everywhere first.
+        queue, known = list(reached.values()), len(reached)
+        for row in queue:
+            for thing in things_of[row["member"]]:
+                for other in (one for one in members_of.pop(thing, ()) if one not in reached):
+                    reached[other] = row | {"member": other, "hops": row["hops"] + 1}
+                    queue.append(reached[other])
+        schema = pa.schema({"member": pa.int64(), "source": pa.int64(), "hops": pa.int32()})
+        return pa.Table.from_pylist(queue[known:], schema)
+
+    placed = checkpoint(lookup(marked, connected_components(marked), ["member"], "inner"))
+    sizes = placed.groupBy("component").agg(F.count("*"), F.count("source"))
+    reachable = sizes.toDF("component", "uses", "frontier").where("frontier > 0")
+    placed = lookup(placed, reachable, ["component"], "inner")
+    is_small = F.col("uses") <= SLICE_ROWS.read(marked.sparkSession)
+    small = placed.where(is_small).groupBy("component")
+    finished = small.applyInArrow(search, "member bigint, source bigint, hops int")
+    return finished, scratch_table(placed.where(~is_small).select(marked.columns))
 
 
 def smooth_over_things(uses: DataFrame, members: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -95,29 +143,30 @@ def smooth_over_things(uses: DataFrame, members: DataFrame, tolerance: float = 1
     its values is further than ``tolerance`` from the exact solution.
     """
     shared = uses.groupBy("member").agg(F.count("*").alias("shared"))
-    state = scratch_table(
-        members.join(shared, "member").selectExpr("*", "prior AS value", "0d AS last_move")
+    start = members.join(shared, "member").selectExpr(
+        "member",
+        "things * prior AS own",
+        "things + shared AS weight",
+        "prior AS value",
+        "0d AS last_move",
     )
+    state, values_bytes = checkpoint_measuring(start, bytes_of(start.select("member", "value")))
+    carried = [F.max(name).alias(name) for name in start.columns[1:]]
+    move = F.expr(f"{STEP_SIZE}d * residual + {MOMENTUM}d * last_move")
     while True:
-        thing_values = (
-            lookup(uses, state.select("member", "value"), ["member"], "inner")
-            .groupBy("thing")
-            .agg(F.avg("value").alias("thing_value"))
-        )
-        received = (
-            lookup(uses, thing_values, ["thing"], "inner")
+        values = Lookup(state.select("member", "value"), values_bytes)
+        thing_values = values.join_onto(uses, ["member"], "inner").groupBy("thing").avg("value")
+        received = lookup(uses, thing_values.toDF("thing", "received"), ["thing"], "inner")
+        # The state rides along in the aggregation, which saves joining it back afterwards.
+        state, largest_residual = checkpoint_measuring(
+            state.unionByName(received.drop("thing"), allowMissingColumns=True)
             .groupBy("member")
-            .agg(F.sum("thing_value").alias("received"))
-        )
-        residual = F.expr("(things * prior + received) / (things + shared) - value")
-        move = STEP_SIZE * F.col("residual") + MOMENTUM * F.col("last_move")
-        moved = scratch_table(
-            state.join(received, "member")
-            .withColumn("residual", residual)
+            .agg(*carried, F.sum("received").alias("received"))
+            .withColumn("residual", F.expr("(own + received) / weight - value"))
             .withColumns({"value": F.col("value") + move, "last_move": move})
-            .drop("received")
+            .drop("received"),
+            F.expr("coalesce(max(abs(residual)), 0)"),
         )
         # The plain update at least halves every error, so no error exceeds twice the residual.
-        if moved.where(2 * F.abs("residual") > tolerance).isEmpty():
-            return state.select("member", "value")
-        state = moved
+        if 2 * largest_residual <= tolerance:
+            return values.table

@@ -10,17 +10,14 @@ from fraudprep.functions.values import as_doubles
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """As ``withColumns``, for expressions that a filter or a join will test afterwards.
+    """Add columns one after another, for expressions that a filter or a join will test.
 
     Spark would copy them into the filter and compute them twice. It cannot move a filter below
-    the generator that produces them here.
+    the one-row generators that produce them here.
     """
-    computed = F.struct(*(value.alias(f"_new_{name}") for name, value in columns.items()))
-    return (
-        rows.select("*", F.inline(F.array(computed)))
-        .withColumns({name: F.col(f"_new_{name}") for name in columns})
-        .drop(*(f"_new_{name}" for name in columns))
-    )
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -30,8 +30,7 @@ class AccountGraph:
 
     def rings(self) -> DataFrame:
         """Each user's ring, named by its smallest user, with its users, purchases and fraud."""
-        links = self._shared.selectExpr("member AS a", "first_member AS b").where("a != b")
-        components = connected_components(links).withColumnRenamed("node", "member")
+        components = connected_components(self._shared)
         users = checkpoint(
             self._users.join(components, "member", "left").withColumn(
                 "component", F.coalesce("component", "member")
@@ -49,7 +48,7 @@ class AccountGraph:
     def hops_to_fraud(self) -> DataFrame:
         """The links from each user to the nearest user with fraud; null if there is no way."""
         fraud_users = self._users.where("fraud_purchases > 0")
-        reached = nearest_sources(self._shared.select("member", "thing"), fraud_users)
+        reached = nearest_sources(self._shared, fraud_users)
         return self._users.join(reached, "member", "left").selectExpr(
             "member AS user_id", "hops", "source AS nearest_fraud_user_id"
         )
@@ -62,9 +61,7 @@ class AccountGraph:
         fraud = F.col("fraud_purchases") + (self._fraud_share or 0.0)
         priors = self._users.select("member", (fraud / (F.col("purchases") + 1)).alias("prior"))
         things = self._uses.groupBy("member").agg(F.count("*").alias("things"))
-        risks = smooth_over_things(
-            self._shared.select("member", "thing"), priors.join(things, "member")
-        )
+        risks = smooth_over_things(self._shared, priors.join(things, "member"))
         return priors.join(risks, "member", "left").selectExpr(
             "member AS user_id", "prior", "coalesce(value, prior) AS risk"
         )

@@ -37,6 +37,23 @@ def reconcile_rows(raw_purchases: DataFrame, raw_cards: DataFrame, ranges: DataF
     return stack_named({FRAUD.name: fraud, CREDIT.name: credit}, "dataset")
 
 
+def replayed_charges(cards: DataFrame) -> DataFrame:
+    """One row per group of cleaned payments that differ in key but in none of their features.
+
+    Cleaning keeps them all, so they can land on both sides of a split. An export without keys
+    would have lost all but one of each label.
+    """
+    features = [quoted(name) for name in card_features(cards)]
+    summary = {
+        "first_txn_id": F.min(KEY),
+        "last_txn_id": F.max(KEY),
+        "charges": F.count("*"),
+        "fraud_charges": F.count_if(F.col(LABEL) == 1),
+    }
+    groups = cards.groupBy(features).agg(*(value.alias(name) for name, value in summary.items()))
+    return groups.where("charges > 1").select(*summary)
+
+
 def _missing_in(table: DataFrame) -> DataFrame:
     missing = ", ".join(f"count_if({quoted(name)} IS NULL)" for name in table.columns)
     return (

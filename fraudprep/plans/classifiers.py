@@ -1,51 +1,41 @@
-"""Baseline fraud classifiers, which show whether a prepared training set can be learned from."""
+"""A baseline fraud classifier, which shows whether a prepared training set can be learned from."""
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudprep.functions.values import all_present, quoted
 from fraudprep.operators.encoding import FeatureEncoder
 from fraudprep.sources.versions import VersionedFolder
 
 ALERT_THRESHOLD = 0.5
-
-
-def default_classifier() -> LogisticRegression:
-    """A ridge logistic regression. It has one optimum, so the partitioning doesn't affect it."""
-    return LogisticRegression(regParam=0.05)
+RIDGE_PENALTY = 0.05
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A fitted classifier together with the encoding of the vectors that it learned from."""
+    """A ridge logistic regression, together with the encoding of the vectors it learned from.
+
+    It has one optimum, so the partitioning of its training rows doesn't affect it.
+    """
 
     encoder: FeatureEncoder
-    classifier: PipelineModel
+    classifier: LogisticRegressionModel
 
     @classmethod
     def fit(
-        cls,
-        vectors: DataFrame,
-        encoder: FeatureEncoder,
-        classifier: ProbabilisticClassifier | None = None,
+        cls, vectors: DataFrame, encoder: FeatureEncoder, penalty: float = RIDGE_PENALTY
     ) -> "FraudModel":
         """Learn from ``label`` and MLlib ``features`` of samples that ``encoder`` made."""
-        return cls(encoder, PipelineModel([(classifier or default_classifier()).fit(vectors)]))
+        return cls(encoder, LogisticRegression(regParam=penalty).fit(vectors))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the fraud probability, to unencoded rows. A missing number gives null."""
-        is_complete = all_present(self.encoder.numeric)
-        stand_in = F.array_repeat(F.lit(0.0), self.encoder.layout.length)
-        vector = array_to_vector(F.when(is_complete, F.col("features")).otherwise(stand_in))
-        encoded = self.encoder.transform_dense(rows).withColumn("features", vector)
-        judged = self.classifier.transform(encoded)
-        score = F.when(is_complete, vector_to_array("probability")[1])
-        return judged.select(*map(quoted, rows.columns), score.alias("score"))
+        weights = self.classifier.coefficients.toArray().tolist()
+        log_odds = self.encoder.layout.dot("features", weights) + self.classifier.intercept
+        scored = self.encoder.transform(rows).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        return scored.drop("features")
 
 
 class SavedModel(VersionedFolder):
@@ -60,4 +50,4 @@ class SavedModel(VersionedFolder):
     def load(self) -> FraudModel:
         path = self.current()
         encoder = FeatureEncoder.load(self.spark, f"{path}/encoder")
-        return FraudModel(encoder, PipelineModel.load(f"{path}/classifier"))
+        return FraudModel(encoder, LogisticRegressionModel.load(f"{path}/classifier"))

@@ -1,6 +1,6 @@
 """From a labelled table to model-ready train and test sets, and the bundle that stores them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -71,8 +71,18 @@ class TrainingSet:
 
     def training_vectors(self) -> DataFrame:
         """``is_synthetic``, ``label`` and MLlib ``features`` of ``train``, ready to be fitted."""
-        samples = self.train.select("is_synthetic", "label", "features")
-        return scratch_table(samples, with_vector_type(samples.schema, "features"))
+        if not any(scale.value_count for scale in self.encoder.scaler.scales):
+            raise ValueError(f"the {self.rows.dataset.name} dataset has no rows to learn from")
+        return _as_mllib_vectors(self.train)
+
+    def test_vectors(self) -> DataFrame:
+        """The same columns of ``test``, ready for a fitted MLlib model."""
+        return _as_mllib_vectors(self.test)
+
+
+def _as_mllib_vectors(samples: DataFrame) -> DataFrame:
+    narrow = samples.select("is_synthetic", "label", "features")
+    return scratch_table(narrow, with_vector_type(narrow.schema, "features"))
 
 
 def model_inputs(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -81,10 +91,17 @@ def model_inputs(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def split_rows(
-    table: DataFrame, dataset: Dataset, options: TrainingOptions = TrainingOptions()
+    table: DataFrame,
+    dataset: Dataset,
+    options: TrainingOptions = TrainingOptions(),
+    keep: Iterable[str] = (),
 ) -> SplitRows:
-    """Set aside the rows that lack a numeric feature, and split the others by label."""
-    rows, is_complete = model_inputs(table, dataset.features), all_present(dataset.numeric)
+    """Set aside the rows that lack a numeric feature, and split the others by label.
+
+    Of the columns that are no feature, only the key, the label and those in ``keep`` stay.
+    """
+    rows = model_inputs(table, [*dataset.features, *keep])
+    is_complete = all_present(dataset.numeric)
     sides, quotas = stratified_split(
         rows.where(is_complete), KEY, "label", options.test_share, options.seed
     )

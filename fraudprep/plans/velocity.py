@@ -6,24 +6,24 @@ hold copies, which count once.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudprep.functions.times import hours_between, interval
-from fraudprep.operators.checkpoints import checkpoint_counting
+from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.dedup import drop_copies
 from fraudprep.operators.key_windows import (
     KeyWindow,
     largest,
     row_count,
     smallest,
-    total,
     with_key_windows,
 )
+from fraudprep.operators.trailing import with_trailing_counts
 from fraudprep.plans.features import PURCHASE_ORDER, mean_gap_hours
 from fraudprep.schemas import BUYERS, KEY
 
-TRAILING_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24)}
+TRAILING_SPANS = {"count_1h": timedelta(hours=1), "count_24h": timedelta(hours=24)}
 
 
 def with_previous_purchase(purchases: DataFrame, *carried: str) -> DataFrame:
@@ -98,41 +98,16 @@ def point_in_time_features(located: DataFrame) -> DataFrame:
 
 
 def trailing_counts(located: DataFrame) -> DataFrame:
-    """How many purchases each user, device and address made in the hour and day up to this one.
-
-    A span excludes its start and includes its end. A range frame would recount its rows for every
-    purchase, which is quadratic for a busy buyer. So each purchase reads a running count at both
-    ends of each span instead, and takes the difference.
-    """
-    purchases, size = checkpoint_counting(
-        drop_copies(located.select(KEY, "purchase_time", *BUYERS.values()), KEY)
-    )
-    # Event 0 is the purchase. The readings sort after it, so they include purchases at their time.
-    look_backs = [timedelta(0), timedelta(0), *TRAILING_SPANS.values()]
-    times = F.array(*(F.col("purchase_time") - interval(span) for span in look_backs))
-    values = F.array(*(F.col(key).cast("string") for key in BUYERS.values()))
-    events = (
-        purchases.select("txn_id", "purchase_time", F.posexplode(values).alias("kind", "value"))
-        .where(F.col("value").isNotNull())
-        .select(
-            "txn_id",
-            "kind",
-            F.concat_ws(":", "kind", "value").alias("buyer"),
-            F.posexplode(times).alias("event", "time"),
-        )
-        .withColumn("bought", F.expr("int(event = 0)"))
-    )
-    so_far = KeyWindow("buyer", before={"so_far": total("bought")})
-    counted = with_key_windows(
-        events, ["time", "event", "txn_id"], so_far, size=size * len(BUYERS) * len(look_backs)
-    )
-
-    def reading(kind: int, event: int) -> Column:
-        return F.expr(f"max(so_far) FILTER (WHERE kind = {kind} AND event = {event})")
-
+    """How many purchases each user, device and address made in the hour and day up to this one."""
+    purchases = checkpoint(drop_copies(located.select(KEY, "purchase_time", *BUYERS.values()), KEY))
+    buyers = ", ".join(f"'{kind}' || {key}" for kind, key in enumerate(BUYERS.values()))
+    uses = purchases.selectExpr(
+        KEY, "purchase_time", f"posexplode(array({buyers})) AS (kind, buyer)"
+    ).where("buyer IS NOT NULL")
     counts = (
-        (reading(kind, 1) - reading(kind, event)).alias(f"{buyer}_count_{span}")
+        F.expr(f"max({span}) FILTER (WHERE kind = {kind}) AS {buyer}_{span}")
         for kind, buyer in enumerate(BUYERS)
-        for event, span in enumerate(TRAILING_SPANS, start=2)
+        for span in TRAILING_SPANS
     )
-    return counted.where("event > 0").groupBy("txn_id").agg(*counts)
+    counted = with_trailing_counts(uses, "buyer", "purchase_time", TRAILING_SPANS)
+    return counted.groupBy(KEY).agg(*counts)

@@ -18,3 +18,8 @@ def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     purchases, cards = data.raw("shop_purchases"), data.raw("card_payments")
     return audits.reconcile_rows(purchases, cards, data.ranges())
+
+
+def replayed_card_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of card payments that have different keys but exactly the same features."""
+    return audits.replayed_charges(DataFolder(spark, data_dir).cards())

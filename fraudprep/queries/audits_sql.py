@@ -37,3 +37,10 @@ FROM (
 
 
 ROW_RECONCILIATION = for_both_datasets(_row_fates)
+
+REPLAYED_CHARGES = f"""
+SELECT min(txn_id) AS first_txn_id, max(txn_id) AS last_txn_id, count(*) AS charges,
+    count(*) FILTER (class = 1) AS fraud_charges
+FROM ({CLEAN_CARDS})
+GROUP BY {", ".join(CREDIT.numeric)}
+HAVING charges > 1"""

@@ -6,7 +6,7 @@ The neighbour queries compare all pairs on purpose, to check the search that avo
 from collections.abc import Iterable
 
 from fraudprep.queries.cleaning_sql import CLEAN_CARDS
-from fraudprep.queries.exploration_sql import FEATURE_VALUES
+from fraudprep.queries.exploration_sql import for_both_datasets
 from fraudprep.queries.features_sql import FEATURE_TABLE
 from fraudprep.schemas import CREDIT, FRAUD
 
@@ -23,11 +23,13 @@ def _standardized(names: Iterable[str], suffix: str = "") -> str:
     )
 
 
-SCALES = f"""
-SELECT dataset, feature, vector_position, count(value) AS value_count, avg(value) AS mean,
-    {_scale("value")} AS scale
-FROM ({FEATURE_VALUES})
-GROUP BY dataset, feature, vector_position"""
+SCALES = for_both_datasets(
+    lambda dataset: " UNION ALL ".join(
+        f"""SELECT '{name}' AS feature, {position} AS vector_position, count({name}) AS value_count,
+            avg({name}) AS mean, {_scale(name)} AS scale FROM labelled"""
+        for position, name in enumerate(dataset.numeric)
+    )
+)
 
 SCALED_CARDS = f"""
 WITH learned AS MATERIALIZED ({CLEAN_CARDS})

@@ -93,7 +93,7 @@ def _correlations(dataset: Dataset) -> str:
 SELECT column_a, column_b, count(x + y) AS pair_count,
     CASE WHEN min(x + 0 * y) < max(x + 0 * y) AND min(y + 0 * x) < max(y + 0 * x)
         THEN corr(x, y) END AS correlation
-FROM (SELECT unnest([{pairs}], recursive := true) FROM labelled)
+FROM (SELECT unnest([{pairs}], recursive := true) FROM (SELECT 1) LEFT JOIN labelled ON true)
 GROUP BY column_a, column_b"""
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudprep import schemas
 from fraudprep.plans.workspace import Workspace
-from fraudprep.sources.csv_scan import infer_column_types, scan_csv
+from fraudprep.sources.csv_scan import IrregularExport
 from fraudprep.sources.folders import list_names
 from fraudprep.sources.lines import read_lines
 from fraudprep.sources.tables import read_table
@@ -37,11 +37,21 @@ def scan_ip_range_csv(
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each file's values suggest for each column, to spot files that drift."""
-    return infer_column_types(_lines(spark, data_dir, ""))
+    return IrregularExport(_lines(spark, data_dir, "")).column_types()
 
 
-def _scan(workspace: Workspace, data_dir: str, kind: str, columns: Mapping[str, str]) -> DataFrame:
-    scan = scan_csv(_lines(workspace.spark, data_dir, f"{kind}/"), columns)
+def scan_csv_with_inferred_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kind: str = "purchases"
+) -> DataFrame:
+    """All columns of the files of one kind, typed by their values instead of by a schema."""
+    return _scan(Workspace(spark, output_dir), data_dir, kind, columns=None)
+
+
+def _scan(
+    workspace: Workspace, data_dir: str, kind: str, columns: Mapping[str, str] | None
+) -> DataFrame:
+    export = IrregularExport(_lines(workspace.spark, data_dir, f"{kind}/"))
+    scan = export.scan(columns or export.inferred_columns())
     workspace.quarantine(f"{kind}_lines").replace(scan.rejected)
     return scan.accepted
 

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudprep.operators.neighbours import NeighbourMode
+from fraudprep.plans import training_audits
 from fraudprep.plans.preparation import bundle_from_stages, save_stages
-from fraudprep.plans.training_sets import TrainingOptions, TrainingSet, build_training_set
+from fraudprep.plans.training_sets import (
+    TrainingOptions,
+    TrainingSet,
+    build_training_set,
+    split_rows,
+)
 from fraudprep.plans.workspace import Workspace
 from fraudprep.queries.data_folder import DataFolder
-from fraudprep.schemas import CREDIT, FRAUD
+from fraudprep.schemas import BUYERS, CREDIT, FRAUD, Dataset
 
 
 def purchase_training_set(
@@ -49,5 +55,20 @@ def resume_from_saved_stages(
     return bundle_from_stages(workspace).samples()
 
 
+def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test purchases share a user, device or address with the training side."""
+    featured = DataFolder(spark, data_dir).featured_purchases()
+    return training_audits.buyer_overlap(split_rows(featured, FRAUD, keep=BUYERS.values()))
+
+
+def oversampling_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For both datasets, how closely synthetic rows match the real ones in each numeric feature."""
+
+    def fidelity(table: DataFrame, dataset: Dataset) -> DataFrame:
+        return training_audits.oversampling_fidelity(build_training_set(table, dataset))
+
+    return DataFolder(spark, data_dir).for_both_datasets(fidelity)
+
+
 def _saved_samples(built: TrainingSet, workspace: Workspace) -> DataFrame:
     return workspace.bundle(built.rows.dataset.name).replace([built]).samples().drop("dataset")

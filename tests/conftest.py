@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from fraudprep.session import build_session
+from fraudprep.sources.tables import TABLE_COLUMNS
 from tests.support.awkward_tables import write_awkward_tables
-from tests.support.tables import Tables
+from tests.support.tables import Tables, write_table
 
 # With these limits a few hundred rows take the paths that are meant for billions.
 STRAINED_SETTINGS = {
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # On so few rows the JVM's optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -70,9 +73,17 @@ def awkward(strained, query_pool, tmp_path_factory):
     return Tables(strained, write_awkward_tables(tmp_path_factory.mktemp("awkward")), query_pool)
 
 
+@pytest.fixture(scope="session")
+def empty(spark, query_pool, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name, columns in TABLE_COLUMNS.items():
+        write_table(folder / f"{name}.parquet", [], columns)
+    return Tables(spark, folder, query_pool)
+
+
 @pytest.fixture(params=["supplied", "awkward"])
 def tables(request):
-    """Each of the two data folders."""
+    """Each of the two data folders that have rows, unless a test names others."""
     return request.getfixturevalue(request.param)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudprep.plans.workspace import Workspace
 from fraudprep.queries import loading
-from fraudprep.sources.csv_scan import scan_csv
+from fraudprep.sources.csv_scan import IrregularExport
 from fraudprep.sources.lines import read_lines
 from tests.support.awkward_tables import EXPORT_FILES
 from tests.support.frames import tuples
@@ -28,6 +28,7 @@ def export_folder(tmp_path_factory):
         loading.scan_card_csv,
         loading.scan_ip_range_csv,
         loading.infer_csv_column_types,
+        loading.scan_csv_with_inferred_types,
     ],
 )
 def test_a_folder_of_files_reads_like_a_table_of_their_lines(spark, awkward, export_folder, scan):
@@ -67,5 +68,17 @@ def test_one_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark,
 
 def test_byte_order_marks_and_windows_line_ends_are_not_data(spark, tmp_path):
     (tmp_path / "sheet.csv").write_bytes("id,name\r\n1,é\r\n".encode("utf-8-sig"))
-    scan = scan_csv(read_lines(spark, str(tmp_path)), {"id": "bigint", "name": "string"})
+    export = IrregularExport(read_lines(spark, str(tmp_path)))
+    scan = export.scan({"id": "bigint", "name": "string"})
     assert tuples(scan.accepted.drop("file_path")) == [(1, "é")]
+
+
+def test_inferred_types_hold_the_values_of_all_files(spark, tmp_path):
+    (tmp_path / "purchases").mkdir()
+    files = ["id,price,gap,code\n1,2,3,4\n2,3,NA,5", "CODE,id,price\nx,3,0.5", "id"]
+    for number, text in enumerate(files):
+        (tmp_path / "purchases" / f"{number}.csv").write_text(text)
+    rows = loading.scan_csv_with_inferred_types(spark, str(tmp_path)).drop("file_path")
+    types = {"code": "string", "id": "bigint", "price": "double", "gap": "double"}
+    assert rows.dtypes == list(types.items())
+    assert sorted(tuples(rows)) == [("4", 1, 2, 3), ("5", 2, 3, None), ("x", 3, 0.5, None)]

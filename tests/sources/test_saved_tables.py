@@ -52,7 +52,8 @@ def test_a_table_that_was_never_finished_cannot_be_read(spark, tmp_path):
 
 
 def test_values_survive_a_csv_round_trip(session, tmp_path):
-    texts = [text for text in ODD_TEXT if text != ""] + ['"', '""', "\\", '\\"', "#x", "\r", "\t"]
+    texts = [text for text in ODD_TEXT if text != ""]
+    texts += ['"', '""', "\\", '\\"', "#x", "\r", "\t", "\0", 'a\0"b', "\ufeffx", "\u2028", "null"]
     times = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime(9999, 12, 31), None]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, None, 1e22]
     rows = [(text, n, times[n % 4], numbers[n % 5]) for n, text in enumerate(texts)]
