@@ -1,7 +1,9 @@
 """Removing copies, for tables in which rows that share a key are exactly alike."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     remembers every key, so a copy is dropped however late it comes.
     """
     if rows.isStreaming:
-        return rows.dropDuplicates([key])
+        return _first_per_batch(rows, key).dropDuplicates([key])
     return first_per_key(rows, [key], [key])
 
 
@@ -42,3 +44,13 @@ def thin_copies(rows: DataFrame, key: str) -> DataFrame:
         return rows
     is_busy = is_one_of(fingerprint_sql([key]), busy)
     return rows.where(~is_busy).union(drop_copies(rows.where(is_busy), key))
+
+
+def _first_per_batch(stream: DataFrame, key: str) -> DataFrame:
+    """Thin out copies inside each task, which Spark doesn't do before it shuffles a stream."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(firsts, stream.schema)

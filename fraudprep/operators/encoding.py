@@ -35,16 +35,16 @@ class FeatureEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
-        scaler = Scaler.from_table(spark.read.parquet(f"{folder}/scales"))
+        scaler = Scaler.load(spark, f"{folder}/scales")
         if "categories" not in list_names(spark, folder):
             return cls(scaler, None)
         return cls(scaler, OneHotEncoder.load(spark, f"{folder}/categories"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the learned values as small Parquet tables into a new folder."""
-        self.scaler.to_table(spark).write.parquet(f"{folder}/scales")
+        self.scaler.save(spark, f"{folder}/scales")
         if self.one_hot:
-            self.one_hot.save(f"{folder}/categories")
+            self.one_hot.save(spark, f"{folder}/categories")
 
     @property
     def blocks(self) -> tuple[IndicatorBlock, ...]:

@@ -41,14 +41,15 @@ def split_at_buckets(ranges: DataFrame, bucket_bits: int) -> DataFrame:
     )
 
 
-def innermost_segments(ranges: DataFrame, value: str, bucket_bits: int = 16) -> DataFrame:
+def innermost_segments(ranges: DataFrame, value: str, bucket_bits: int = 24) -> DataFrame:
     """Resolve overlapping ranges ``(first, last, value)`` into segments with the same columns.
 
     Where ranges overlap, the one that starts last wins, then the one that ends first, then the
     smallest value, null last. A range resumes after one nested in it ends.
 
     Spark spreads and sorts the buckets, and each task sweeps its own once with a stack of open
-    ranges. Doing this with a self-join would be quadratic in the depth of nesting.
+    ranges. Doing this with a self-join would be quadratic in the depth of nesting. With the default
+    bucket width, no range of 32-bit keys falls into more than 256 pieces.
     """
     ranges = ranges.select(F.col("first").cast("bigint"), F.col("last").cast("bigint"), value)
     weakest_first = ["_bucket", "_start", F.desc("_end"), F.desc_nulls_first(value)]

@@ -63,10 +63,13 @@ class Scaler:
         )
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Scaler":
-        """The scaler that :meth:`to_table` described."""
-        scales = (FeatureScale(*row) for row in table.select(*FeatureScale._fields).collect())
-        return cls(tuple(sorted(scales, key=lambda scale: scale.vector_position)))
+    def load(cls, spark: SparkSession, folder: str) -> "Scaler":
+        rows = spark.read.schema(_SCALE_SCHEMA).parquet(folder).collect()
+        rows.sort(key=lambda row: row.vector_position)
+        return cls(tuple(FeatureScale(*row) for row in rows))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.to_table(spark).write.parquet(folder)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, to save or to show."""

@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudprep.operators.encoding import FeatureEncoder
-from fraudprep.sources.versions import VersionedFolder
 
 ALERT_THRESHOLD = 0.5
 RIDGE_PENALTY = 0.05
@@ -30,24 +29,18 @@ class FraudModel:
         """Learn from ``label`` and MLlib ``features`` of samples that ``encoder`` made."""
         return cls(encoder, LogisticRegression(regParam=penalty).fit(vectors))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
+        encoder = FeatureEncoder.load(spark, f"{folder}/encoder")
+        return cls(encoder, LogisticRegressionModel.load(f"{folder}/classifier"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.encoder.save(spark, f"{folder}/encoder")
+        self.classifier.save(f"{folder}/classifier")
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the fraud probability, to unencoded rows. A missing number gives null."""
         weights = self.classifier.coefficients.toArray().tolist()
         log_odds = self.encoder.layout.dot("features", weights) + self.classifier.intercept
         scored = self.encoder.transform(rows).withColumn("score", 1 / (1 + F.exp(-log_odds)))
         return scored.drop("features")
-
-
-class SavedModel(VersionedFolder):
-    """A model and its means, scales and categories, always replaced together."""
-
-    def replace(self, model: FraudModel) -> "SavedModel":
-        with self.new_version() as path:
-            model.encoder.save(self.spark, f"{path}/encoder")
-            model.classifier.save(f"{path}/classifier")
-        return self
-
-    def load(self) -> FraudModel:
-        path = self.current()
-        encoder = FeatureEncoder.load(self.spark, f"{path}/encoder")
-        return FraudModel(encoder, LogisticRegressionModel.load(f"{path}/classifier"))

@@ -21,6 +21,7 @@ from fraudprep.functions.values import (
     text_or_null,
 )
 from fraudprep.operators.dedup import drop_copies
+from fraudprep.operators.joins import lookup
 from fraudprep.operators.reshape import with_costly_columns
 from fraudprep.schemas import KEY, LABEL, RAW_PURCHASES, RAW_RANGES, require_columns
 
@@ -36,7 +37,7 @@ def type_purchases(raw: DataFrame, time_pattern: str | None = None) -> DataFrame
     require_columns(raw, RAW_PURCHASES, "the purchase export")
     parsed = _parsed_purchase_columns(time_pattern)
     parsed["ip_int"] = parsed.pop("ip_address")
-    return with_costly_columns(raw, parsed).withColumns(missing_as_null(raw.drop(*parsed)))
+    return _typed(raw, parsed)
 
 
 def is_valid_purchase() -> Column:
@@ -54,6 +55,13 @@ def clean_purchases(raw: DataFrame, time_pattern: str | None = None) -> DataFram
     return drop_copies(valid_purchases(raw, time_pattern), KEY)
 
 
+def first_purchases(raw: DataFrame, count: int) -> DataFrame:
+    """The cleaned purchases with the smallest keys. Only keys are shuffled to find them."""
+    valid = valid_purchases(raw)
+    keys = valid.select(KEY).distinct().orderBy(KEY).limit(count)
+    return drop_copies(lookup(valid, keys, [KEY], "left_semi"), KEY).orderBy(KEY)
+
+
 def failed_purchases(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
     """The raw rows that fail a check, with a ``bad_<column>`` flag for each of the four."""
     require_columns(raw, RAW_PURCHASES, "the purchase export")
@@ -75,7 +83,7 @@ def card_features(cards: DataFrame) -> tuple[str, ...]:
 def type_cards(raw: DataFrame) -> DataFrame:
     """Make the label an integer. Unusable labels and features that aren't finite become null."""
     require_columns(raw, (KEY, LABEL), "the card export")
-    return raw.withColumns(missing_as_null(raw) | {LABEL: binary_label(LABEL)})
+    return _typed(raw, {LABEL: binary_label(LABEL)})
 
 
 def clean_cards(raw: DataFrame) -> DataFrame:
@@ -130,6 +138,10 @@ def missing_as_null(rows: DataFrame) -> dict[str, Column]:
     return {name: rules[kind](name) for name, kind in rows.dtypes if kind in rules}
 
 
+def _typed(raw: DataFrame, parsed: dict[str, Column]) -> DataFrame:
+    return with_costly_columns(raw, parsed).withColumns(missing_as_null(raw.drop(*parsed)))
+
+
 def _parsed_purchase_columns(time_pattern: str | None) -> dict[str, Column]:
     return {
         "signup_time": parse_timestamp("signup_time", time_pattern),

@@ -1,35 +1,20 @@
-"""From a labelled table to model-ready train and test sets, and the bundle that stores them."""
+"""From a labelled table to model-ready train and test sets."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fraudprep.functions.values import all_present, quoted
 from fraudprep.functions.vectors import VectorLayout, with_vector_type
 from fraudprep.operators.checkpoints import scratch_table
 from fraudprep.operators.encoding import FeatureEncoder
 from fraudprep.operators.neighbours import NeighbourMode, nearest_neighbours
+from fraudprep.operators.one_hot import OneHotEncoder
 from fraudprep.operators.smote import Smote, as_originals
 from fraudprep.operators.splits import label_counts, stratified_split
-from fraudprep.schemas import KEY, LABEL, Dataset, as_ddl
-from fraudprep.session import map_concurrently, run_concurrently
-from fraudprep.sources.versions import VersionedFolder
-
-SAMPLE_COLUMNS = {
-    "dataset": "string",
-    "is_synthetic": "boolean",
-    "sample_id": "bigint",
-    "split": "string",
-    "label": "int",
-    "features": "array<double>",
-    "base_txn_id": "bigint",
-    "neighbour_txn_id": "bigint",
-    "step": "double",
-}
+from fraudprep.schemas import KEY, LABEL, Dataset
 
 
 @dataclass(frozen=True)
@@ -100,13 +85,14 @@ def split_rows(
 
     Of the columns that are no feature, only the key, the label and those in ``keep`` stay.
     """
-    rows = model_inputs(table, [*dataset.features, *keep])
-    is_complete = all_present(dataset.numeric)
-    sides, quotas = stratified_split(
-        rows.where(is_complete), KEY, "label", options.test_share, options.seed
+    flagged = table.withColumn("is_complete", all_present(dataset.numeric))
+    rows = model_inputs(flagged, [*dataset.features, *keep, "is_complete"])
+    complete, incomplete = (
+        rows.where(F.col("is_complete") == wanted).drop("is_complete") for wanted in (True, False)
     )
+    sides, quotas = stratified_split(complete, KEY, "label", options.test_share, options.seed)
     train, test = (sides.where(F.col("split") == side) for side in ("train", "test"))
-    return SplitRows(dataset, train, test, rows.where(~is_complete), quotas)
+    return SplitRows(dataset, train, test, incomplete, quotas)
 
 
 def encode_and_balance(
@@ -127,6 +113,11 @@ def build_training_set(
     return encode_and_balance(split_rows(table, dataset, options), options)
 
 
+def fit_categories(table: DataFrame, dataset: Dataset) -> OneHotEncoder:
+    """Learn the dataset's categories from all rows, placing them after its numeric features."""
+    return OneHotEncoder.fit(table, dataset.categorical, start=len(dataset.numeric))
+
+
 def complete_vectors(table: DataFrame, dataset: Dataset) -> tuple[DataFrame, VectorLayout]:
     """Key, ``label`` and compact ``features`` of the complete rows, as learned from all rows."""
     rows = model_inputs(table, dataset.features)
@@ -154,72 +145,3 @@ def minority_neighbours(
     label = int(counts.get(1, 0) <= counts.get(0, 0))
     minority = vectors.where(F.col("label") == label)
     return nearest_neighbours(minority, KEY, layout, mode=mode, size=counts.get(label, 0))
-
-
-class SavedEncoder(VersionedFolder):
-    """Means, scales and categories, kept for jobs that encode later rows."""
-
-    def replace(self, encoder: FeatureEncoder) -> "SavedEncoder":
-        with self.new_version() as path:
-            encoder.save(self.spark, path)
-        return self
-
-    def load(self) -> FeatureEncoder:
-        return FeatureEncoder.load(self.spark, self.current())
-
-
-class Bundle(VersionedFolder):
-    """Training sets that are saved and replaced together. Each version holds::
-
-    samples/dataset=<name>/split=<train|test>/   the encoded rows
-    encoders/<name>/                             the means, scales and categories behind them
-    incomplete/<name>/                           the rows that were set aside
-    """
-
-    def replace(self, training_sets: Sequence[TrainingSet]) -> "Bundle":
-        with self.new_version() as path:
-            map_concurrently(self.spark, lambda one: self._write(one, path), training_sets)
-        return self
-
-    def samples(self, dataset: str | None = None, split: str | None = None) -> DataFrame:
-        """The rows of :meth:`vectors`, with ``features`` as ``array<double>``."""
-        return self.vectors(dataset, split).withColumn("features", vector_to_array("features"))
-
-    def vectors(self, dataset: str | None = None, split: str | None = None) -> DataFrame:
-        """The saved samples as MLlib takes them. One dataset or split reads only its own files."""
-        schema = with_vector_type(StructType.fromDDL(as_ddl(SAMPLE_COLUMNS)), "features")
-        samples = self.spark.read.schema(schema).parquet(f"{self.current()}/samples")
-        if dataset:
-            samples = samples.where(F.col("dataset") == dataset)
-        if split:
-            samples = samples.where(F.col("split") == split)
-        return samples.select(*SAMPLE_COLUMNS)
-
-    def encoder(self, dataset: str) -> FeatureEncoder:
-        return FeatureEncoder.load(self.spark, f"{self.current()}/encoders/{dataset}")
-
-    def incomplete(self, dataset: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.current()}/incomplete/{dataset}")
-
-    def summary(self) -> DataFrame:
-        """Real and synthetic row counts and the vector length, per dataset, split and label."""
-        return (
-            self.samples()
-            .groupBy("dataset", "split", "label")
-            .agg(
-                F.count_if(~F.col("is_synthetic")).alias("original_rows"),
-                F.count_if("is_synthetic").alias("synthetic_rows"),
-                F.max(F.size("features")).alias("feature_count"),
-            )
-        )
-
-    def _write(self, training_set: TrainingSet, path: str) -> None:
-        name = training_set.rows.dataset.name
-        samples = f"{path}/samples/dataset={name}"
-        run_concurrently(
-            self.spark,
-            lambda: training_set.train.write.parquet(f"{samples}/split=train"),
-            lambda: training_set.test.write.parquet(f"{samples}/split=test"),
-            lambda: training_set.encoder.save(self.spark, f"{path}/encoders/{name}"),
-            lambda: training_set.rows.incomplete.write.parquet(f"{path}/incomplete/{name}"),
-        )

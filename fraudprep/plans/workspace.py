@@ -2,11 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-from fraudprep.plans.classifiers import SavedModel
-from fraudprep.plans.training_sets import Bundle, SavedEncoder
+from fraudprep.operators.one_hot import OneHotEncoder
+from fraudprep.operators.scaling import Scaler
+from fraudprep.plans.bundles import Bundle
+from fraudprep.plans.classifiers import FraudModel
 from fraudprep.schemas import FEATURED_PURCHASES, KEY, LABEL
 from fraudprep.session import new_shared_path
-from fraudprep.sources.saved import CsvTable, ParquetTable
+from fraudprep.sources.saved import CsvTable, ParquetTable, SavedState
+from fraudprep.streaming.runner import StreamOutput
 
 
 class Workspace:
@@ -41,8 +44,15 @@ class Workspace:
         """Train and test sets: those of the whole job, or of a job on the named dataset alone."""
         return Bundle(self.spark, self.path(f"bundles/{name}"))
 
-    def encoder(self, dataset: str) -> SavedEncoder:
-        return SavedEncoder(self.spark, self.path(f"encoders/{dataset}"))
+    def scales(self, dataset: str) -> SavedState[Scaler]:
+        return SavedState(self.spark, self.path(f"scales/{dataset}"), Scaler)
 
-    def model(self, dataset: str) -> SavedModel:
-        return SavedModel(self.spark, self.path(f"models/{dataset}"))
+    def categories(self, dataset: str) -> SavedState[OneHotEncoder]:
+        return SavedState(self.spark, self.path(f"categories/{dataset}"), OneHotEncoder)
+
+    def model(self, dataset: str) -> SavedState[FraudModel]:
+        return SavedState(self.spark, self.path(f"models/{dataset}"), FraudModel)
+
+    def stream(self, name: str, interval: str | None = None) -> StreamOutput:
+        """The tables and progress of one stream."""
+        return StreamOutput(self.spark, self.path(f"streams/{name}"), interval)

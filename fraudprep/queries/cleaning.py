@@ -29,7 +29,7 @@ def rejected_purchases(
 
 def preview_clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cleaned purchases with the smallest keys, as a quick look at a load."""
-    return DataFolder(spark, data_dir).purchases().orderBy(KEY).limit(PREVIEW_ROWS)
+    return cleaning.first_purchases(DataFolder(spark, data_dir).raw("shop_purchases"), PREVIEW_ROWS)
 
 
 def clean_card_payments(

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from fraudprep.operators import splits
 from fraudprep.operators.encoding import FeatureEncoder
 from fraudprep.operators.neighbours import NeighbourMode
-from fraudprep.operators.one_hot import OneHotEncoder
 from fraudprep.operators.reshape import stack_named
 from fraudprep.operators.scaling import Scaler
 from fraudprep.operators.smote import Smote
 from fraudprep.plans.training_sets import (
     complete_vectors,
+    fit_categories,
     minority_neighbours,
     model_inputs,
     readable_vectors,
@@ -20,7 +20,6 @@ from fraudprep.plans.workspace import Workspace
 from fraudprep.queries.data_folder import DataFolder
 from fraudprep.schemas import CREDIT, FRAUD, KEY, Dataset
 from fraudprep.session import map_concurrently
-from fraudprep.sources.versions import VersionedFolder
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +36,14 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_feature_scaler(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn and save the mean and scale of every numeric feature; see ``Scaler.from_table``."""
+    """Learn and save the mean and scale of every numeric feature of both datasets."""
+    workspace = Workspace(spark, output_dir)
 
     def scales(table: DataFrame, dataset: Dataset) -> DataFrame:
-        return Scaler.fit(table, dataset.numeric).to_table(spark)
+        scaler = Scaler.fit(table, dataset.numeric)
+        return workspace.scales(dataset.name).replace(scaler).to_table(spark)
 
-    learned = DataFolder(spark, data_dir).for_both_datasets(scales)
-    return Workspace(spark, output_dir).table("scales").replace(learned)
+    return DataFolder(spark, data_dir).for_both_datasets(scales)
 
 
 def scale_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +55,9 @@ def scale_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_category_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn and save every category and its vector position; see ``OneHotEncoder.load``."""
-    located = DataFolder(spark, data_dir).located_purchases()
-    encoder = OneHotEncoder.fit(located, FRAUD.categorical, start=len(FRAUD.numeric))
-    saved = VersionedFolder(spark, Workspace(spark, output_dir).path("categories"))
-    with saved.new_version() as path:
-        encoder.save(path)
-    return encoder.vocabulary
+    """Learn and save every category of the purchases, and the vector position that it gets."""
+    encoder = fit_categories(DataFolder(spark, data_dir).located_with_copies(), FRAUD)
+    return Workspace(spark, output_dir).categories(FRAUD.name).replace(encoder).vocabulary
 
 
 def encode_purchase_features(

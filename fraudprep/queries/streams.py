@@ -11,14 +11,14 @@ from fraudprep.plans.workspace import Workspace
 from fraudprep.queries.data_folder import DataFolder
 from fraudprep.schemas import FRAUD
 from fraudprep.streaming import feed, purchases
-from fraudprep.streaming.runner import StreamOutput
 
 
 def stream_clean_and_geolocate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean and locate purchases as they arrive, appending each one once."""
-    data, output = DataFolder(spark, data_dir), _output(spark, output_dir, "located_purchases")
+    data = DataFolder(spark, data_dir)
+    output = Workspace(spark, output_dir).stream("located_purchases")
     raw = data.stream("shop_purchases")
     return purchases.clean_and_geolocate(raw, data.geolocator(), output).drained()
 
@@ -27,7 +27,8 @@ def stream_daily_class_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep purchase and fraud counts per day and country up to date."""
-    data, output = DataFolder(spark, data_dir), _output(spark, output_dir, "daily_class_balance")
+    data = DataFolder(spark, data_dir)
+    output = Workspace(spark, output_dir).stream("daily_class_balance")
     raw = data.stream("shop_purchases")
     return purchases.daily_class_balance(raw, data.geolocator(), output).drained()
 
@@ -36,7 +37,8 @@ def stream_usage_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the purchase count of every user, device and address up to date."""
-    data, output = DataFolder(spark, data_dir), _output(spark, output_dir, "usage_counts")
+    data = DataFolder(spark, data_dir)
+    output = Workspace(spark, output_dir).stream("usage_counts")
     raw = data.stream("shop_purchases")
     return purchases.usage_counts(raw, data.geolocator(), output).drained()
 
@@ -45,7 +47,8 @@ def stream_user_gaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each purchase's gap to the user's previous one right while they arrive out of order."""
-    data, output = DataFolder(spark, data_dir), _output(spark, output_dir, "user_gaps")
+    data = DataFolder(spark, data_dir)
+    output = Workspace(spark, output_dir).stream("user_gaps")
     raw = data.stream("shop_purchases")
     return purchases.user_gaps(raw, data.geolocator(), output).drained().drop("ip_int")
 
@@ -54,7 +57,8 @@ def stream_device_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Alert on bursts of purchases by three or more accounts from one device."""
-    data, output = DataFolder(spark, data_dir), _output(spark, output_dir, "device_bursts")
+    data = DataFolder(spark, data_dir)
+    output = Workspace(spark, output_dir).stream("device_bursts")
     return purchases.device_bursts(data.stream("shop_purchases"), output).drained()
 
 
@@ -62,7 +66,8 @@ def stream_feed_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the current version of every purchase that the feed mentions."""
-    data, output = DataFolder(spark, data_dir), _output(spark, output_dir, "current_versions")
+    data = DataFolder(spark, data_dir)
+    output = Workspace(spark, output_dir).stream("current_versions")
     return feed.current_versions(data.stream("purchase_feed"), output).drained()
 
 
@@ -70,7 +75,8 @@ def stream_feed_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the feed hour by hour for repeated, invalid and late messages."""
-    data, output = DataFolder(spark, data_dir), _output(spark, output_dir, "feed_health")
+    data = DataFolder(spark, data_dir)
+    output = Workspace(spark, output_dir).stream("feed_health")
     return feed.feed_health(data.stream("purchase_feed"), output).drained()
 
 
@@ -79,7 +85,7 @@ def stream_feed_features(
 ) -> DataFrame:
     """Give each new purchase its country and features on arrival, against the saved history."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
-    geolocator, output = data.geolocator(), _output(spark, workspace.root, "feed_features")
+    geolocator, output = data.geolocator(), workspace.stream("feed_features")
     history = workspace.history.read_or_create(lambda: data.featured_purchases(geolocator))
     return feed.feed_features(data.stream("purchase_feed"), geolocator, history, output).drained()
 
@@ -89,15 +95,12 @@ def stream_score_feed(
 ) -> DataFrame:
     """Score new purchases on arrival with the saved model, which is trained if there is none."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
-    geolocator, output = data.geolocator(), _output(spark, workspace.root, "feed_scores")
+    geolocator, output = data.geolocator(), workspace.stream("feed_scores")
     history = workspace.history.read_or_create(lambda: data.featured_purchases(geolocator))
-    saved_model = workspace.model(FRAUD.name)
-    if not saved_model.live():
-        built = build_training_set(history, FRAUD)
-        saved_model.replace(FraudModel.fit(built.training_vectors(), built.encoder))
-    messages = data.stream("purchase_feed")
-    return feed.feed_scores(messages, geolocator, history, saved_model.load(), output).drained()
 
+    def train() -> FraudModel:
+        built = build_training_set(history, FRAUD)
+        return FraudModel.fit(built.training_vectors(), built.encoder)
 
-def _output(spark: SparkSession, output_dir: str | None, name: str) -> StreamOutput:
-    return StreamOutput(spark, Workspace(spark, output_dir).path(f"streams/{name}"))
+    messages, model = data.stream("purchase_feed"), workspace.model(FRAUD.name).load_or_learn(train)
+    return feed.feed_scores(messages, geolocator, history, model, output).drained()

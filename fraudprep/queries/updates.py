@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudprep.operators.encoding import FeatureEncoder
+from fraudprep.operators.scaling import Scaler
 from fraudprep.plans import cleaning, feed
-from fraudprep.plans.training_sets import readable_vectors
+from fraudprep.plans.training_sets import fit_categories, readable_vectors
 from fraudprep.plans.workspace import Workspace
 from fraudprep.queries.data_folder import DataFolder
 from fraudprep.schemas import FRAUD, LABEL
@@ -57,16 +58,18 @@ def feed_feature_drift(
 def _feed_rows_and_encoder(data_dir: str, workspace: Workspace) -> tuple[DataFrame, FeatureEncoder]:
     """The feed's purchases with up-to-date features, and an encoder that has never seen them."""
     data = DataFolder(workspace.spark, data_dir)
-    geolocator, saved_encoder = data.geolocator(), workspace.encoder(FRAUD.name)
+    geolocator = data.geolocator()
     history = workspace.history.read_or_create(lambda: data.featured_purchases(geolocator))
 
     def feed_rows() -> DataFrame:
         winners = feed.winning_messages(data.raw("purchase_feed"))
         return feed.update_features(history, winners, geolocator).where("from_feed")
 
-    def encoder() -> FeatureEncoder:
-        if not saved_encoder.live():
-            saved_encoder.replace(FeatureEncoder.fit(history, FRAUD.numeric, FRAUD.categorical))
-        return saved_encoder.load()
-
-    return tuple(run_concurrently(data.spark, feed_rows, encoder))
+    scales, categories = workspace.scales(FRAUD.name), workspace.categories(FRAUD.name)
+    rows, scaler, one_hot = run_concurrently(
+        data.spark,
+        feed_rows,
+        lambda: scales.load_or_learn(lambda: Scaler.fit(history, FRAUD.numeric)),
+        lambda: categories.load_or_learn(lambda: fit_categories(history, FRAUD)),
+    )
+    return rows, FeatureEncoder(scaler, one_hot)

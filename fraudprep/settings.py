@@ -24,7 +24,7 @@ BROADCAST_BYTES = Setting("spark.fraudprep.broadcastBytes", 32 * 1024 * 1024)
 SLICE_ROWS = Setting("spark.fraudprep.sliceRows", 100_000)
 
 # The neighbour search aims at cells with this many vectors.
-CELL_ROWS = Setting("spark.fraudprep.cellRows", 2048)
+CELL_ROWS = Setting("spark.fraudprep.cellRows", 8192)
 
 # A stream reads at most this much input per micro-batch.
 BATCH_BYTES = Setting("spark.fraudprep.batchBytes", 8 * 1024**3)

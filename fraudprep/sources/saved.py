@@ -1,9 +1,10 @@
-"""Saved tables, in Parquet or as headered CSV, that are replaced as a whole."""
+"""Saved tables and learned state, each of which is replaced as a whole."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Generic, Protocol, Self, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudprep.settings import SHUFFLE_PARTITIONS
@@ -61,3 +62,32 @@ class CsvTable(VersionedFolder):
     def _read(self, path: str, header: Sequence[str]) -> DataFrame:
         columns = {name: self.types.get(name, self.other_type) for name in header}
         return read_csv(self.spark, path, columns, mode="FAILFAST")
+
+
+class Saveable(Protocol):
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self: ...
+
+    def save(self, spark: SparkSession, folder: str) -> None: ...
+
+
+State = TypeVar("State", bound=Saveable)
+
+
+@dataclass(frozen=True)
+class SavedState(VersionedFolder, Generic[State]):
+    """Something that was learned, such as scales or a model, kept for later jobs."""
+
+    kind: type[State]
+
+    def replace(self, state: State) -> State:
+        with self.new_version() as path:
+            state.save(self.spark, path)
+        return state
+
+    def load(self) -> State:
+        return self.kind.load(self.spark, self.current())
+
+    def load_or_learn(self, learn: Callable[[], State]) -> State:
+        """The saved state. If no job has saved one yet, this saves ``learn()``."""
+        return self.load() if self.live() else self.replace(learn())

@@ -10,6 +10,7 @@ So a job can replace the very table that it reads, and nothing relies on renamin
 object stores cannot do at once. Nothing is ever deleted. A folder takes one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from pyspark.sql import SparkSession
 
 from fraudprep.sources.folders import create_marker, list_names
 
+log = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"(?P<folder>v(?P<number>\d+)(?:-batch(?P<batch>\d+))?)(?:\.done)?")
 
 
@@ -88,3 +91,4 @@ class VersionedFolder:
         path = f"{self.root}/v{number:08d}" + ("" if batch_id is None else f"-batch{batch_id}")
         yield path
         create_marker(self.spark, f"{path}.done")
+        log.info("saved %s", path)

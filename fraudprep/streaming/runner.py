@@ -1,6 +1,6 @@
 """Starting a stream whose micro-batches update saved tables."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fraudprep.streaming.tables import AppendTable, UpsertTable
+from fraudprep.operators.checkpoints import checkpoint_counting
+from fraudprep.streaming.tables import AppendTable, UpsertTable, open_table
 
 # Keys never expire, because a copy or a late row can come at any time. So state lives on disk.
 STATE_STORE_DEFAULTS = {
@@ -19,8 +20,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Streams start one at a time, as each borrows the session's settings for that moment.
+# A starting stream copies the session's settings, so streams borrow them one at a time.
 _STARTING = Lock()
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,10 @@ class StreamOutput:
     root: str
     interval: str | None = None
 
+    def read(self, name: str) -> DataFrame:
+        """One of the stream's tables as of its last finished batch, from any job at any time."""
+        return open_table(self.spark, f"{self.root}/{name}").read()
+
     def append_table(self, name: str, schema: StructType) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{name}", schema)
 
@@ -64,16 +70,15 @@ class StreamOutput:
 
         def process(batch: DataFrame, batch_id: int) -> None:
             # The whole batch is read once here, so that state advances whatever the handler skips.
-            batch.persist()
-            try:
-                if batch.count():
-                    handle(batch, batch_id)
-            finally:
-                batch.unpersist()
+            rows, size = checkpoint_counting(batch)
+            if size:
+                # A stateful stream switches adaptive execution off, but the handler has no state.
+                with _borrowed(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+                    handle(rows, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-        with _STARTING, _state_on_disk(self.spark):
+        with _STARTING, _borrowed(self.spark, _state_store_settings(self.spark)):
             query = writer.option("checkpointLocation", f"{self.root}/progress").start()
         return RunningStream(query, table)
 
@@ -83,14 +88,21 @@ class StreamOutput:
         return self.start(aggregate, table.write_batch, table, output_mode="update")
 
 
+def _state_store_settings(spark: SparkSession) -> dict[str, str]:
+    return {name: spark.conf.get(name, default) for name, default in STATE_STORE_DEFAULTS.items()}
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state store defaults that the user hasn't set. A starting stream copies them."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+def _borrowed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

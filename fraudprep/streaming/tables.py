@@ -6,7 +6,7 @@ A batch is published under its id, so Spark's replay of it after a stop is recog
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,7 +57,8 @@ class UpsertTable(AppendTable):
         if removed is not None:
             removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        super().write_batch(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        batch = F.lit(batch_id).cast("bigint").alias("_batch", metadata=self._how_to_merge())
+        super().write_batch(changes.select(*self.schema.names, "_removed", batch), batch_id)
         if len(self.live()) > COMPACT_AFTER.read(self.spark):
             with self.new_version() as path:
                 self._current_rows().write.parquet(path)
@@ -69,10 +70,23 @@ class UpsertTable(AppendTable):
         """Current and outdated rows alike. This needs no shuffle, and suits unchanging columns."""
         return super().read()
 
+    def _how_to_merge(self) -> dict[str, list[str]]:
+        """Saved with the rows as metadata, for :func:`open_table`."""
+        return {"keys": list(self.keys), "newest_by": list(self.newest_by)}
+
     def _current_rows(self) -> DataFrame:
         versions = self.live()
-        stored = StructType([*self.schema]).add("_batch", "long").add("_removed", "boolean")
-        rows = self._read(versions, stored)
+        stored = StructType([*self.schema]).add("_removed", "boolean")
+        rows = self._read(versions, stored.add("_batch", "long", metadata=self._how_to_merge()))
         if len(versions) > 1:
             rows = first_per_key(rows, self.keys, [*map(F.desc, self.newest_by), F.desc("_batch")])
         return rows.where(~F.col("_removed"))
+
+
+def open_table(spark: SparkSession, root: str) -> AppendTable:
+    """The table in the folder. Its files tell its columns, and its keys if it has any."""
+    stored = spark.read.parquet(VersionedFolder(spark, root).current()).schema
+    if "_batch" not in stored.names:
+        return AppendTable(spark, root, stored)
+    schema = StructType([field for field in stored if field.name not in ("_batch", "_removed")])
+    return UpsertTable(spark, root, schema, **stored["_batch"].metadata)

@@ -30,8 +30,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # On so few rows the JVM's optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -50,9 +48,21 @@ def strained(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def spread_out(spark):
+    """A session that keeps all its shuffle partitions, to show how evenly they are filled."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.fraudprep.broadcastBytes", "0")
+    session.conf.set("spark.fraudprep.sliceRows", "200")
+    return session
+
+
 @pytest.fixture(params=["spark", "strained"])
 def session(request):
-    """Each of the two sessions, which must give the same results."""
+    """The ordinary and the strained session, which must give the same results."""
     return request.getfixturevalue(request.param)
 
 
@@ -88,22 +98,15 @@ def tables(request):
 
 
 @pytest.fixture
-def result(request, tables, query):
-    """The rows of the test's ``query``. Those of the selected tests after it are started too."""
-    own_folder = request.node.callspec.params["tables"]
-    for item in request.session.items:
-        if "result" in item.fixturenames and item.callspec.params["tables"] == own_folder:
-            tables.start(item.callspec.params["query"])
+def result(tables, query):
+    """The rows that the test's ``query`` returns on its data folder."""
     return tables.result(query)
 
 
-@pytest.fixture(scope="session")
-def spread_out(spark):
-    """A session that keeps all its shuffle partitions, to show how evenly they are filled."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.fraudprep.broadcastBytes", "0")
-    session.conf.set("spark.fraudprep.sliceRows", "200")
-    return session
+@pytest.fixture(scope="session", autouse=True)
+def start_queries_early(request):
+    """Small queries leave most cores idle, so those that are needed run while other tests do."""
+    for item in request.session.items:
+        if "result" in item.fixturenames:
+            params = item.callspec.params
+            request.getfixturevalue(params["tables"]).start(params["query"])

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fraudprep.plans.workspace import Workspace
-from fraudprep.queries import cleaning, features, models, streams, updates, updates_sql
+from fraudprep.queries import cleaning, encoding, features, models, streams, updates, updates_sql
 from fraudprep.queries.cleaning_sql import IS_VALID, REJECTED_PURCHASES
 from fraudprep.queries.data_folder import DataFolder
 from tests.support.tables import assert_same_rows
@@ -31,7 +31,7 @@ def test_every_purchase_is_either_cleaned_or_quarantined(spark, awkward, data, w
 
 def test_a_stream_quarantines_each_invalid_purchase_once(spark, awkward, data, workspace):
     streams.stream_clean_and_geolocate(spark, str(data), workspace.root)
-    saved = spark.read.parquet(workspace.path("streams/located_purchases/quarantine/*-batch0"))
+    saved = workspace.stream("located_purchases").read("quarantine")
     expected = awkward.sql(REJECTED_PURCHASES).drop(["copies"])
     assert_same_rows(saved.select(expected.column_names).toArrow(), expected)
 
@@ -66,3 +66,13 @@ def test_a_saved_model_gives_the_same_scores(spark, data, workspace):
     again = workspace.model("credit").load().score(DataFolder(spark, str(data)).cards())
     columns = ["txn_id", "score"]
     assert_same_rows(again.select(columns).dropna().toArrow(), scores.select(columns).toArrow())
+
+
+def test_the_feed_is_encoded_with_the_state_that_other_jobs_saved(spark, supplied, data, workspace):
+    other_data = str(supplied.folder)
+    scales = encoding.fit_feature_scaler(spark, other_data, workspace.root)
+    vocabulary = encoding.fit_category_vocabulary(spark, other_data, workspace.root)
+    encoded = updates.transform_feed_purchases(spark, str(data), workspace.root).toPandas()
+    assert set(encoded.vector_length) == {10 + vocabulary.where("category_no > 0").count()}
+    weekday = scales.where("feature = 'day_of_week'").first()
+    assert set((encoded.day_of_week_z * weekday.scale + weekday.mean).round(9)) <= set(range(7))

@@ -26,7 +26,7 @@ def test_upserts_and_removals_survive_compaction(strained, tmp_path):
         table.write_batch(rows, batch_id, small_table(strained, zip(removed), "key string"))
         expected |= dict.fromkeys(written, batch_id)
         expected = {key: version for key, version in expected.items() if key not in removed}
-        assert sorted(tuples(table.read()), key=str) == sorted(expected.items(), key=str)
+        assert sorted(tuples(output.read("rows")), key=str) == sorted(expected.items(), key=str)
     assert len(table.live()) == 2
 
 
@@ -35,7 +35,7 @@ def test_an_older_version_that_arrives_later_does_not_win(strained, tmp_path):
     table = output.upsert_table("rows", StructType.fromDDL(SCHEMA), ["key"], newest_by=["version"])
     for batch_id, version in enumerate([2, 9, 3, 1]):
         table.write_batch(small_table(strained, [("a", version)], SCHEMA), batch_id)
-    assert tuples(table.read()) == [("a", 9)]
+    assert tuples(table.read()) == tuples(output.read("rows")) == [("a", 9)]
 
 
 def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path):
