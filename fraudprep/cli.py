@@ -4,12 +4,14 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudprep import queries
+from fraudprep.errors import InputError
 from fraudprep.operators.neighbours import NeighbourMode
 from fraudprep.plans import preparation
 from fraudprep.plans.geolocation import GeolocationMode
@@ -28,7 +30,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
-    args.job(spark, args).show(args.rows, truncate=40)
+    try:
+        args.job(spark, args).show(args.rows, truncate=40)
+    except InputError as error:
+        sys.exit(f"fraudprep: {error}")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudprep.errors import InputError
 from fraudprep.functions.draws import random_fraction, random_index
 from fraudprep.functions.vectors import VectorLayout
 from fraudprep.operators.checkpoints import checkpoint
@@ -49,7 +50,7 @@ class Smote:
             if not sample_ids:
                 continue
             if size <= self.neighbours:
-                raise ValueError(
+                raise InputError(
                     f"label {label} has {size} rows, too few for {self.neighbours} neighbours each"
                 )
             members = rows.where(F.col("label") == label).select(key, "label", "features")

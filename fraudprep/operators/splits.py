@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fraudprep.errors import InputError
 from fraudprep.functions.draws import random_bits
 from fraudprep.settings import SLICE_ROWS
 
@@ -43,9 +44,9 @@ def training_quotas(counts: Mapping[int, int], test_share: float) -> dict[int, i
     test_rows = math.ceil(rows * Fraction(str(test_share)))
     train_rows = rows - test_rows
     if 1 in counts.values():
-        raise ValueError("a label with a single row cannot be on both sides of a split")
+        raise InputError("a label with a single row cannot be on both sides of a split")
     if min(train_rows, test_rows) < len(counts):
-        raise ValueError(f"{rows} rows are too few to give each side {len(counts)} labels")
+        raise InputError(f"{rows} rows are too few to give each side {len(counts)} labels")
 
     quotas = {label: count * train_rows // rows for label, count in counts.items()}
     by_remainder = sorted(counts, key=lambda label: (-(counts[label] * train_rows % rows), label))
@@ -73,7 +74,7 @@ def stratified_folds(
     """Add ``fold``, from 0. Within a label, the sizes of the folds differ by at most one row."""
     draws = _Draws(rows, label, random_bits(key, seed, "fold"))
     if any(count < folds for count in draws.counts.values()):
-        raise ValueError(f"every label needs at least {folds} rows to be in {folds} folds")
+        raise InputError(f"every label needs at least {folds} rows to be in {folds} folds")
     starts = {
         value: [count * fold // folds for fold in range(1, folds)]
         for value, count in draws.counts.items()
@@ -86,9 +87,9 @@ def _per_label(table: DataFrame, rows_each: int) -> list[Row]:
     rows, label = table.take(MAX_LABELS * rows_each + 1), table.columns[0]
     values = {row[0] for row in rows}
     if len(values) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a label")
+        raise InputError(f"{label} has more than {MAX_LABELS} values, too many for a label")
     if None in values:
-        raise ValueError(f"{label} is null on some rows")
+        raise InputError(f"{label} is null on some rows")
     return rows
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudprep.functions.addresses import ipv4_to_long, long_to_ipv4
+from fraudprep.functions.csv_text import parse_value
 from fraudprep.functions.times import parse_timestamp
 from fraudprep.functions.values import (
     all_present,
@@ -125,11 +126,10 @@ def rejected_ranges(raw: DataFrame) -> DataFrame:
 
 def with_dotted_addresses(raw: DataFrame) -> DataFrame:
     """Rewrite the addresses and bounds that an export gives as numbers, cutting off fractions."""
-    names = (name for name in raw.columns if name.endswith("ip_address"))
-    numbers = {name: F.col(quoted(name)).try_cast("double").try_cast("bigint") for name in names}
-    return raw.withColumns(
-        {name: F.coalesce(long_to_ipv4(number), quoted(name)) for name, number in numbers.items()}
-    )
+    for name in (name for name in raw.columns if name.endswith("ip_address")):
+        number = F.expr(parse_value(quoted(name), "double")).try_cast("bigint")
+        raw = raw.withColumn(name, F.coalesce(long_to_ipv4(number), quoted(name)))
+    return raw
 
 
 def missing_as_null(rows: DataFrame) -> dict[str, Column]:

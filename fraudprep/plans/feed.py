@@ -11,10 +11,8 @@ from fraudprep.operators.joins import Lookup
 from fraudprep.plans.cleaning import valid_purchases
 from fraudprep.plans.features import add_features, with_time_features
 from fraudprep.plans.geolocation import Geolocator
-from fraudprep.schemas import DERIVED_FEATURES, KEY
-
-# Of two versions of a purchase, the one that is greater in these columns is the newer.
-VERSION_ORDER = ("received_at", "message_id")
+from fraudprep.schemas import DERIVED_FEATURES, KEY, VERSION_ORDER
+from fraudprep.sources.incremental import UpsertTable
 
 # The features that can change when a value of each column gains or loses a purchase.
 FEATURES_OF_BUYER = {
@@ -25,8 +23,8 @@ FEATURES_OF_BUYER = {
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
-    """The newest row of each purchase. A row that came from no message is the oldest."""
-    return first_per_key(versions, [KEY], [F.desc_nulls_last(name) for name in VERSION_ORDER])
+    """The newest message of each purchase."""
+    return first_per_key(versions, [KEY], [F.desc(name) for name in VERSION_ORDER])
 
 
 def winning_messages(raw_feed: DataFrame) -> Lookup:
@@ -35,7 +33,7 @@ def winning_messages(raw_feed: DataFrame) -> Lookup:
 
 
 def untouched_by_feed(purchases: DataFrame) -> DataFrame:
-    """Cleaned purchases with the columns in which :func:`merge_messages` tracks their origin."""
+    """Cleaned purchases with the columns that track where a saved purchase came from."""
     return purchases.selectExpr(
         "*",
         "bigint(NULL) AS message_id",
@@ -44,18 +42,17 @@ def untouched_by_feed(purchases: DataFrame) -> DataFrame:
     )
 
 
-def merge_messages(saved: DataFrame, winners: Lookup) -> DataFrame:
-    """The saved purchases with each winner inserted, or replacing an older version whole.
+def merge_messages(purchases: UpsertTable, winners: Lookup) -> None:
+    """Insert each winner into the saved purchases, or let it replace an older version whole.
 
-    Rows remember which message they came from. So a feed can be applied again, or after a newer
-    one, and changes nothing. Only the rows that the feed names are shuffled.
+    Only the winners are written, and only keys and origins are read. Rows remember their message,
+    so a feed can be applied again, or after a newer one, and changes nothing.
     """
-    named = winners.join_onto(saved, [KEY], "left_semi")
-    origins = named.select(KEY, F.col("change_kind").alias("saved_kind"))
-    kind = F.when(F.col("saved_kind") != "inserted", "replaced").otherwise("inserted")
-    offered = winners.table.join(origins, KEY, "left").withColumn("change_kind", kind)
-    settled = newest_versions(named.unionByName(offered.drop("saved_kind")))
-    return winners.join_onto(saved, [KEY], "left_anti").unionByName(settled)
+    exported = purchases.unmerged().where("change_kind != 'inserted'").select(KEY)
+    replaced = winners.join_onto(exported, [KEY], "left_semi").distinct()
+    kinds = replaced.withColumn("change_kind", F.lit("replaced"))
+    changes = winners.table.join(kinds, KEY, "left").fillna({"change_kind": "inserted"})
+    purchases.write_batch(changes, purchases.next_batch_id())
 
 
 def update_features(saved: DataFrame, winners: Lookup, geolocator: Geolocator) -> DataFrame:

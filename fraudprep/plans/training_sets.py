@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudprep.errors import InputError
 from fraudprep.functions.values import all_present, quoted
 from fraudprep.functions.vectors import VectorLayout, with_vector_type
 from fraudprep.operators.checkpoints import scratch_table
@@ -26,9 +27,9 @@ class TrainingOptions:
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
-            raise ValueError("the test share must lie between 0 and 1")
+            raise InputError("the test share must lie between 0 and 1")
         if self.neighbours < 1:
-            raise ValueError("oversampling needs at least one neighbour")
+            raise InputError("oversampling needs at least one neighbour")
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class TrainingSet:
     def training_vectors(self) -> DataFrame:
         """``is_synthetic``, ``label`` and MLlib ``features`` of ``train``, ready to be fitted."""
         if not any(scale.value_count for scale in self.encoder.scaler.scales):
-            raise ValueError(f"the {self.rows.dataset.name} dataset has no rows to learn from")
+            raise InputError(f"the {self.rows.dataset.name} dataset has no rows to learn from")
         return _as_mllib_vectors(self.train)
 
     def test_vectors(self) -> DataFrame:

@@ -1,13 +1,22 @@
 """Where in an output folder each result is kept."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from fraudprep.operators.one_hot import OneHotEncoder
 from fraudprep.operators.scaling import Scaler
 from fraudprep.plans.bundles import Bundle
 from fraudprep.plans.classifiers import FraudModel
-from fraudprep.schemas import FEATURED_PURCHASES, KEY, LABEL
+from fraudprep.schemas import (
+    FEATURED_PURCHASES,
+    KEY,
+    LABEL,
+    MERGED_PURCHASES,
+    VERSION_ORDER,
+    as_ddl,
+)
 from fraudprep.session import new_shared_path
+from fraudprep.sources.incremental import UpsertTable
 from fraudprep.sources.saved import CsvTable, ParquetTable, SavedState
 from fraudprep.streaming.runner import StreamOutput
 
@@ -36,6 +45,11 @@ class Workspace:
     def table(self, name: str) -> ParquetTable:
         return ParquetTable(self.spark, self.path(name))
 
+    def merged_purchases(self) -> UpsertTable:
+        """The cleaned purchases with every feed so far merged in."""
+        schema = StructType.fromDDL(as_ddl(MERGED_PURCHASES))
+        return UpsertTable(self.spark, self.path("merged_purchases"), schema, [KEY], VERSION_ORDER)
+
     def quarantine(self, name: str) -> ParquetTable:
         """The rows or lines of one input that were refused, with their reasons."""
         return self.table(f"quarantine/{name}")

@@ -10,7 +10,7 @@ from fraudprep.plans.training_sets import build_training_set
 from fraudprep.plans.workspace import Workspace
 from fraudprep.queries.data_folder import DataFolder
 from fraudprep.schemas import FRAUD
-from fraudprep.streaming import feed, purchases
+from fraudprep.streaming import bursts, feed, purchases
 
 
 def stream_clean_and_geolocate(
@@ -59,7 +59,7 @@ def stream_device_bursts(
     """Alert on bursts of purchases by three or more accounts from one device."""
     data = DataFolder(spark, data_dir)
     output = Workspace(spark, output_dir).stream("device_bursts")
-    return purchases.device_bursts(data.stream("shop_purchases"), output).drained()
+    return bursts.device_bursts(data.stream("shop_purchases"), output).drained()
 
 
 def stream_feed_upsert(

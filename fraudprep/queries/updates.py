@@ -17,21 +17,21 @@ def merge_feed_into_purchases(
 ) -> DataFrame:
     """Upsert the feed into the saved purchases, which start as the cleaned export."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
-    messages, table = data.raw("purchase_feed"), workspace.table("purchases")
-    invalid = cleaning.rejected_purchases(messages)
-    saved, winners, _ = run_concurrently(
-        spark,
-        lambda: table.read_or_create(lambda: feed.untouched_by_feed(data.purchases())),
-        lambda: feed.winning_messages(messages),
-        lambda: workspace.quarantine("messages").replace(invalid),
-    )
-    return table.replace(feed.merge_messages(saved, winners)).drop("received_at")
+    messages, purchases = data.raw("purchase_feed"), workspace.merged_purchases()
+    if not purchases.live():
+        purchases.write_batch(feed.untouched_by_feed(data.purchases()), purchases.next_batch_id())
+    workspace.quarantine("messages").replace(cleaning.rejected_purchases(messages))
+    feed.merge_messages(purchases, feed.winning_messages(messages))
+    return purchases.read().drop("received_at")
 
 
 def incremental_feature_update(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed to the saved feature table. The export is read only if there is none yet."""
+    """Apply the feed to the saved feature table. The export is read only if there is none yet.
+
+    The table doesn't remember messages, so separate feeds must be applied oldest first.
+    """
     data, table = DataFolder(spark, data_dir), Workspace(spark, output_dir).purchase_features
     geolocator = data.geolocator()
     saved = table.read_or_create(lambda: data.featured_purchases(geolocator))

@@ -5,10 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from fraudprep.errors import InputError
 from fraudprep.functions.values import quoted
 
 KEY = "txn_id"
 LABEL = "class"
+# Of two versions of a purchase, the one that is greater in these columns is the newer.
+VERSION_ORDER = ("received_at", "message_id")
 
 RAW_PURCHASES = {
     "txn_id": "bigint",
@@ -41,13 +44,20 @@ def raw_card_columns(features: Iterable[str]) -> dict[str, str]:
 
 RAW_CARDS = raw_card_columns(CARD_FEATURES)
 
-LOCATED_PURCHASES = {
+_TYPED_PURCHASES = {
     **RAW_PURCHASES,
     "signup_time": "timestamp_ntz",
     "purchase_time": "timestamp_ntz",
     "class": "int",
-    "country": "string",
 }
+MERGED_PURCHASES = {
+    **_TYPED_PURCHASES,
+    "ip_int": "bigint",
+    "message_id": "bigint",
+    "change_kind": "string",
+    "received_at": "timestamp_ntz",
+}
+LOCATED_PURCHASES = {**_TYPED_PURCHASES, "country": "string"}
 DERIVED_FEATURES = {
     "hour_of_day": "int",
     "day_of_week": "int",
@@ -95,4 +105,4 @@ def require_columns(table: DataFrame, expected: Iterable[str], what: str) -> Non
     present = {name.lower() for name in table.columns}
     missing = [name for name in expected if name.lower() not in present]
     if missing:
-        raise ValueError(f"{what} lacks the columns {', '.join(missing)}")
+        raise InputError(f"{what} lacks the columns {', '.join(missing)}")

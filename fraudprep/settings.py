@@ -29,7 +29,7 @@ CELL_ROWS = Setting("spark.fraudprep.cellRows", 8192)
 # A stream reads at most this much input per micro-batch.
 BATCH_BYTES = Setting("spark.fraudprep.batchBytes", 8 * 1024**3)
 
-# A table that a stream upserts into is rewritten in one piece after this many batches.
+# A table that takes upserts is rewritten in one piece after this many batches.
 COMPACT_AFTER = Setting("spark.fraudprep.compactAfter", 32)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

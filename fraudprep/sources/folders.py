@@ -2,12 +2,21 @@
 
 from pyspark.sql import SparkSession
 
+from fraudprep.errors import InputError
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def require_path(spark: SparkSession, location: str) -> None:
+    """Fail unless a file or folder is at the location, which may be a pattern."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.globStatus(path):
+        raise InputError(f"{location} does not exist")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folder's entries; none if the folder does not exist."""
     file_system, path = _resolve(spark, folder)

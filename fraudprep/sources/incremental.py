@@ -1,6 +1,6 @@
-"""Parquet tables that a stream changes batch by batch, each batch exactly once.
+"""Parquet tables that change batch by batch, each batch exactly once.
 
-A batch is published under its id, so Spark's replay of it after a stop is recognized and skipped.
+A batch is published under its id, so a stream's replay of it after a stop is skipped.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudprep.operators.dedup import first_per_key
+from fraudprep.operators.joins import Lookup
 from fraudprep.settings import COMPACT_AFTER
 from fraudprep.sources.tables import small_table
 from fraudprep.sources.versions import Version, VersionedFolder
@@ -25,6 +26,10 @@ class AppendTable(VersionedFolder):
     def has_batch(self, batch_id: int) -> bool:
         return any(one.is_done and one.batch_id == batch_id for one in self.versions())
 
+    def next_batch_id(self) -> int:
+        """An id that no batch has had, for a writer that is not a stream."""
+        return 1 + max((version.batch_id or 0 for version in self.versions()), default=-1)
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if not self.has_batch(batch_id):
             with self.new_version(batch_id) as path:
@@ -77,11 +82,25 @@ class UpsertTable(AppendTable):
     def _current_rows(self) -> DataFrame:
         versions = self.live()
         stored = StructType([*self.schema]).add("_removed", "boolean")
-        rows = self._read(versions, stored.add("_batch", "long", metadata=self._how_to_merge()))
-        if len(versions) > 1:
-            rows = first_per_key(rows, self.keys, [*map(F.desc, self.newest_by), F.desc("_batch")])
+        stored = stored.add("_batch", "long", metadata=self._how_to_merge())
+        rows = self._read(versions[:1], stored)
+        if versions[1:]:
+            rows = self._merged(rows, self._read(versions[1:], stored))
         return rows.where(~F.col("_removed"))
 
+    def _merged(self, oldest: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changed keys fit a broadcast, all other rows pass by without a shuffle."""
+        newest_first = [*map(F.desc_nulls_last, self.newest_by), F.desc("_batch")]
+        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
+        changed = Lookup.of(changes.select(key_hash))
+        if not changed.is_small:
+            return first_per_key(oldest.union(changes), self.keys, newest_first)
+        contested, settled = (
+            changed.join_onto(oldest.select("*", key_hash), ["_key_hash"], how).drop("_key_hash")
+            for how in ("left_semi", "left_anti")
+        )
+        return settled.union(first_per_key(contested.union(changes), self.keys, newest_first))
+
 
 def open_table(spark: SparkSession, root: str) -> AppendTable:
     """The table in the folder. Its files tell its columns, and its keys if it has any."""

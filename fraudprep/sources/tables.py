@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from fraudprep import schemas
 from fraudprep.settings import BATCH_BYTES
+from fraudprep.sources.folders import require_path
 
 TABLE_COLUMNS = {
     "shop_purchases": schemas.RAW_PURCHASES,
@@ -22,13 +23,16 @@ TABLE_COLUMNS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of ``<data_dir>/<name>.parquet``, which is a file or a folder."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    require_path(spark, path)
+    table = spark.read.parquet(path)
     schemas.require_columns(table, TABLE_COLUMNS[name], name)
     return table.select(*TABLE_COLUMNS[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its files, read with the declared schema."""
+    require_path(spark, f"{data_dir}/{name}.parquet")
     schema = schemas.as_ddl(TABLE_COLUMNS[name])
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.read(spark))
     # A stream takes a plain path for a folder. A pattern can match a single file as well.

@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from fraudprep.errors import UnfinishedOutputError
 from fraudprep.sources.folders import create_marker, list_names
 
 log = logging.getLogger(__name__)
@@ -26,10 +27,6 @@ log = logging.getLogger(__name__)
 _VERSION_NAME = re.compile(r"(?P<folder>v(?P<number>\d+)(?:-batch(?P<batch>\d+))?)(?:\.done)?")
 
 
-class UnfinishedOutputError(RuntimeError):
-    """A saved result is missing, or its writer stopped before the end."""
-
-
 class Version(NamedTuple):
     """One write. With a ``batch_id`` it adds to the earlier ones instead of replacing them."""
 

@@ -1,6 +1,7 @@
 """Jobs on the stream of messages, each of which holds a whole version of one purchase."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,10 @@ from fraudprep.plans.features import (
     with_ip_int,
     with_time_features,
 )
-from fraudprep.plans.feed import VERSION_ORDER, newest_versions
+from fraudprep.plans.feed import newest_versions
 from fraudprep.plans.geolocation import Geolocator
-from fraudprep.schemas import FEATURED_PURCHASES, KEY, LABEL, as_ddl
-from fraudprep.session import map_concurrently
+from fraudprep.schemas import FEATURED_PURCHASES, KEY, LABEL, VERSION_ORDER, as_ddl
+from fraudprep.session import run_concurrently
 from fraudprep.streaming.history import history_around
 from fraudprep.streaming.runner import RunningStream, StreamOutput
 
@@ -115,15 +116,21 @@ def features_against_history(messages: DataFrame, history: DataFrame) -> DataFra
 
     ``history`` is a saved feature table. Messages about purchases that it holds are left out.
     """
-    known = lookup(history.select(KEY), messages.select(KEY).distinct(), [KEY], "left_semi")
-    fresh = checkpoint(lookup(messages, known, [KEY], "left_anti"))
+
+    def history_of(key: str) -> DataFrame:
+        return lookup(history.select(key), messages.select(key).distinct(), [key], "left_semi")
 
     def past_uses(key: str) -> Lookup:
-        uses = lookup(history.select(key), fresh.select(key).distinct(), [key], "left_semi")
-        return Lookup.of(uses.groupBy(key).agg(F.count("*").alias(USAGE_COUNTS[key])))
+        return Lookup.of(history_of(key).groupBy(key).agg(F.count("*").alias(USAGE_COUNTS[key])))
 
-    featured = with_time_features(with_gap_features(_with_user_history(fresh, history)))
-    usage = map_concurrently(history.sparkSession, past_uses, USAGE_COUNTS)
+    with_users, known, *usage = run_concurrently(
+        history.sparkSession,
+        lambda: _with_user_history(messages, history),
+        lambda: Lookup.of(history_of(KEY)),
+        *(partial(past_uses, key) for key in USAGE_COUNTS),
+    )
+    fresh = known.join_onto(checkpoint(with_users), [KEY], "left_anti")
+    featured = with_time_features(with_gap_features(fresh))
     for (key, count), past in zip(USAGE_COUNTS.items(), usage):
         with_this_one = F.when(F.col(key).isNotNull(), F.coalesce(count, F.lit(0)) + 1)
         featured = past.join_onto(featured, [key]).withColumn(count, with_this_one)

@@ -4,33 +4,23 @@ None uses a watermark: a purchase counts once and in its place in time, however
 arrives. So the order of arrival, the cuts between batches and restarts never change a result.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudprep.functions.times import interval, time_slot
-from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.dedup import drop_copies
-from fraudprep.operators.joins import Lookup, lookup
 from fraudprep.operators.reshape import melt_text
 from fraudprep.plans.cleaning import failed_purchases, valid_purchases
 from fraudprep.plans.features import PURCHASE_ORDER, gap_hours
-from fraudprep.plans.fraud_rates import fraud_counts, fraud_counts_and_rate
+from fraudprep.plans.fraud_rates import fraud_counts_and_rate
 from fraudprep.plans.geolocation import Geolocator
 from fraudprep.plans.velocity import with_previous_purchase
 from fraudprep.schemas import BUYERS, KEY, LABEL
 from fraudprep.streaming.history import history_around
 from fraudprep.streaming.runner import RunningStream, StreamOutput
 
-BURST_GAP = timedelta(minutes=30)
-BURST_USERS = 3
-
 _GAPS_SCHEMA = """txn_id bigint, user_id bigint, purchase_time timestamp_ntz, ip_int bigint,
     previous_txn_id bigint, time_diff_prev_purchase_hours double"""
-_BURSTS_SCHEMA = """device_id string, first_purchase_time timestamp_ntz,
-    last_purchase_time timestamp_ntz, purchases bigint, user_count bigint, fraud_purchases bigint"""
 
 
 def clean_and_geolocate(
@@ -103,59 +93,6 @@ def user_gaps(raw: DataFrame, geolocator: Geolocator, output: StreamOutput) -> R
     return output.start(arrivals, revise, table)
 
 
-def device_bursts(raw: DataFrame, output: StreamOutput) -> RunningStream:
-    """Keep an alert for each run of closely spaced purchases by several users on one device.
-
-    Each batch is summarized per device, time slot and user. The alerts of the devices that it
-    touches are then worked out again from those summaries, as a late row can join two bursts.
-    """
-    on_device = valid_purchases(raw).where(F.col("device_id").isNotNull())
-    arrivals = _new_purchases(on_device, "device_id", "user_id", "purchase_time", LABEL)
-    activity = output.append_table("activity", _activity(arrivals).schema)
-    keys = ["device_id", "first_purchase_time"]
-    alerts = output.upsert_table("alerts", StructType.fromDDL(_BURSTS_SCHEMA), keys)
-
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        activity.write_batch(_activity(batch), batch_id)
-        devices = Lookup.of(batch.select("device_id").distinct())
-        bursts = _bursts(devices.join_onto(activity.read(), ["device_id"], "left_semi"))
-        current = checkpoint(bursts.where(F.col("user_count") >= BURST_USERS))
-        earlier = devices.join_onto(alerts.unmerged(), ["device_id"], "left_semi")
-        alerts.write_batch(current, batch_id, earlier.select(keys).subtract(current.select(keys)))
-
-    return output.start(arrivals, alert, alerts)
-
-
-def _new_purchases(purchases: DataFrame, *columns) -> DataFrame:
+def _new_purchases(purchases: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns of each purchase, the first time that it arrives."""
     return drop_copies(purchases.select(KEY, *columns), KEY)
-
-
-def _activity(purchases: DataFrame) -> DataFrame:
-    """A slot is no longer than the gap that ends a burst, so it never holds parts of two."""
-    slot = time_slot(F.col("purchase_time"), BURST_GAP).alias("slot")
-    return purchases.groupBy("device_id", slot, "user_id").agg(
-        F.min("purchase_time").alias("first"), F.max("purchase_time").alias("last"), *fraud_counts()
-    )
-
-
-def _bursts(activity: DataFrame) -> DataFrame:
-    # The calendar bounds this window: a device has 48 slots a day, however much it buys.
-    in_time = Window.partitionBy("device_id").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_time) <= interval(BURST_GAP)
-    burst_starts = (
-        activity.groupBy("device_id", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("start", F.when(continues, None).otherwise(F.col("first")))
-        .select("device_id", "slot", F.max("start").over(in_time).alias("first_purchase_time"))
-    )
-    return (
-        lookup(activity, burst_starts, ["device_id", "slot"], "inner")
-        .groupBy("device_id", "first_purchase_time")
-        .agg(
-            F.max("last").alias("last_purchase_time"),
-            F.sum("purchases").alias("purchases"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.sum("fraud_purchases").alias("fraud_purchases"),
-        )
-    )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fraudprep.operators.checkpoints import checkpoint_counting
-from fraudprep.streaming.tables import AppendTable, UpsertTable, open_table
+from fraudprep.sources.incremental import AppendTable, UpsertTable, open_table
 
 # Keys never expire, because a copy or a late row can come at any time. So state lives on disk.
 STATE_STORE_DEFAULTS = {

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudprep import cli
+from fraudprep.errors import UnfinishedOutputError
 from fraudprep.plans import preparation
 from fraudprep.plans.preparation import PreparationOptions, RawInputs
 from fraudprep.plans.workspace import Workspace
 from fraudprep.schemas import DERIVED_FEATURES, RAW_RANGES
 from fraudprep.sources.exports import CsvStyle
-from fraudprep.sources.versions import UnfinishedOutputError
 from tests.support.frames import tuples
 
 SUMMARY = [

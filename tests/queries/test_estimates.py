@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from fraudprep.plans.sketches import hot_keys
 from fraudprep.queries import exploration
 from fraudprep.queries.cleaning_sql import CLEAN_PURCHASES
 from fraudprep.queries.exploration_sql import FEATURE_VALUES
@@ -69,3 +70,14 @@ def test_hot_keys_include_all_frequent_and_no_rare_values(tables, result):
     for key, row in reported.items():
         assert exact[key]["uses"] >= rows / 2000
         assert abs(row["estimated_count"] - exact[key]["uses"]) <= math.ceil(rows / 2000)
+
+
+def test_hot_keys_stay_within_their_error_when_the_sketch_overflows(spark):
+    # User 0 has exactly a thousandth of the rows, and user 1 just under half of that.
+    user = "CASE WHEN id % 1000 = 0 THEN 0 WHEN id % 2010 = 1 THEN 1 WHEN id % 3 = 0 THEN 3 END"
+    purchases = spark.range(0, 1_000_000, numPartitions=4).selectExpr(
+        f"coalesce({user}, -id) AS user_id", "string(NULL) AS device_id", "string(id) AS ip_address"
+    )
+    reported = keyed(hot_keys(purchases).toArrow(), "key_kind", "key_value")
+    counts = {key: row["estimated_count"] for key, row in reported.items()}
+    assert counts == pytest.approx({("user_id", "0"): 1000, ("user_id", "3"): 333_000}, abs=500)

@@ -36,12 +36,12 @@ def test_a_stream_quarantines_each_invalid_purchase_once(spark, awkward, data, w
     assert_same_rows(saved.select(expected.column_names).toArrow(), expected)
 
 
-def test_merging_an_older_feed_after_a_newer_one_keeps_the_newest(spark, awkward, data, workspace):
+def test_merging_feeds_out_of_order_keeps_the_newest_versions(session, awkward, data, workspace):
     messages = pq.read_table(data / "purchase_feed.parquet")
     newer = messages.filter(pc.day(pc.field("received_at")) >= 12)
     for part in (newer, messages, newer):
         pq.write_table(part, data / "purchase_feed.parquet")
-        merged = updates.merge_feed_into_purchases(spark, str(data), workspace.root)
+        merged = updates.merge_feed_into_purchases(session, str(data), workspace.root)
     assert_same_rows(merged.toArrow(), awkward.sql(updates_sql.MERGED_PURCHASES))
 
     invalid = awkward.sql(

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fraudprep.errors import UnfinishedOutputError
 from fraudprep.schemas import as_ddl
 from fraudprep.sources.saved import CsvTable, ParquetTable
 from fraudprep.sources.tables import read_table, small_table
-from fraudprep.sources.versions import UnfinishedOutputError
 from tests.support.awkward_tables import ODD_TEXT
 from tests.support.frames import tuples
 from tests.support.tables import write_table

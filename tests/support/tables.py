@@ -57,7 +57,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     doubles = [name for name, kind in types.items() if pa.types.is_floating(kind)]
     others = [name for name in types if name not in doubles]
-    order = [(name, "ascending") for name in others + doubles if not pa.types.is_list(types[name])]
+    order = [(name, "ascending") for name in others + doubles]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in others:
         assert actual[name].equals(expected[name]), name

@@ -32,3 +32,17 @@ def test_mistakes_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments, "--data", "anywhere"])
     assert "usage: fraudprep run" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["run", "top_countries", "--data"], "shop_purchases.parquet does not exist"),
+        (["run", "stream_feed_health", "--data"], "purchase_feed.parquet does not exist"),
+        (["resume", "--output"], "purchase_stage holds no finished result"),
+        (["resume", "--test-share=20", "--output"], "between 0 and 1"),
+    ],
+)
+def test_unusable_inputs_end_with_one_line(spark, tmp_path, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main([*arguments, str(tmp_path)])
