@@ -19,6 +19,7 @@ from fraudprep.plans.training_sets import TrainingOptions
 from fraudprep.plans.workspace import Workspace
 from fraudprep.session import build_session
 from fraudprep.sources.exports import CsvStyle
+from fraudprep.sources.versions import superseded_below
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,7 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
     try:
-        args.job(spark, args).show(args.rows, truncate=40)
+        if (result := args.job(spark, args)) is not None:
+            result.show(args.rows, truncate=40)
     except InputError as error:
         sys.exit(f"fraudprep: {error}")
 
@@ -67,6 +69,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return preparation.refresh_features(Workspace(spark, args.output).purchase_stage)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in superseded_below(spark, args.output.rstrip("/")):
+        print(path)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = named_queries()[args.name]
     if "output_dir" in inspect.signature(query).parameters:
@@ -102,7 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     prepare = command("prepare", _prepare, "turn three CSV exports into train and test sets")
     resume = command("resume", _resume, "build the train and test sets from the saved stages")
     refresh = command("refresh", _refresh, "compute the saved purchases' features afresh")
-    for own in (prepare, resume, refresh):
+    superseded = command("superseded", _superseded, "print the old versions that may be removed")
+    for own in (prepare, resume, refresh, superseded):
         own.add_argument("--output", required=True, help="folder that holds the results")
     _add_input_arguments(prepare)
     _add_training_arguments(prepare)

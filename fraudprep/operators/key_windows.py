@@ -18,6 +18,7 @@ from fraudprep.functions.draws import random_fraction
 from fraudprep.functions.values import is_one_of, quoted
 from fraudprep.operators.checkpoints import checkpoint, checkpoint_counting, checkpoint_measuring
 from fraudprep.operators.dedup import drop_copies
+from fraudprep.operators.reshape import with_costly_columns
 from fraudprep.operators.skew import SkewSample, fingerprint_sql
 
 
@@ -176,8 +177,9 @@ class _Cuts:
         if key not in self.busy:
             return rows.withColumn("_slice", scattered.otherwise(0))
 
-        is_own = F.expr(f"_column = '{key}' AND _fingerprint = {fingerprint_sql([key])}")
-        sliced = rows.join(F.broadcast(self.table), is_own & F.col(key).isNotNull(), how)
+        hashed = with_costly_columns(rows, {"_own_fingerprint": F.expr(fingerprint_sql([key]))})
+        is_own = F.expr(f"_column = '{key}' AND _fingerprint = _own_fingerprint")
+        sliced = hashed.join(F.broadcast(self.table), is_own & F.col(key).isNotNull(), how)
         sliced = sliced.withColumn("_slice", scattered.otherwise(0))
         place = f"struct({', '.join(self.order)})"
         for power in reversed(range(self.most_per_key.bit_length())):

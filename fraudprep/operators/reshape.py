@@ -13,7 +13,8 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     """Add columns one after another, for expressions that a filter or a join will test.
 
     Spark would copy them into the filter and compute them twice. It cannot move a filter below
-    the one-row generators that produce them here.
+    the one-row generators that produce them here. Each generator also starts a new method in the
+    generated code, and the JVM compiles several small methods much sooner than one large one.
     """
     for name, value in columns.items():
         rows = rows.withColumn(name, F.explode(F.array(value)))

@@ -36,9 +36,9 @@ def type_purchases(raw: DataFrame, time_pattern: str | None = None) -> DataFrame
     Empty text and numbers that aren't finite become null too. No text is trimmed or case-folded.
     """
     require_columns(raw, RAW_PURCHASES, "the purchase export")
-    parsed = _parsed_purchase_columns(time_pattern)
+    parsed = _parsed_texts(time_pattern)
     parsed["ip_int"] = parsed.pop("ip_address")
-    return _typed(raw, parsed)
+    return with_costly_columns(_with_label_and_nulls(raw), parsed)
 
 
 def is_valid_purchase() -> Column:
@@ -66,7 +66,7 @@ def first_purchases(raw: DataFrame, count: int) -> DataFrame:
 def failed_purchases(raw: DataFrame, time_pattern: str | None = None) -> DataFrame:
     """The raw rows that fail a check, with a ``bad_<column>`` flag for each of the four."""
     require_columns(raw, RAW_PURCHASES, "the purchase export")
-    parsed = _parsed_purchase_columns(time_pattern)
+    parsed = _parsed_texts(time_pattern) | {LABEL: binary_label(LABEL)}
     flags = {f"bad_{name}": value.isNull() for name, value in parsed.items()}
     return raw.withColumns(flags).where(reduce(or_, map(F.col, flags)))
 
@@ -84,7 +84,7 @@ def card_features(cards: DataFrame) -> tuple[str, ...]:
 def type_cards(raw: DataFrame) -> DataFrame:
     """Make the label an integer. Unusable labels and features that aren't finite become null."""
     require_columns(raw, (KEY, LABEL), "the card export")
-    return _typed(raw, {LABEL: binary_label(LABEL)})
+    return _with_label_and_nulls(raw)
 
 
 def clean_cards(raw: DataFrame) -> DataFrame:
@@ -138,16 +138,16 @@ def missing_as_null(rows: DataFrame) -> dict[str, Column]:
     return {name: rules[kind](name) for name, kind in rows.dtypes if kind in rules}
 
 
-def _typed(raw: DataFrame, parsed: dict[str, Column]) -> DataFrame:
-    return with_costly_columns(raw, parsed).withColumns(missing_as_null(raw.drop(*parsed)))
+def _with_label_and_nulls(raw: DataFrame) -> DataFrame:
+    labelled = with_costly_columns(raw, {LABEL: binary_label(LABEL)})
+    return labelled.withColumns(missing_as_null(labelled))
 
 
-def _parsed_purchase_columns(time_pattern: str | None) -> dict[str, Column]:
+def _parsed_texts(time_pattern: str | None) -> dict[str, Column]:
     return {
         "signup_time": parse_timestamp("signup_time", time_pattern),
         "purchase_time": parse_timestamp("purchase_time", time_pattern),
         "ip_address": ipv4_to_long("ip_address"),
-        LABEL: binary_label(LABEL),
     }
 
 

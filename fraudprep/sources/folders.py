@@ -17,12 +17,13 @@ def require_path(spark: SparkSession, location: str) -> None:
         raise InputError(f"{location} does not exist")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, only_folders: bool = False) -> list[str]:
     """The sorted names of the folder's entries; none if the folder does not exist."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    entries = (one for one in file_system.listStatus(path) if not only_folders or one.isDirectory())
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def create_marker(spark: SparkSession, marker: str) -> None:

@@ -24,6 +24,9 @@ from fraudprep.sources.folders import create_marker, list_names
 
 log = logging.getLogger(__name__)
 
+# The folder, beside its tables, in which Spark notes how far a stream has got.
+PROGRESS = "progress"
+
 _VERSION_NAME = re.compile(r"(?P<folder>v(?P<number>\d+)(?:-batch(?P<batch>\d+))?)(?:\.done)?")
 
 
@@ -89,3 +92,11 @@ class VersionedFolder:
         yield path
         create_marker(self.spark, f"{path}.done")
         log.info("saved %s", path)
+
+
+def superseded_below(spark: SparkSession, root: str) -> list[str]:
+    """The superseded versions of all results in an output folder."""
+    if (result := VersionedFolder(spark, root)).versions():
+        return result.superseded()
+    folders = (name for name in list_names(spark, root, only_folders=True) if name != PROGRESS)
+    return [path for name in folders for path in superseded_below(spark, f"{root}/{name}")]

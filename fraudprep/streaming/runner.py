@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from fraudprep.operators.checkpoints import checkpoint_counting
 from fraudprep.sources.incremental import AppendTable, UpsertTable, open_table
+from fraudprep.sources.versions import PROGRESS
 
 # Keys never expire, because a copy or a late row can come at any time. So state lives on disk.
 STATE_STORE_DEFAULTS = {
@@ -79,7 +80,7 @@ class StreamOutput:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
         with _STARTING, _borrowed(self.spark, _state_store_settings(self.spark)):
-            query = writer.option("checkpointLocation", f"{self.root}/progress").start()
+            query = writer.option("checkpointLocation", f"{self.root}/{PROGRESS}").start()
         return RunningStream(query, table)
 
     def maintain(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> RunningStream:

@@ -27,6 +27,17 @@ def test_a_job_prints_and_saves_its_rows(spark, tmp_path, capsys):
     assert saved == workspace.quarantine("purchases").read().count() > 0
 
 
+def test_superseded_versions_of_all_results_are_printed_but_not_removed(spark, tmp_path, capsys):
+    workspace = Workspace(spark, str(tmp_path))
+    for table in (workspace.class_balance, *[workspace.quarantine("cards")] * 2):
+        table.replace(spark.range(1))
+    (tmp_path / "note.txt").touch()
+    cli.main(["superseded", "--output", str(tmp_path)])
+    (printed,) = map(Path, capsys.readouterr().out.split())
+    assert printed == tmp_path / "quarantine" / "cards" / "v00000001"
+    assert printed.exists()
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["top_countries", "--conf", "no value"]])
 def test_mistakes_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):
