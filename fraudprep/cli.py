@@ -23,6 +23,7 @@ from fraudprep.sources.versions import superseded_below
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A mistake in its input ends with a message and exit status 1."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():

@@ -29,6 +29,7 @@ def parse_timestamp(name: str, pattern: str | None = None) -> Column:
 
 
 def interval_sql(span: timedelta) -> str:
+    """The span as an SQL literal, exact to the microsecond."""
     return f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS"
 
 

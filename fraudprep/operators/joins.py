@@ -77,6 +77,7 @@ def bytes_of(table: DataFrame) -> Column:
 
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a table of this measured size may be copied to every executor."""
     return size_in_bytes <= BROADCAST_BYTES.read(spark)
 
 

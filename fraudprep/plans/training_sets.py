@@ -20,6 +20,8 @@ from fraudprep.schemas import KEY, LABEL, Dataset
 
 @dataclass(frozen=True)
 class TrainingOptions:
+    """The size of the test side, the seed of all draws, and the neighbours of the oversampling."""
+
     test_share: float = 0.2
     seed: int = 42
     neighbours: int = 5

@@ -17,6 +17,8 @@ from fraudprep.sources.tables import read_table, stream_table
 
 @dataclass(frozen=True)
 class DataFolder:
+    """A folder that holds each raw table as ``<name>.parquet``. Nothing is kept between calls."""
+
     spark: SparkSession
     path: str
 

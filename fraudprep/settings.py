@@ -1,4 +1,4 @@
-"""Size limits that pick a strategy. They change how a job runs, never what it returns.
+"""Size limits that pick a strategy. They change how a job runs, never an exact result.
 
 Each is read from the session, so ``--conf spark.fraudprep.sliceRows=500000`` overrides it.
 """
@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole number among the session's settings."""
+
     name: str
     default: int
 

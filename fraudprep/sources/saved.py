@@ -17,6 +17,8 @@ MAX_ORDERED_PARTITIONS = 100_000
 
 
 class ParquetTable(VersionedFolder):
+    """A table whose every version is a folder of Parquet files."""
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
         with self.new_version() as path:
@@ -65,6 +67,8 @@ class CsvTable(VersionedFolder):
 
 
 class Saveable(Protocol):
+    """Anything that can write itself into a new folder and be read back from it."""
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self: ...
 

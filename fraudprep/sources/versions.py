@@ -41,6 +41,8 @@ class Version(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedFolder:
+    """The numbered versions of one result, under ``root``."""
+
     spark: SparkSession
     root: str
 

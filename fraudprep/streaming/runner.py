@@ -28,6 +28,8 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 @dataclass(frozen=True)
 class RunningStream:
+    """A started stream, and the main table that it maintains."""
+
     query: StreamingQuery
     table: AppendTable
 
