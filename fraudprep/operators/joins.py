@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from fraudprep.functions.values import is_one_of, quoted
 from fraudprep.operators.checkpoints import checkpoint_measuring
+from fraudprep.operators.reshape import unused_name
 from fraudprep.operators.skew import busy_fingerprints, fingerprint_sql
 from fraudprep.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
@@ -51,18 +52,18 @@ class Lookup:
         ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A large table costs one
         more pass over ``rows``, which finds their busy keys.
         """
-        table, keys = self.table, list(on)
+        table, keys, salt = self.table, list(on), unused_name(rows, "_salt")
         if not (self.is_small or rows.isStreaming) and (busy := busy_fingerprints(rows, keys)):
-            rows, table = _salted(rows, table, keys, busy)
-            keys.append("_salt")
-        aliases = {key: f"_lookup_{key}" for key in keys}
+            rows, table = _salted(rows, table, keys, busy, salt)
+            keys.append(salt)
+        aliases = {key: unused_name(rows, f"_lookup_{key}") for key in keys}
         table = table.withColumnsRenamed(aliases)
         matches = F.expr(" AND ".join(f"{quoted(a)} = {quoted(b)}" for a, b in aliases.items()))
         return rows.join(
             F.broadcast(table) if self.is_small else table,
             matches if where is None else matches & where,
             how,
-        ).drop("_salt", *aliases.values())
+        ).drop(salt, *aliases.values())
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -82,9 +83,9 @@ def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], busy: Sequence[int]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], busy: Sequence[int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides: 0 for ordinary keys, and one of many for ``busy`` ones."""
+    """Add ``salt`` to both sides: 0 for ordinary keys, and one of many for ``busy`` ones."""
     salts = min(SHUFFLE_PARTITIONS.read(rows.sparkSession), MAX_SALTS)
     is_busy = is_one_of(fingerprint_sql(keys), busy)
     # Equal values have equal fingerprints only if they have the same type.
@@ -92,12 +93,12 @@ def _salted(
     # Rows from different input partitions go to different tasks, even if they are exact copies.
     own_salt = F.when(is_busy, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))
-    return rows.withColumn("_salt", own_salt), table.withColumn("_salt", F.explode(every_salt))
+    return rows.withColumn(salt, own_salt), table.withColumn(salt, F.explode(every_salt))
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for about the number of bytes that a value takes in a Spark row."""
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
         fields = (_bytes_sql(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)

@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from fraudprep.functions.values import as_doubles
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name for a working column, with underscores added until no column of the rows has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns one after another, for expressions that a filter or a join will test.
 

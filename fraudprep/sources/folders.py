@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and folder that Spark assumes, for readers outside the JVM."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def require_path(spark: SparkSession, location: str) -> None:
     """Fail unless a file or folder is at the location, which may be a pattern."""
     file_system, path = _resolve(spark, location)

@@ -1,15 +1,13 @@
 """Sessions and data folders that all tests share."""
 
-import os
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
 from fraudprep.session import build_session
 from fraudprep.sources.tables import TABLE_COLUMNS
 from tests.support.awkward_tables import write_awkward_tables
-from tests.support.tables import Tables, write_table
+from tests.support.tables import Tables, supplied_folder, write_table
 
 # With these limits a few hundred rows take the paths that are meant for billions.
 STRAINED_SETTINGS = {
@@ -75,7 +73,7 @@ def query_pool(spark):
 
 @pytest.fixture(scope="session")
 def supplied(spark, query_pool):
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", query_pool)
+    return Tables(spark, supplied_folder("sf0.01"), query_pool)
 
 
 @pytest.fixture(scope="session")

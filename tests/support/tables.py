@@ -1,5 +1,6 @@
 """Running queries and DuckDB SQL on the same files, and comparing their rows."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Executor, Future
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import SparkSession
 
 ARROW_TYPES = {
@@ -19,6 +21,13 @@ ARROW_TYPES = {
 }
 
 
+def supplied_folder(scale: str) -> Path:
+    """The supplied tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 class Tables:
     """A data folder. Each query runs on it once, however many tests look at the result."""
 

@@ -1,12 +1,12 @@
 """The named jobs on the command line."""
 
-import os
 from pathlib import Path
 
 import pytest
 
 from fraudprep import cli
 from fraudprep.plans.workspace import Workspace
+from tests.support.tables import supplied_folder
 
 
 def test_every_job_is_listed_and_named_in_the_readme(capsys):
@@ -18,7 +18,7 @@ def test_every_job_is_listed_and_named_in_the_readme(capsys):
 
 
 def test_a_job_prints_and_saves_its_rows(spark, tmp_path, capsys):
-    data = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    data = supplied_folder("sf0.001")
     folders = [f"--data={data}", f"--output={tmp_path}", f"--save={tmp_path}"]
     cli.main(["run", "rejected_purchases", *folders])
     assert "bad_ip_address" in capsys.readouterr().out
