@@ -112,9 +112,10 @@ class JaccardJoin:
             .withColumn("node", F.monotonically_increasing_id())
         )
         links = scratch_table(self._verified(docs, texts, self._meetings(texts)))
-        components = connected_components(links.selectExpr("node AS member", "root AS thing"))
-        partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-        placed = partners.join(components.toDF("node", "component"), "node")
+        # Most classes are one star in one tile. Only stars that share a text are left to join.
+        components = connected_components(links.selectExpr("root AS member", "node AS thing"))
+        partners = links.groupBy("node").agg(F.sum("partners"), F.min("root")).toDF(*links.columns)
+        placed = lookup(partners, components.toDF("root", "component"), ["root"])
         members = scratch_table(
             texts.join(placed, "node", "left")
             .where("copies > 1 OR partners > 0")
@@ -123,7 +124,7 @@ class JaccardJoin:
                 "first_id",
                 "copies",
                 "copies - 1 + coalesce(partners, 0) AS n_links",
-                "coalesce(component, node) AS component",
+                "coalesce(component, root, node) AS component",
             )
         )
         classes = members.groupBy("component").agg(
