@@ -96,7 +96,7 @@ def packed_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
         read_documents(spark, data_dir),
         tokenizer_path(WORD_TOKENIZER),
         DOCUMENT_END_ID,
-        partial(JsonEncoder, drops_white_space=True),
+        partial(JsonEncoder, splits_words=True),
     )
     return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -27,7 +27,7 @@ from fraudprep.llm.piece_model import (
     parse_piece_model,
 )
 from fraudprep.llm.texts import PerWorker, byte_view, per_slice, whole_text, with_fields
-from fraudprep.llm.tokenizing import WordCache, read_tokenizer_file, with_end_id
+from fraudprep.llm.tokenizing import WordCache, id_lists, read_tokenizer_file, with_end_id
 
 MOST_CACHED_PAIRS = 200_000
 
@@ -122,24 +122,29 @@ class PieceCodec:
         self._byte_ids = {int(model.pieces[one][1:-1], 16): one for one in byte_ids}
         self._unknown_id = model.kinds.index(UNKNOWN)
         self._backtracker = Backtracker({model.pieces[one]: model.scores[one] for one in normal})
-        self._words = WordCache(self._encode_word)
-        self._spaces_start_words = not any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._line_ends_stand_alone = bool(byte_ids) and not any("\n" in one for one in self._ids)
+        self._words = WordCache(self._encode_words, self._safe_cuts(), self.vocabulary_size)
         self._surfaces = self._surface_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = pc.replace_substring(texts, SPACE_SYMBOL, " ")
         if self._model.adds_dummy_prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
-        return self._words.encode(texts, self._no_piece_spans)
+        return self._words.encode(texts)
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         return [self._decode_one(ids.values.drop_null().to_numpy()) for ids in lists]
 
-    def _no_piece_spans(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        starts_word = (before != ord(" ")) & (after == ord(" "))
-        at_line_end = (before == ord("\n")) | (after == ord("\n"))
-        return starts_word & self._spaces_start_words | at_line_end & self._line_ends_stand_alone
+    def _safe_cuts(self) -> np.ndarray:
+        """The pairs of bytes that no piece and no character spans."""
+        may_cut = np.zeros((256, 256), bool)
+        # Without pieces for bytes, a run of unknown characters is one id and must stay whole.
+        may_cut[:, np.r_[:0x80, 0xC0:0x100] if self._byte_ids else ord(" ")] = True
+        pieces = np.frombuffer(b"\xff".join(piece.encode() for piece in self._ids), np.uint8)
+        may_cut[pieces[:-1], pieces[1:]] = False
+        return may_cut
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        return id_lists([self._encode_word(word) for word in words])
 
     def _encode_word(self, word: str) -> list[int]:
         ids = []

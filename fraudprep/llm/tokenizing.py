@@ -1,21 +1,31 @@
 """What all tokenizers share: their files, their interface, and encoding each word only once."""
 
 import os
-from array import array
-from collections.abc import Callable, Iterable
+import string
+from collections.abc import Callable
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
+from numpy.lib.stride_tricks import sliding_window_view
 
 from fraudprep.errors import InputError
-from fraudprep.llm.texts import byte_view
+from fraudprep.llm.texts import byte_view, lengths_of
 
 MAX_FILE_BYTES = 64 << 20
-MOST_CACHED_WORDS = 500_000
-LONGEST_CACHED_WORD = 40
+
+# The word cache takes about 100 MB of each worker, whatever the corpus.
+CACHE_SLOT_BITS = 21
+KEY_BYTES = 24
+MOST_CACHED_IDS = 11
+
+_KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# By a word's length, the bytes 0xFF that fill up its key. UTF-8 never has that byte.
+_KEY_PADDING = np.triu(np.full((KEY_BYTES + 1, KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_WORD_SEPARATOR = " ~ "
 
 
 class Encoder(Protocol):
@@ -50,55 +60,106 @@ def with_end_id(ids: pa.ListArray, end_id: int | None) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), values)
 
 
-class WordCache(dict):
-    """The ids of recent words, for a tokenizer that encodes a word alike in every context."""
+class WordCache:
+    """The ids of recent words, in a table of fixed size that is read and written in bulk.
 
-    def __init__(self, encode_word: Callable[[str], Iterable[int]]):
-        super().__init__()
-        self._encode_word = encode_word
+    ``may_cut[a, b]`` tells whether a text can be cut between the bytes a and b without a change to
+    its ids. The parts between all such cuts are the words.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", self._encode_word(word)).tobytes()
-        if len(self) >= MOST_CACHED_WORDS:
-            self.clear()
-        if len(word) <= LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+    def __init__(
+        self,
+        encode_words: Callable[[list[str]], pa.ListArray],
+        may_cut: np.ndarray,
+        vocabulary_size: int,
+    ):
+        self._encode_words, self._may_cut = encode_words, may_cut.ravel()
+        self._keys = np.zeros((1 << CACHE_SLOT_BITS, len(_KEY_MIXERS)), np.uint64)
+        id_type = np.min_scalar_type(vocabulary_size)
+        # A row holds the number of a word's ids, and then those.
+        self._rows = np.zeros((1 << CACHE_SLOT_BITS, 1 + MOST_CACHED_IDS), id_type)
 
-    def encode(self, texts: pa.Array, may_cut: Callable[..., np.ndarray]) -> pa.ListArray:
-        """Cut the texts wherever ``may_cut(byte before, byte after)``, and join the words' ids."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = byte_view(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = may_cut(data[:-1], data[1:])
+        is_cut[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([self[word] for word in distinct], pa.large_binary())
-        ids, id_offsets = byte_view(encoded.take(words.indices))
-        firsts = id_offsets[np.searchsorted(cuts, offsets)] // 4
-        return pa.ListArray.from_arrays(firsts, ids.view(np.int32))
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+
+        keys = _keys_of(data, cuts)
+        slots = ((keys @ _KEY_MIXERS) >> (64 - CACHE_SLOT_BITS)).astype(np.int64)
+        differences = self._keys.take(slots, axis=0) ^ keys
+        unknown = np.flatnonzero(differences[:, 0] | differences[:, 1] | differences[:, 2])
+        rows = self._rows.take(slots, axis=0)
+        starts, counts = np.arange(1, rows.size, rows.shape[1]), rows[:, 0].astype(np.int64)
+
+        new = words.take(unknown).dictionary_encode()
+        fresh = self._encode_words(new.dictionary.to_numpy(zero_copy_only=False).tolist())
+        which = new.indices.to_numpy()
+        starts[unknown] = rows.size + fresh.offsets.to_numpy().astype(np.int64)[which]
+        counts[unknown] = lengths_of(fresh)[which]
+        pool = np.concatenate([rows.ravel(), fresh.values.to_numpy().astype(rows.dtype)])
+
+        fits = (np.diff(cuts)[unknown] < KEY_BYTES) & (counts[unknown] <= MOST_CACHED_IDS)
+        kept = unknown[fits][np.unique(slots[unknown[fits]], return_index=True)[1]]
+        kept_ids = pool.take(starts[kept, None] + np.arange(MOST_CACHED_IDS), mode="clip")
+        self._keys[slots[kept]] = keys[kept]
+        self._rows[slots[kept]] = np.column_stack([counts[kept], kept_ids])
+
+        firsts = np.r_[0, np.cumsum(counts)]
+        ids = pool[np.repeat(starts - firsts[:-1], counts) + np.arange(firsts[-1])]
+        return pa.ListArray.from_arrays(firsts[cuts.searchsorted(offsets)], ids.astype(np.int32))
+
+
+def _keys_of(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each word's padded bytes. Only keys with some padding are stored, so longer words miss."""
+    heads = sliding_window_view(np.pad(data, (0, KEY_BYTES)), KEY_BYTES)[cuts[:-1]]
+    return heads.view(np.uint64) | _KEY_PADDING.take(np.diff(cuts), axis=0, mode="clip")
+
+
+def id_lists(lists: list[list[int]]) -> pa.ListArray:
+    return pa.array(lists, pa.list_(pa.int32()))
 
 
 class JsonEncoder:
     """A tokenizer of the ``tokenizers`` library, which adds no special tokens here.
 
-    Pass ``drops_white_space`` if it splits at white space and keeps none of it. The library then
-    sees each distinct word once, which gives the same ids many times faster.
+    Pass ``splits_words`` if it splits at white space, which it drops, and before a full stop or
+    comma that follows a letter. The library then sees only the words that are not cached, which
+    gives the same ids several times faster.
     """
 
-    def __init__(self, definition: bytes, drops_white_space: bool = False):
+    def __init__(self, definition: bytes, splits_words: bool = False):
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordCache(self._ids) if drops_white_space else None
         self.vocabulary_size = 1 + max(self._tokenizer.get_vocab().values())
+        self._words = None
+        if splits_words:
+            may_cut = np.zeros((256, 256), bool)
+            may_cut[:, ord(" ")] = True
+            may_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+            self._words = WordCache(self._encode_together, may_cut, self.vocabulary_size)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._words is None:
-            return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
-        return self._words.encode(texts, lambda byte, _: (byte == ord(" ")) | (byte == ord("\n")))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+            return self._encode_apart(texts.to_pylist())
+        return self._words.encode(pc.replace_substring(texts, "\n", " "))
+
+    def _encode_apart(self, texts: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return id_lists([encoding.ids for encoding in encodings])
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """Many words in one text cost half as much, if the separator's id tells them apart."""
+        groups = (words[start : start + 64] + [""] for start in range(0, len(words), 64))
+        encoded = self._encode_apart([_WORD_SEPARATOR, *map(_WORD_SEPARATOR.join, groups)])
+        ids = encoded.values.to_numpy()
+        marks = np.flatnonzero(ids == ids[:1])
+        if len(encoded[0]) != 1 or len(marks) != len(words) + 1:
+            return self._encode_apart(words)
+        return pa.ListArray.from_arrays(marks - np.arange(len(marks)), np.delete(ids, marks))

@@ -4,6 +4,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fraudprep.llm import queries
@@ -16,9 +18,20 @@ from fraudprep.llm.packed_ids import (
     unpack,
 )
 from fraudprep.llm.token_files import TokenFiles, open_file
-from fraudprep.llm.tokenizing import tokenizer_path
+from fraudprep.llm.tokenizing import JsonEncoder, read_tokenizer_file, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, in_order, numbered, prose, saved, table, with_clashes
 
+WORDS = tokenizer_path(queries.WORD_TOKENIZER)
+LIBRARY = Tokenizer.from_file(WORDS)
+CACHING = JsonEncoder(read_tokenizer_file(WORDS), splits_words=True)
+
+
+@given(st.lists(st.text() | st.text("aZé.,' \n~\u0301s9") | st.text("ab", min_size=20), min_size=1))
+@settings(max_examples=300, deadline=None)
+def test_cached_words_give_the_ids_of_whole_texts(texts):
+    expected = [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
+    assert CACHING.encode(pa.array(texts)).to_pylist() == expected
+
 
 @pytest.mark.parametrize("width", [1, 3, 8, 15, 16, 17, 31, 32])
 @pytest.mark.parametrize("count", [0, 1, 8, 101])
@@ -54,9 +67,9 @@ def test_any_range_can_be_read_and_a_cut_file_is_refused():
 def test_job_equals_the_library_on_whole_texts(spark, tmp_path, documents):
     texts = ODD_TEXTS + [row["text"] for row in documents.values()]
     folder = saved(spark, tmp_path, "documents", enumerate(texts))
-    library, start = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER)), 0
+    start = 0
     for text, row in zip(texts, in_order(queries.packed_token_index(spark, folder)), strict=True):
-        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        ids = np.array([*LIBRARY.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         assert row[1:] == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
 
