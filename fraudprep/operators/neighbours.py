@@ -5,19 +5,22 @@
 3. It is sent on only to the cells whose bounding box lies within that distance.
 4. Its matches from all cells are merged.
 
-The sample affects speed only. A crowded or popular cell is cut into tiles of bounded size, and of a
+Boxes rule out little among many dimensions. Wide vectors therefore get large cells, which turns
+step 3 into a pairing of a few large blocks, and leaves finer pruning to the tasks.
+
+Samples affect speed only. A crowded or popular cell is cut into tiles of bounded size, and of a
 group of equal vectors only the few that can be anyone's neighbour are offered as candidates.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudprep.functions.draws import random_bits, random_fraction
@@ -27,7 +30,7 @@ from fraudprep.operators import cells
 from fraudprep.operators.cells import CellTree, as_matrix, nearest_in_tile
 from fraudprep.operators.checkpoints import checkpoint, checkpoint_counting
 from fraudprep.operators.dedup import first_per_key
-from fraudprep.settings import CELL_ROWS
+from fraudprep.settings import CELL_ROWS, SHUFFLE_PARTITIONS
 from fraudprep.sources.tables import small_table
 
 # The module travels with the tasks, so executors need no copy of this package.
@@ -36,15 +39,19 @@ cloudpickle.register_pickle_by_value(cells)
 SAMPLES_PER_CELL = 128
 # The most numbers that a sample may hold. It also bounds the tree and the per-cell tables.
 MAX_SAMPLED_VALUES = 8_000_000
-CELLS_PER_TILE = 4
+CELLS_PER_TILE = 2
+# Cells double in size for every four numbers that a vector has beyond so many, up to a limit.
+NARROW_VECTOR = 10
+MOST_CELL_GROWTH = 16
 
 TARGET_RECALL = 0.96
 PROBES = 2000
-# With fewer cells than this, finding out what can be skipped costs more than it saves.
-FEWEST_CELLS_TO_SKIP = 32
+# An approximate search has cells of so many times the square root of its rows, at most.
+CELL_ROWS_PER_ROOT = 8
 
 _TILE = ["cell", "query_tile", "candidate_tile"]
 _QUERY_SCHEMA = "id bigint, vector array<double>, cell int, radius double, reach double"
+_VISIT_SCHEMA = "id long, vector array<double>, radius double, home int, reach double, cell int"
 _MATCHES_SCHEMA = "matches array<struct<rounded: double, id: bigint, distance: double>>"
 
 
@@ -77,13 +84,13 @@ def nearest_neighbours(
     if size is None:
         points, size = checkpoint_counting(points)
     is_exact = NeighbourMode(mode) is NeighbourMode.EXACT
-    cell_rows = CELL_ROWS.read(rows.sparkSession)
-    if size <= cell_rows:
+    cell_rows = _cell_rows(rows.sparkSession, size, layout, is_exact)
+    # One cell needs no tree, and among very few rows every other one is a neighbour.
+    if size <= (cell_rows if is_exact else count + 1):
         only_tile = points.withColumns(dict.fromkeys(_TILE, F.lit(0)))
         found = _search_tiles(_unbounded(only_tile), _candidates(only_tile, count), layout, count)
     else:
-        may_skip = not is_exact and size > FEWEST_CELLS_TO_SKIP * cell_rows
-        found = _Search.over(points, size, layout, count).matches(may_skip)
+        found = _Search.over(points, size, layout, count, cell_rows).matches(not is_exact)
     return _best_matches(found, count, "rounded" if is_exact else "distance").selectExpr(
         f"id AS {key}", "neighbour_rank", f"match.id AS neighbour_{key}", "match.distance"
     )
@@ -100,10 +107,13 @@ class _Search:
     tree: CellTree
     layout: VectorLayout
     count: int
+    cell_rows: int
 
     @classmethod
-    def over(cls, points: DataFrame, size: int, layout: VectorLayout, count: int) -> "_Search":
-        tree, width = _grow_tree(points, size, layout, count), layout.compact_length
+    def over(
+        cls, points: DataFrame, size: int, layout: VectorLayout, count: int, cell_rows: int
+    ) -> "_Search":
+        tree, width = _grow_tree(points, size, layout, count, cell_rows), layout.compact_length
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -120,11 +130,11 @@ class _Search:
         cell, axis, low, high, held = (column.to_numpy() for column in extents.toArrow().columns)
         tree.set_boxes((cell, axis), low, high)
         per_cell = dict(zip(cell.tolist(), held.tolist()))
-        return cls(placed, size, candidates, per_cell, tree, layout, count)
+        return cls(placed, size, candidates, per_cell, tree, layout, count, cell_rows)
 
     def matches(self, may_skip: bool) -> DataFrame:
         """Each point's ``matches`` from its own tile, and from every other tile that it visits."""
-        queries, candidates = self._in_tiles(_unbounded(self.placed))
+        queries, candidates = self._in_tiles(self.placed, _unbounded)
         queries = queries.withColumn("candidate_tile", _own_tile("candidate"))
         at_home = checkpoint(_search_tiles(queries, candidates, self.layout, self.count))
         reach = self._sufficient_reach(at_home) if may_skip else 1.0
@@ -148,21 +158,32 @@ class _Search:
                     visitors = batch.take(rows).append_column("reach", pa.array(gaps / radii[rows]))
                     yield visitors.append_column("cell", pa.repeat(np.int32(cell), len(rows)))
 
-        visits = at_home.selectExpr("id", "vector", "radius", "cell AS home").mapInArrow(
-            visit, "id long, vector array<double>, radius double, home int, reach double, cell int"
-        )
         crowded = [cell for cell, held in self.candidates_per_cell.items() if self._tiles(held) > 1]
         is_away = F.col("cell") != F.col("home")
-        queries, candidates = self._in_tiles(visits.where(is_away | is_one_of("cell", crowded)))
+
+        def visits(points: DataFrame) -> DataFrame:
+            leaving = points.selectExpr("id", "vector", "radius", "cell AS home")
+            visiting = leaving.mapInArrow(visit, _VISIT_SCHEMA)
+            return visiting.where(is_away | is_one_of("cell", crowded))
+
+        queries, candidates = self._in_tiles(at_home, visits)
         queries = queries.withColumn("candidate_tile", _every_tile("candidate"))
         is_new = is_away | (F.col("candidate_tile") != _own_tile("candidate"))
         return _search_tiles(queries.where(is_new), candidates, self.layout, self.count)
 
-    def _in_tiles(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The queries with their ``query_tile``, and the candidates of each such tile."""
+    def _in_tiles(
+        self, points: DataFrame, queries_of: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The points' queries with their ``query_tile``, and the candidates of each such tile.
+
+        A sample tells how many tiles a cell needs, so that all queries are made only once.
+        """
+        share = min(1.0, SAMPLES_PER_CELL / self.cell_rows)
+        sample = queries_of(points.where(random_fraction("id", 0, "tiles") < share))
+        queries, asking = queries_of(points), dict(sample.groupBy("cell").count().collect())
         cell_tiles = (
-            (cell, self._tiles(asking), self._tiles(self.candidates_per_cell[cell]))
-            for cell, asking in queries.groupBy("cell").count().collect()
+            (cell, self._tiles(asking.get(cell, 1) / share), self._tiles(held))
+            for cell, held in self.candidates_per_cell.items()
         )
         schema = "cell int, query_tiles int, candidate_tiles int"
         tiles = F.broadcast(small_table(queries.sparkSession, cell_tiles, schema))
@@ -171,12 +192,24 @@ class _Search:
         )
         return queries.join(tiles, "cell").withColumn("query_tile", _own_tile("query")), candidates
 
-    def _tiles(self, rows: int) -> int:
-        return math.ceil(rows / (CELLS_PER_TILE * CELL_ROWS.read(self.placed.sparkSession)))
+    def _tiles(self, rows: float) -> int:
+        return math.ceil(rows / (CELLS_PER_TILE * self.cell_rows))
+
+
+def _cell_rows(spark: SparkSession, size: int, layout: VectorLayout, is_exact: bool) -> int:
+    usual = CELL_ROWS.read(spark)
+    if not is_exact:
+        return min(usual, CELL_ROWS_PER_ROOT * math.isqrt(size))
+    growth = min(1 << max(layout.numeric - NARROW_VECTOR, 0) // 4, MOST_CELL_GROWTH)
+    # Larger cells would leave fewer pairs of them than there are tasks.
+    keeps_all_busy = size // math.isqrt(SHUFFLE_PARTITIONS.read(spark))
+    return max(usual, min(growth * usual, keeps_all_busy, size // 2))
 
 
-def _grow_tree(points: DataFrame, size: int, layout: VectorLayout, count: int) -> CellTree:
-    cell_rows, width = CELL_ROWS.read(points.sparkSession), layout.compact_length
+def _grow_tree(
+    points: DataFrame, size: int, layout: VectorLayout, count: int, cell_rows: int
+) -> CellTree:
+    width = layout.compact_length
     fraction = min(1.0, SAMPLES_PER_CELL / cell_rows, MAX_SAMPLED_VALUES / (size * width))
     sample = points.where(random_fraction("id", 0, "cells") < fraction).toArrow()["vector"]
     different = np.unique(as_matrix(sample, width), axis=0)

@@ -25,7 +25,7 @@ BROADCAST_BYTES = Setting("spark.fraudprep.broadcastBytes", 32 * 1024 * 1024)
 # One task may sort this many rows of a single key. Busier keys are cut into slices.
 SLICE_ROWS = Setting("spark.fraudprep.sliceRows", 100_000)
 
-# The neighbour search aims at cells with this many vectors.
+# The neighbour search aims at cells with this many vectors, and at larger ones for wide vectors.
 CELL_ROWS = Setting("spark.fraudprep.cellRows", 8192)
 
 # A stream reads at most this much input per micro-batch.
