@@ -26,13 +26,14 @@ class Smote:
     """Each added row draws a base row, one of its neighbours, and a step along the line between.
 
     The draws depend on the seed and the added row's number only, so they are the same however the
-    input is ordered or partitioned.
+    input is ordered or partitioned. Rows among which one of ``labels`` is absent are refused.
     """
 
     layout: VectorLayout
     neighbours: int = 5
     mode: NeighbourMode = NeighbourMode.EXACT
     seed: int = 42
+    labels: tuple[int, ...] = (0, 1)
 
     def balance(
         self, rows: DataFrame, key: str, counts: Mapping[int, int] | None = None
@@ -44,6 +45,8 @@ class Smote:
         :func:`as_originals`. Added rows are numbered from 1 and record base, neighbour and step.
         """
         counts = counts or label_counts(rows, "label")
+        if any(counts.values()):
+            counts = {**dict.fromkeys(self.labels, 0), **counts}
         parts, next_id = [as_originals(rows, key, self.layout)], 1
         for label, size in sorted(counts.items()):
             sample_ids = range(next_id, next_id + max(counts.values()) - size)

@@ -50,3 +50,8 @@ def test_equally_common_labels_gain_nothing_however_few_their_rows(spark):
 def test_a_label_with_too_few_rows_for_its_neighbours_is_refused(spark):
     with pytest.raises(ValueError, match="label 1 has 5 rows"):
         balanced(spark, 25, "int(id < 5)")
+
+
+def test_a_set_without_one_of_the_labels_is_refused(spark):
+    with pytest.raises(ValueError, match="label 1 has 0 rows"):
+        balanced(spark, 25, "0")
