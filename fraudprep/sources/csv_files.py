@@ -7,6 +7,7 @@ breaks records at quoted line ends. Empty text is the one value that comes back
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudprep.schemas import as_ddl
 
@@ -22,10 +23,13 @@ TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A file with quoted line ends cannot be split between tasks, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
 
+_QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
+_OPEN_QUOTE = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write headered CSV files, with no index column, into a new folder."""
-    layout = {"timestampNTZFormat": TIME_PATTERN, "maxRecordsPerFile": ROWS_PER_FILE}
+
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write headered CSV files into a new folder. With 0 rows per file, one for each partition."""
+    layout = {"timestampNTZFormat": TIME_PATTERN, "maxRecordsPerFile": rows_per_file}
     rows.write.options(**DIALECT, **layout).csv(path)
 
 
@@ -34,9 +38,22 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**DIALECT).csv(path).columns
 
 
+def has_quoted_line_ends(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quoted field open. All tasks look at once."""
+    is_open = F.col("value").contains('"') & F.col("value").rlike(_OPEN_QUOTE)
+    return spark.read.text(path).where(is_open).count() > 0
+
+
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], **options: str
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    spans_lines: bool = True,
+    **options: str,
 ) -> DataFrame:
-    """Read files whose header lists exactly these columns; any other header is an error."""
+    """Read files whose header lists exactly these columns; any other header is an error.
+
+    If a record ``spans_lines``, each file goes to one task. Otherwise tasks share large files.
+    """
     reader = spark.read.options(**DIALECT, **options)
-    return reader.csv(path, schema=as_ddl(columns), multiLine=True, enforceSchema=False)
+    return reader.csv(path, schema=as_ddl(columns), multiLine=spans_lines, enforceSchema=False)

@@ -1,5 +1,6 @@
 """Saved tables and learned state, each of which is replaced as a whole."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Generic, Protocol, Self, TypeVar
@@ -7,8 +8,9 @@ from typing import Generic, Protocol, Self, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudprep.operators.checkpoints import checkpoint_counting
 from fraudprep.settings import SHUFFLE_PARTITIONS
-from fraudprep.sources.csv_files import header_of, read_csv, write_csv
+from fraudprep.sources.csv_files import ROWS_PER_FILE, header_of, read_csv, write_csv
 from fraudprep.sources.lines import with_row_numbers
 from fraudprep.sources.versions import VersionedFolder
 
@@ -39,6 +41,7 @@ class CsvTable(VersionedFolder):
 
     types: Mapping[str, str]
     other_type: str = "string"
+    rows_per_file: int = ROWS_PER_FILE
 
     def replace(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back.
@@ -46,10 +49,13 @@ class CsvTable(VersionedFolder):
         With an ``order``, the lines ascend within each file and from one file name to the next.
         """
         if order:
-            partitions = min(SHUFFLE_PARTITIONS.read(self.spark), MAX_ORDERED_PARTITIONS)
+            # Several files of one partition would not sort by name, so each partition is one file.
+            rows, size = checkpoint_counting(rows)
+            files = max(math.ceil(size / self.rows_per_file), SHUFFLE_PARTITIONS.read(self.spark))
+            partitions = min(files, MAX_ORDERED_PARTITIONS)
             rows = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
         with self.new_version() as path:
-            write_csv(rows, path)
+            write_csv(rows, path, 0 if order else self.rows_per_file)
         return self._read(path, rows.columns)
 
     def read(self) -> DataFrame:

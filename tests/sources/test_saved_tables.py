@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from fraudprep.errors import UnfinishedOutputError
 from fraudprep.schemas import as_ddl
+from fraudprep.sources.exports import VerbatimExport
 from fraudprep.sources.saved import CsvTable, ParquetTable
 from fraudprep.sources.tables import read_table, small_table
 from tests.support.awkward_tables import ODD_TEXT
-from tests.support.frames import tuples
+from tests.support.frames import largest_partition_share, tuples
 from tests.support.tables import write_table
 
 TYPES = {"text": "string", "id": "bigint", "time": "timestamp_ntz", "number": "double"}
@@ -78,6 +79,24 @@ def test_an_ordered_export_ascends_across_its_files(session, tmp_path):
     assert sorted(tuples(table.read_numbered())) == [(n, n) for n in range(1, 501)]
 
 
+def test_an_ordered_export_never_has_two_files_of_one_partition(spark, tmp_path):
+    table = CsvTable(spark, str(tmp_path), TYPES, rows_per_file=10)
+    table.replace(spark.range(300).orderBy(F.hash("id")), order=["id"])
+    files = sorted(Path(table.current()).glob("*.csv"))
+    assert len(files) == 30 and all(path.name.endswith("-c000.csv") for path in files)
+    assert [int(line) for path in files for line in path.read_text().split()[1:]] == [*range(300)]
+
+
+@pytest.mark.parametrize(("field", "is_shared"), [('"a,""b"', True), ('"a\nb"', False)])
+def test_tasks_share_a_large_file_unless_its_records_span_lines(spark, tmp_path, field, is_shared):
+    session, path = spark.newSession(), tmp_path / "export.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    path.write_text("id,text\n" + "".join(f"{n},{field}\n" for n in range(2000)))
+    rows = VerbatimExport(session, str(path)).scan({"id": "bigint", "text": "string"}).accepted
+    assert (largest_partition_share(rows) < 0.3) == is_shared
+    assert tuples(rows.groupBy("text").count()) == [(field[1:-1].replace('""', '"'), 2000)]
+
+
 def test_a_raw_table_must_have_its_declared_columns(spark, tmp_path):
     write_table(tmp_path / "ip_ranges.parquet", [], {"country": "string"})
     with pytest.raises(ValueError, match="lower_bound_ip_address, upper_bound_ip_address"):
