@@ -18,8 +18,8 @@ from fraudprep.operators.joins import Lookup, bytes_of, lookup
 from fraudprep.operators.reshape import union_all
 from fraudprep.settings import SLICE_ROWS
 
-# A search that is still going after this many hops finishes its small components on their own.
-HOPS_BETWEEN_SPLITS = 8
+# After this many hops, and each doubling of them, a search finishes small components on their own.
+HOPS_BEFORE_SPLIT = 8
 
 # Heavy-ball settings for an update whose eigenvalues lie in [0, 1/2] (Polyak, 1964). They shrink
 # the error about sixfold per pass, where the plain update halves it.
@@ -83,22 +83,24 @@ def nearest_sources(uses: DataFrame, sources: DataFrame) -> DataFrame:
     """``member``, ``source`` and ``hops`` for each member that one of ``sources`` can reach.
 
     ``sources`` has the column ``member``. Of equally near sources the smallest wins. The search
-    goes breadth first, one pass per hop, and drops the members it has reached from the graph.
+    goes breadth first. A hop reads the uses and writes only the members that it reaches.
     """
-    frontier, layers = Lookup.of(sources.selectExpr("member", "member AS source")), []
-    is_reached, nearest = F.col("source").isNotNull(), F.min("source").alias("source")
+    frontier, layers, finished = Lookup.of(sources.selectExpr("member", "member AS source")), [], []
+    nearest = F.min("source").alias("source")
     for hops in count():
         layers.append(frontier.table.withColumn("hops", F.lit(hops)))
         if frontier.is_empty:
-            return union_all(layers)
-        marked = scratch_table(frontier.join_onto(uses, ["member"]))
-        if hops and hops % HOPS_BETWEEN_SPLITS == 0:
-            finished, marked = _finish_small_components(marked, hops)
-            layers.append(finished)
-        things = marked.where(is_reached).groupBy("thing").agg(nearest)
-        uses = marked.where(~is_reached).drop("source")
-        offers = lookup(uses, things, ["thing"], "inner")
-        frontier = Lookup.of(offers.groupBy("member").agg(nearest))
+            return union_all(layers + finished)
+        if hops >= HOPS_BEFORE_SPLIT and hops.bit_count() == 1:
+            ahead = lookup(uses, union_all(layers[:-1]).select("member"), ["member"], "left_anti")
+            marked = scratch_table(frontier.join_onto(ahead, ["member"]))
+            small, large = _finish_small_components(marked, hops)
+            finished.append(small)
+            uses = large.drop("source")
+        things = frontier.join_onto(uses, ["member"], "inner").groupBy("thing").agg(nearest)
+        offers = lookup(uses, things, ["thing"], "inner").groupBy("member").agg(nearest)
+        # A neighbour of the frontier that was reached before is in one of the last two layers.
+        frontier = Lookup.of(offers.join(union_all(layers[-2:]), "member", "left_anti"))
 
 
 def _finish_small_components(marked: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
