@@ -55,33 +55,31 @@ def merge_messages(purchases: UpsertTable, winners: Lookup) -> None:
     purchases.write_batch(changes, purchases.next_batch_id())
 
 
-def update_features(saved: DataFrame, winners: Lookup, geolocator: Geolocator) -> DataFrame:
-    """A saved feature table brought up to date, as if it had been rebuilt with the winners.
+def changed_features(saved: DataFrame, winners: Lookup, geolocator: Geolocator) -> DataFrame:
+    """The rows in which a saved feature table would differ if it were rebuilt with the winners.
 
-    The added column ``from_feed`` marks the winners. If they fit a broadcast, only the purchases
-    of the users, devices and addresses that they touch are shuffled and computed again.
+    These are the located winners, marked ``from_feed``, and the purchases whose features they
+    change. Only those of the users, devices and addresses that they touch are computed again.
     """
-    arrived = with_time_features(geolocator.locate(winners.table)).drop("ip_int", *VERSION_ORDER)
+    arrived = with_time_features(geolocator.locate(winners.table)).drop("ip_int")
     kept = winners.join_onto(saved, [KEY], "left_anti").withColumn("from_feed", F.lit(False))
     arrived = arrived.withColumn("from_feed", F.lit(True))
     merged = kept.unionByName(arrived, allowMissingColumns=True)
-    columns = [quoted(name) for name in merged.columns]
-    if not winners.is_small:
-        return add_features(checkpoint(merged.drop(*DERIVED_FEATURES))).select(columns)
 
     withdrawn = winners.join_onto(saved, [KEY], "left_semi")
     changed = withdrawn.select(*FEATURES_OF_BUYER).union(arrived.select(*FEATURES_OF_BUYER))
-    marked = _with_touched_flags(merged, changed)
-    is_affected = F.coalesce(*(f"_touched_{key}" for key in FEATURES_OF_BUYER), F.lit(False))
-    affected = marked.where(is_affected).withColumn("_saved", F.struct(*DERIVED_FEATURES))
+    is_affected = F.coalesce(*(f"_touched_{key}" for key in FEATURES_OF_BUYER))
+    affected = checkpoint(_with_touched_flags(merged, changed).where(is_affected))
     # Only a touched buyer is sure to have all its purchases among the affected ones.
     current = {
         name: F.expr(f"IF(_touched_{key}, {name}, _saved.{name})")
         for key, names in FEATURES_OF_BUYER.items()
         for name in names
     }
-    revised = add_features(affected).withColumns(current)
-    return marked.where(~is_affected).select(columns).union(revised.select(columns))
+    features = F.struct(*DERIVED_FEATURES)
+    revised = add_features(affected.withColumn("_saved", features)).withColumns(current)
+    differs = F.col("from_feed") | (features != F.col("_saved"))
+    return revised.where(differs).select(*map(quoted, merged.columns))
 
 
 def _with_touched_flags(purchases: DataFrame, changed: DataFrame) -> DataFrame:

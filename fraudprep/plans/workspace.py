@@ -1,5 +1,7 @@
 """Where in an output folder each result is kept."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,17 +9,20 @@ from fraudprep.operators.one_hot import OneHotEncoder
 from fraudprep.operators.scaling import Scaler
 from fraudprep.plans.bundles import Bundle
 from fraudprep.plans.classifiers import FraudModel
+from fraudprep.plans.feature_updates import CHANGED_PURCHASES, UpdatedFeatures
+from fraudprep.plans.geolocation import GeolocationMode
 from fraudprep.schemas import (
     FEATURED_PURCHASES,
     KEY,
     LABEL,
     MERGED_PURCHASES,
+    REJECTED_MESSAGES,
     VERSION_ORDER,
     as_ddl,
 )
 from fraudprep.session import new_shared_path
 from fraudprep.sources.incremental import UpsertTable
-from fraudprep.sources.saved import CsvTable, ParquetTable, SavedState
+from fraudprep.sources.saved import CsvTable, ParquetTable, SavedState, State
 from fraudprep.streaming.runner import StreamOutput
 
 
@@ -34,9 +39,6 @@ class Workspace:
         self.card_stage = CsvTable(
             spark, self.path("card_stage"), {KEY: "bigint", LABEL: "int"}, other_type="double"
         )
-        self.purchase_features = self.table("purchase_features")
-        # The feature table of the export alone, which no feed is ever merged into.
-        self.history = self.table("feature_history")
         self.class_balance = self.table("class_balance")
 
     def path(self, name: str) -> str:
@@ -45,6 +47,34 @@ class Workspace:
     def table(self, name: str) -> ParquetTable:
         return ParquetTable(self.spark, self.path(name))
 
+    def feature_table(self, mode: GeolocationMode = GeolocationMode.CONTAINMENT) -> ParquetTable:
+        """The featured purchases of the export alone. Those by containment are the history."""
+        is_history = GeolocationMode(mode) is GeolocationMode.CONTAINMENT
+        return self.table("purchase_features" if is_history else f"purchase_features_{mode}")
+
+    def pinned(self, name: str) -> str:
+        """A name for a result that rests on the current history, and starts anew with the next."""
+        return f"{name}-on-{self.feature_table().current().rpartition('/')[2]}"
+
+    def updated_features(self) -> UpdatedFeatures:
+        """The history with every feed applied since it was built."""
+        schema = StructType.fromDDL(as_ddl(CHANGED_PURCHASES))
+        changes = UpsertTable(self.spark, self.path(self.pinned("feature_changes")), schema, [KEY])
+        return UpdatedFeatures(self.feature_table().read(), changes)
+
+    def saved_or_learned(
+        self, state: Callable[[str], SavedState[State]], dataset: str, learn: Callable[[], State]
+    ) -> State:
+        """The state that a job has saved on purpose, or else one learned once for each history."""
+        if state(dataset).live():
+            return state(dataset).load()
+        return state(self.pinned(dataset)).load_or_learn(learn)
+
+    def rejected_messages(self) -> UpsertTable:
+        """The invalid messages of every feed so far."""
+        schema = StructType.fromDDL(as_ddl(REJECTED_MESSAGES))
+        return UpsertTable(self.spark, self.path("quarantine/feed"), schema, ["message_id"])
+
     def merged_purchases(self) -> UpsertTable:
         """The cleaned purchases with every feed so far merged in."""
         schema = StructType.fromDDL(as_ddl(MERGED_PURCHASES))

@@ -85,8 +85,9 @@ def stream_feed_features(
 ) -> DataFrame:
     """Give each new purchase its country and features on arrival, against the saved history."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
-    geolocator, output = data.geolocator(), workspace.stream("feed_features")
-    history = workspace.history.read_or_create(lambda: data.featured_purchases(geolocator))
+    geolocator = data.geolocator()
+    history = workspace.feature_table().read_or_create(lambda: data.featured_purchases(geolocator))
+    output = workspace.stream(workspace.pinned("feed_features"))
     return feed.feed_features(data.stream("purchase_feed"), geolocator, history, output).drained()
 
 
@@ -95,12 +96,14 @@ def stream_score_feed(
 ) -> DataFrame:
     """Score new purchases on arrival with the saved model, which is trained if there is none."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
-    geolocator, output = data.geolocator(), workspace.stream("feed_scores")
-    history = workspace.history.read_or_create(lambda: data.featured_purchases(geolocator))
+    geolocator = data.geolocator()
+    history = workspace.feature_table().read_or_create(lambda: data.featured_purchases(geolocator))
 
     def train() -> FraudModel:
         built = build_training_set(history, FRAUD)
         return FraudModel.fit(built.training_vectors(), built.encoder)
 
-    messages, model = data.stream("purchase_feed"), workspace.model(FRAUD.name).load_or_learn(train)
+    model = workspace.saved_or_learned(workspace.model, FRAUD.name, train)
+    output = workspace.stream(workspace.pinned("feed_scores"))
+    messages = data.stream("purchase_feed")
     return feed.feed_scores(messages, geolocator, history, model, output).drained()

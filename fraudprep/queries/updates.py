@@ -20,7 +20,8 @@ def merge_feed_into_purchases(
     messages, purchases = data.raw("purchase_feed"), workspace.merged_purchases()
     if not purchases.live():
         purchases.write_batch(feed.untouched_by_feed(data.purchases()), purchases.next_batch_id())
-    workspace.quarantine("messages").replace(cleaning.rejected_purchases(messages))
+    rejected = workspace.rejected_messages()
+    rejected.write_batch(cleaning.rejected_purchases(messages), rejected.next_batch_id())
     feed.merge_messages(purchases, feed.winning_messages(messages))
     return purchases.read().drop("received_at")
 
@@ -30,13 +31,14 @@ def incremental_feature_update(
 ) -> DataFrame:
     """Apply the feed to the saved feature table. The export is read only if there is none yet.
 
-    The table doesn't remember messages, so separate feeds must be applied oldest first.
+    Only changed rows are written. Feeds may come in any order, and more than once.
     """
-    data, table = DataFolder(spark, data_dir), Workspace(spark, output_dir).purchase_features
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
     geolocator = data.geolocator()
-    saved = table.read_or_create(lambda: data.featured_purchases(geolocator))
-    winners = feed.winning_messages(data.raw("purchase_feed"))
-    return table.replace(feed.update_features(saved, winners, geolocator).drop("from_feed"))
+    workspace.feature_table().read_or_create(lambda: data.featured_purchases(geolocator))
+    table = workspace.updated_features()
+    table.apply(feed.winning_messages(data.raw("purchase_feed")), geolocator)
+    return table.read()
 
 
 def transform_feed_purchases(
@@ -59,17 +61,17 @@ def _feed_rows_and_encoder(data_dir: str, workspace: Workspace) -> tuple[DataFra
     """The feed's purchases with up-to-date features, and an encoder that has never seen them."""
     data = DataFolder(workspace.spark, data_dir)
     geolocator = data.geolocator()
-    history = workspace.history.read_or_create(lambda: data.featured_purchases(geolocator))
+    history = workspace.feature_table().read_or_create(lambda: data.featured_purchases(geolocator))
 
     def feed_rows() -> DataFrame:
         winners = feed.winning_messages(data.raw("purchase_feed"))
-        return feed.update_features(history, winners, geolocator).where("from_feed")
+        return feed.changed_features(history, winners, geolocator).where("from_feed")
 
-    scales, categories = workspace.scales(FRAUD.name), workspace.categories(FRAUD.name)
+    state = workspace.saved_or_learned
     rows, scaler, one_hot = run_concurrently(
         data.spark,
         feed_rows,
-        lambda: scales.load_or_learn(lambda: Scaler.fit(history, FRAUD.numeric)),
-        lambda: categories.load_or_learn(lambda: fit_categories(history, FRAUD)),
+        lambda: state(workspace.scales, FRAUD.name, lambda: Scaler.fit(history, FRAUD.numeric)),
+        lambda: state(workspace.categories, FRAUD.name, lambda: fit_categories(history, FRAUD)),
     )
     return rows, FeatureEncoder(scaler, one_hot)

@@ -28,6 +28,11 @@ RAW_PURCHASES = {
     "class": "double",
 }
 RAW_FEED = {"message_id": "bigint", "received_at": "timestamp_ntz", **RAW_PURCHASES}
+REJECTED_MESSAGES = {
+    **RAW_FEED,
+    **{f"bad_{name}": "boolean" for name in ("signup_time", "purchase_time", "ip_address", LABEL)},
+    "copies": "bigint",
+}
 RAW_RANGES = {
     "lower_bound_ip_address": "string",
     "upper_bound_ip_address": "string",

@@ -44,11 +44,9 @@ def test_merging_feeds_out_of_order_keeps_the_newest_versions(session, awkward,
         merged = updates.merge_feed_into_purchases(session, str(data), workspace.root)
     assert_same_rows(merged.toArrow(), awkward.sql(updates_sql.MERGED_PURCHASES))
 
-    invalid = awkward.sql(
-        f"""SELECT message_id FROM ({updates_sql.TYPED_MESSAGES})
-        WHERE NOT {IS_VALID} AND day(received_at) >= 12"""
-    )
-    quarantined = workspace.quarantine("messages").read().select("message_id")
+    typed = updates_sql.TYPED_MESSAGES
+    invalid = awkward.sql(f"SELECT message_id FROM ({typed}) WHERE NOT {IS_VALID}")
+    quarantined = workspace.rejected_messages().read().select("message_id")
     assert_same_rows(quarantined.toArrow(), invalid)
 
 
@@ -61,6 +59,30 @@ def test_an_update_needs_no_raw_history_and_can_be_repeated(spark, awkward, data
         assert_same_rows(updated.toArrow(), expected)
 
 
+def test_an_update_ignores_the_forward_table_and_older_messages(spark, awkward, data, workspace):
+    features.forward_mode_feature_table(spark, str(data), workspace.root)
+    messages = pq.read_table(data / "purchase_feed.parquet")
+    is_newer = pc.day(pc.field("received_at")) >= 12
+    for part in (is_newer, ~is_newer):
+        pq.write_table(messages.filter(part), data / "purchase_feed.parquet")
+        updated = updates.incremental_feature_update(spark, str(data), workspace.root)
+    assert_same_rows(updated.toArrow(), awkward.sql(updates_sql.UPDATED_FEATURE_TABLE))
+
+    table = workspace.updated_features()
+    first_batch = spark.read.parquet(table.changes.live()[0].path).where("message_id IS NULL")
+    assert first_batch.select(table.built.columns).intersect(table.built).isEmpty()
+
+
+def test_feed_jobs_follow_a_rebuilt_feature_table(spark, awkward, data, workspace):
+    whole = features.purchase_feature_table(spark, str(data), workspace.root)
+    workspace.feature_table().replace(whole.where("txn_id % 2 = 0"))
+    updates.transform_feed_purchases(spark, str(data), workspace.root)
+    workspace.feature_table().replace(whole)
+    (data / "shop_purchases.parquet").unlink()
+    encoded = updates.transform_feed_purchases(spark, str(data), workspace.root)
+    assert_same_rows(encoded.toArrow(), awkward.sql(updates_sql.ENCODED_FEED_PURCHASES))
+
+
 def test_a_saved_model_gives_the_same_scores(spark, data, workspace):
     scores = models.card_fraud_classifier(spark, str(data), workspace.root)
     again = workspace.model("credit").load().score(DataFolder(spark, str(data)).cards())
