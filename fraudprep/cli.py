@@ -61,6 +61,12 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return bundle.summary().orderBy("dataset", "split", "label")
 
 
+def _prepare_cards(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = preparation.PreparationOptions(args.csv_style, training=_training(args))
+    bundle = preparation.prepare_cards(spark, args.cards, args.output, options)
+    return bundle.summary().orderBy("split", "label")
+
+
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     bundle = preparation.bundle_from_stages(Workspace(spark, args.output), _training(args))
     return bundle.summary().orderBy("dataset", "split", "label")
@@ -108,14 +114,17 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     prepare = command("prepare", _prepare, "turn three CSV exports into train and test sets")
+    cards = command("prepare-cards", _prepare_cards, "do so for one card export of any layout")
     resume = command("resume", _resume, "build the train and test sets from the saved stages")
     refresh = command("refresh", _refresh, "compute the saved purchases' features afresh")
     superseded = command("superseded", _superseded, "print the old versions that may be removed")
-    for own in (prepare, resume, refresh, superseded):
+    for own in (prepare, cards, resume, refresh, superseded):
         own.add_argument("--output", required=True, help="folder that holds the results")
     _add_input_arguments(prepare)
-    _add_training_arguments(prepare)
-    _add_training_arguments(resume)
+    cards.add_argument("--cards", required=True, help="a headered CSV file, or a folder of them")
+    cards.add_argument("--csv-style", choices=list(CsvStyle), default=CsvStyle.IRREGULAR)
+    for own in (prepare, cards, resume):
+        _add_training_arguments(own)
 
     run = command("run", _run, "run a named job or report on a folder of Parquet tables")
     run.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")

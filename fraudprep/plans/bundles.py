@@ -62,13 +62,17 @@ class Bundle(VersionedFolder):
 
     def summary(self) -> DataFrame:
         """Real and synthetic row counts and the vector length, per dataset, split and label."""
+        stored = SAMPLE_COLUMNS | {"features": "struct<size: int, values: array<double>>"}
+        # Only a sparse vector states its size.
+        length = F.coalesce("features.size", F.size("features.values"))
         return (
-            self.samples()
+            self.spark.read.schema(as_ddl(stored))
+            .parquet(f"{self.current()}/samples")
             .groupBy("dataset", "split", "label")
             .agg(
                 F.count_if(~F.col("is_synthetic")).alias("original_rows"),
                 F.count_if("is_synthetic").alias("synthetic_rows"),
-                F.max(F.size("features")).alias("feature_count"),
+                F.max(length).alias("feature_count"),
             )
         )
 

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudprep.operators.conflicts import check_key, conflict_report
+from fraudprep.operators.dedup import drop_copies
 from fraudprep.plans import cleaning
 from fraudprep.plans.workspace import Workspace
 from fraudprep.queries.data_folder import DataFolder
-from fraudprep.schemas import KEY
+from fraudprep.schemas import KEY, VERSION_ORDER
 
 PREVIEW_ROWS = 5
 
@@ -46,3 +48,17 @@ def ip_range_bounds(spark: SparkSession, data_dir: str, output_dir: str | None =
     raw = DataFolder(spark, data_dir).raw("ip_ranges")
     Workspace(spark, output_dir).quarantine("ranges").replace(cleaning.rejected_ranges(raw))
     return cleaning.clean_ranges(raw)
+
+
+def quarantine_key_conflicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The keys under which export and feed hold different rows, and the columns that differ.
+
+    All versions of those keys are quarantined, and one raw row of every other key is saved.
+    """
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
+    raw = data.raw("shop_purchases").unionByName(data.raw("purchase_feed").drop(*VERSION_ORDER))
+    consistent, conflicting = check_key(raw, KEY)
+    workspace.table("consistent_purchases").replace(drop_copies(consistent, KEY))
+    return conflict_report(workspace.quarantine("key_conflicts").replace(conflicting), KEY)

@@ -1,6 +1,6 @@
 """The results of :mod:`fraudprep.queries.cleaning` in DuckDB SQL."""
 
-from fraudprep.schemas import CARD_FEATURES
+from fraudprep.schemas import CARD_FEATURES, RAW_PURCHASES
 
 
 def address_number(column: str) -> str:
@@ -73,3 +73,18 @@ FROM (SELECT DISTINCT * FROM card_payments)
 WHERE trunc(class) IN (0, 1)"""
 
 CLEAN_RANGES = numeric_ranges("ip_ranges")
+
+_MISSING = {"string": "''", "double": "'NaN'::DOUBLE", "bigint": "NULL"}
+_VALUES = ", ".join(f"nullif({c}, {_MISSING[kind]}) AS {c}" for c, kind in RAW_PURCHASES.items())
+_DIFFERING = ", ".join(f"CASE WHEN count(DISTINCT [{c}]) > 1 THEN '{c}' END" for c in RAW_PURCHASES)
+
+KEY_CONFLICTS = f"""
+WITH versions AS (
+    SELECT {_VALUES}, count(*) AS copies
+    FROM (FROM shop_purchases UNION ALL BY NAME FROM purchase_feed)
+    GROUP BY ALL)
+SELECT txn_id, count(*) AS version_count, CAST(sum(copies) AS BIGINT) AS raw_rows,
+    string_split(concat_ws(',', {_DIFFERING}), ',') AS differing_columns
+FROM versions
+GROUP BY txn_id
+HAVING count(*) > 1"""

@@ -14,7 +14,7 @@ from fraudprep.errors import UnfinishedOutputError
 from fraudprep.plans import preparation
 from fraudprep.plans.preparation import PreparationOptions, RawInputs
 from fraudprep.plans.workspace import Workspace
-from fraudprep.schemas import DERIVED_FEATURES, RAW_RANGES
+from fraudprep.schemas import CARD_FEATURES, DERIVED_FEATURES, RAW_RANGES
 from fraudprep.sources.exports import CsvStyle
 from tests.support.frames import tuples
 
@@ -134,15 +134,29 @@ def test_refreshing_replaces_stale_features(prepared, own_copy):
 
 
 @pytest.mark.parametrize("style", CsvStyle)
-def test_rows_without_their_key_are_quarantined_not_merged(spark, tmp_path, style):
+def test_rows_without_a_key_of_their_own_are_quarantined_not_merged(spark, tmp_path, style):
     keys = [5, 5, 6, "", ""]
     purchases = [purchase(key or n) | {"txn_id": key} for n, key in enumerate(keys)]
+    purchases += [purchase(n) | {"txn_id": 7} for n in (8, 9, 8)]
     workspace = Workspace(spark, str(tmp_path / "out"))
     options = PreparationOptions(csv_style=style, numeric_addresses=True)
     preparation.build_stages(write_exports(tmp_path, purchases), workspace, options)
     assert sorted(tuples(workspace.purchase_stage.read().select("txn_id"))) == [(5,), (6,)]
     refused = workspace.quarantine("purchases_lines").read().select("user_id", "reason")
     assert sorted(tuples(refused)) == [(3, "missing txn_id"), (4, "missing txn_id")]
+    conflicts = workspace.quarantine("purchases_conflicts").read().select("user_id", "copies")
+    assert sorted(tuples(conflicts)) == [(8, 2), (9, 1)]
+
+
+def test_every_card_column_is_a_feature_whatever_its_name(spark, tmp_path):
+    names, draw = [*CARD_FEATURES, "v29", "label", "a.b"], random.Random(2)
+    rows = [[n, int(n < 10), *(draw.random() for _ in names)] for n in range(40)]
+    with open(tmp_path / "cards.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["txn_id", "Class", *names], *rows])
+    cli.main(["prepare-cards", f"--cards={tmp_path}/cards.csv", f"--output={tmp_path}/out"])
+    bundle = Workspace(spark, f"{tmp_path}/out").bundle("credit")
+    assert bundle.encoder("credit").numeric == names
+    assert {len(row.features) for row in bundle.samples().collect()} == {33}
 
 
 def test_an_export_without_a_needed_column_is_refused(spark, tmp_path):

@@ -61,6 +61,7 @@ def write_table(path: Path, rows: Iterable[Mapping], columns: Mapping[str, str])
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding."""
+    actual, expected = _lists_as_text(actual), _lists_as_text(expected)
     types = {field.name: field.type for field in actual.schema}
     assert types == {field.name: field.type for field in expected.schema}
     assert actual.num_rows == expected.num_rows
@@ -73,3 +74,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-9, err_msg=name)
+
+
+def _lists_as_text(table: pa.Table) -> pa.Table:
+    """Arrow cannot sort by lists."""
+    for place, field in enumerate(table.schema):
+        if pa.types.is_list(field.type):
+            texts = pa.array(map(repr, table[place].to_pylist()), pa.string())
+            table = table.set_column(place, f"{field.name} as text", texts)
+    return table
