@@ -65,13 +65,6 @@ class VectorLayout:
             indicators.append((later, f"IF({a} = {b}, 1d, IF({a} > {b}, 1 - {step}, {step}))"))
         return self._struct(numbers, indicators)
 
-    def dot(self, vector: str, weights: Sequence[float]) -> Column:
-        """The dense vector's dot product with the weights, without spelling it out."""
-        literals = [f"double('{weight!r}')" for weight in weights]
-        numbers = (f"{vector}[{axis}] * {literals[axis]}" for axis in range(self.numeric))
-        ones = (f"coalesce(get({_array(literals)}, {at}), 0)" for at in self._positions(vector))
-        return F.expr(" + ".join([*numbers, *ones]))
-
     def _positions(self, vector: str) -> list[str]:
         return [f"int({vector}[{axis}])" for axis in range(self.numeric, self.compact_length)]
 

@@ -2,11 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    ProbabilisticClassificationModel,
+    ProbabilisticClassifier,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudprep.functions.values import all_present, quoted
+from fraudprep.functions.vectors import with_vector_type
+from fraudprep.operators.checkpoints import scratch_table
 from fraudprep.operators.encoding import FeatureEncoder
+from fraudprep.operators.joins import Lookup
+from fraudprep.sources.tables import small_table
 
 ALERT_THRESHOLD = 0.5
 RIDGE_PENALTY = 0.05
@@ -14,33 +26,64 @@ RIDGE_PENALTY = 0.05
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A ridge logistic regression, together with the encoding of the vectors it learned from.
-
-    It has one optimum, so the partitioning of its training rows doesn't affect it.
-    """
+    """An MLlib classifier, together with the encoding of the vectors it learned from."""
 
     encoder: FeatureEncoder
-    classifier: LogisticRegressionModel
+    classifier: ProbabilisticClassificationModel
 
     @classmethod
     def fit(
-        cls, vectors: DataFrame, encoder: FeatureEncoder, penalty: float = RIDGE_PENALTY
+        cls,
+        vectors: DataFrame,
+        encoder: FeatureEncoder,
+        learner: ProbabilisticClassifier | None = None,
     ) -> "FraudModel":
-        """Learn from ``label`` and MLlib ``features`` of samples that ``encoder`` made."""
-        return cls(encoder, LogisticRegression(regParam=penalty).fit(vectors))
+        """Learn from ``label`` and MLlib ``features`` of samples that ``encoder`` made.
+
+        The default is a ridge logistic regression. It has one optimum, so the partitioning of its
+        training rows doesn't affect it.
+        """
+        return cls(encoder, (learner or LogisticRegression(regParam=RIDGE_PENALTY)).fit(vectors))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FraudModel":
         encoder = FeatureEncoder.load(spark, f"{folder}/encoder")
-        return cls(encoder, LogisticRegressionModel.load(f"{folder}/classifier"))
+        return cls(encoder, *PipelineModel.load(f"{folder}/classifier").stages)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoder.save(spark, f"{folder}/encoder")
-        self.classifier.save(f"{folder}/classifier")
+        # A pipeline notes what kind of model it holds.
+        PipelineModel([self.classifier]).save(f"{folder}/classifier")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the fraud probability, to unencoded rows. A missing number gives null."""
+        is_linear = isinstance(self.classifier, LogisticRegressionModel)
+        scored = self._score_by_weights(rows) if is_linear else self._score_by_vectors(rows)
+        return scored.select(*map(quoted, rows.columns), "score")
+
+    def _score_by_weights(self, rows: DataFrame) -> DataFrame:
+        """Categories get their weights by joins, so the plan doesn't grow with the vocabulary."""
         weights = self.classifier.coefficients.toArray().tolist()
-        log_odds = self.encoder.layout.dot("features", weights) + self.classifier.intercept
-        scored = self.encoder.transform(rows).withColumn("score", 1 / (1 + F.exp(-log_odds)))
-        return scored.drop("features")
+        table = small_table(rows.sparkSession, enumerate(weights), "position int, weight double")
+        log_odds, parts = F.lit(self.classifier.intercept), self.encoder.with_parts(rows)
+        for name, weight in zip(self.encoder.numeric, weights):
+            log_odds += F.col(quoted(f"{name}_z")) * weight
+        for name in self.encoder.categorical:
+            known = Lookup(table.toDF(f"{name}_position", f"{name}_weight"), 24 * len(weights))
+            parts = known.join_onto(parts, [f"{name}_position"])
+            log_odds += F.coalesce(f"{name}_weight", F.lit(0.0))
+        return parts.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+
+    def _score_by_vectors(self, rows: DataFrame) -> DataFrame:
+        is_complete = all_present(self.encoder.numeric)
+        encoded = self.encoder.transform(rows.where(is_complete))
+        stored = encoded.withColumn("features", self.encoder.layout.stored("features"))
+        vectors = scratch_table(stored, with_vector_type(stored.schema, "features"))
+        scored = self.classifier.transform(vectors).withColumn("score", fraud_probability())
+        scored = scored.select(*map(quoted, rows.columns), "score")
+        return scored.unionByName(rows.where(~is_complete), allowMissingColumns=True)
+
+
+def fraud_probability() -> Column:
+    """The score among the columns that an MLlib classifier adds."""
+    return 1 - vector_to_array("probability")[0]

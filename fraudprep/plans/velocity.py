@@ -20,11 +20,22 @@ from fraudprep.operators.key_windows import (
     with_key_windows,
 )
 from fraudprep.operators.trailing import with_trailing_counts
-from fraudprep.plans.features import PURCHASE_ORDER, mean_gap_hours
+from fraudprep.plans.features import (
+    PURCHASE_ORDER,
+    mean_gap_hours,
+    with_gap_features,
+    with_time_features,
+)
 from fraudprep.schemas import BUYERS, KEY
 
 TRAILING_SPANS = {"count_1h": timedelta(hours=1), "count_24h": timedelta(hours=24)}
 
+_COUNT_OF_BUYER = {
+    "user": "user_transaction_count",
+    "device": "device_usage_count",
+    "ip": "ip_usage_count",
+}
+
 
 def with_previous_purchase(purchases: DataFrame, *carried: str) -> DataFrame:
     """The purchases that have a user, with the struct ``previous``: that user's purchase before.
@@ -78,22 +89,34 @@ def country_switches(located: DataFrame, within: timedelta = timedelta(hours=24)
     )
 
 
-def point_in_time_features(located: DataFrame) -> DataFrame:
-    """The three counts and the mean gap as they stood at each purchase, blind to later ones."""
+def add_point_in_time_features(located: DataFrame) -> DataFrame:
+    """Add the eight features, with the counts and the mean gap as they stood at each purchase."""
+    user = {
+        "user": row_count(),
+        "first_time": smallest("purchase_time"),
+        "previous_time": largest("purchase_time"),
+    }
     windowed = with_key_windows(
-        located.select(*BUYERS.values(), *PURCHASE_ORDER),
+        located,
         PURCHASE_ORDER,
-        KeyWindow("user_id", before={"user": row_count(), "first_time": smallest("purchase_time")}),
+        KeyWindow("user_id", before=user),
         KeyWindow("device_id", before={"device": row_count()}),
         KeyWindow("ip_address", before={"ip": row_count()}),
         row_key=KEY,
     )
-    first_time = F.coalesce("first_time", "purchase_time")
-    mean_gap = mean_gap_hours(first_time, F.col("purchase_time"), F.col("user") + 1)
-    return windowed.select(
+    so_far = {name: F.col(buyer) + 1 for buyer, name in _COUNT_OF_BUYER.items()} | {
+        "first_time": F.coalesce("first_time", "purchase_time"),
+        "last_time": F.col("purchase_time"),
+    }
+    return with_time_features(with_gap_features(windowed.withColumns(so_far))).drop(*BUYERS)
+
+
+def point_in_time_features(located: DataFrame) -> DataFrame:
+    """The three counts and the mean gap as they stood at each purchase, blind to later ones."""
+    return add_point_in_time_features(located).select(
         "txn_id",
-        *((F.col(buyer) + 1).alias(f"{buyer}_count_so_far") for buyer in BUYERS),
-        mean_gap.alias("avg_gap_so_far_hours"),
+        *(F.col(name).alias(f"{buyer}_count_so_far") for buyer, name in _COUNT_OF_BUYER.items()),
+        F.col("user_avg_gap_hours").alias("avg_gap_so_far_hours"),
     )
 
 

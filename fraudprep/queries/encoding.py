@@ -63,10 +63,11 @@ def fit_category_vocabulary(
 def encode_purchase_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save every purchase's full feature vector, and show the vectors compactly."""
+    """Save every purchase's feature vector in sparse form, and show the vectors compactly."""
     rows = model_inputs(DataFolder(spark, data_dir).featured_purchases(), FRAUD.features)
     encoder = FeatureEncoder.fit(rows, FRAUD.numeric, FRAUD.categorical)
-    vectors = encoder.transform_dense(rows).select(KEY, "label", "features")
+    stored = encoder.layout.stored("features").alias("features")
+    vectors = encoder.transform(rows).select(KEY, "label", stored)
     Workspace(spark, output_dir).table("purchase_vectors").replace(vectors)
     return readable_vectors(rows, encoder)
 

@@ -8,6 +8,7 @@ import pytest
 
 from fraudprep.queries import models, streams, training
 from fraudprep.queries.encoding_sql import SCALED_CARDS
+from fraudprep.queries.features_sql import FEATURE_TABLE
 from fraudprep.queries.streams_sql import FEATURED_MESSAGES
 from fraudprep.schemas import CREDIT, FRAUD
 from tests.support import brute_force
@@ -92,6 +93,23 @@ def test_tuning_chooses_the_best_candidate_on_validation_folds(dataset, result):
     assert [row["folds"] for row in candidates] == [3] * 4
 
 
+@pytest.mark.parametrize("tables", ["supplied"], indirect=True)
+@pytest.mark.parametrize("query", [models.walk_forward_backtest])
+def test_the_backtest_trains_on_earlier_months_only(tables, result):
+    expected = tables.sql(
+        f"""SELECT txn_id, date_trunc('month', purchase_time)::DATE AS test_month, class AS label,
+            count(*) OVER earlier AS train_rows,
+            count(nullif(class, 0)) OVER earlier AS train_fraud_rows,
+            least(train_fraud_rows, train_rows - train_fraud_rows) > 5 AS scored
+        FROM ({FEATURE_TABLE}) WHERE {" + ".join(FRAUD.numeric)} IS NOT NULL
+        WINDOW earlier AS (
+            ORDER BY date_trunc('month', purchase_time) RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)"""
+    )
+    assert_same_rows(result.drop(["score"]), expected)
+    assert result["score"].is_valid().equals(result["scored"])
+    assert brute_force.roc_auc(result.filter(pc.field("scored")).to_pylist()) >= 0.65
+
+
 @pytest.mark.parametrize("query", [streams.stream_score_feed])
 def test_feed_scores_cover_complete_messages_and_separate_fraud(tables, result):
     expected = tables.sql(

@@ -100,7 +100,6 @@ def test_all_forms_of_a_vector_hold_the_same_values(spark, block_widths):
     ]
     compact = [one[: layout.compact_length] for one, _ in forms]
     dense = np.array([one[: layout.length] for _, one in forms])
-    weights = [1.0, 10.0, 100.0, 1000.0, 10_000.0][: layout.length]
     pairs = [(i, j, compact[i], compact[j], 0.25) for i in range(3) for j in range(3)]
     rows = small_table(spark, pairs, "i int, j int, a array<double>, b array<double>, step double")
     rows = rows.withColumns(
@@ -108,11 +107,9 @@ def test_all_forms_of_a_vector_hold_the_same_values(spark, block_widths):
             "dense": layout.dense("a"),
             "own": layout.stored("a"),
             "between": layout.stored_between("a", "b", "step"),
-            "product": layout.dot("a", weights),
         }
     )
     as_vectors = with_vector_type(with_vector_type(rows.schema, "own"), "between")
     for row in scratch_table(rows, as_vectors).collect():
         assert row.dense == row.own.toArray().tolist() == dense[row.i].tolist()
         assert row.between.toArray() == pytest.approx(0.75 * dense[row.i] + 0.25 * dense[row.j])
-        assert row.product == dense[row.i] @ weights
