@@ -16,10 +16,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from fraudprep.llm.anchors import Anchors
 from fraudprep.llm.texts import byte_view, lengths_of
 
-EXCERPT = "key string, core long, lead int, excerpt binary, starts array<int>"
-SPAN = "key string, start int, end int"
+EXCERPT = "key binary, core long, lead int, excerpt binary, starts array<int>"
+SPAN = "key binary, start int, end int"
 
-_EXCERPT_TYPES = pa.string(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int32())
+_EXCERPT_TYPES = pa.binary(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int32())
 
 
 def cut_excerpts(texts: pa.RecordBatch, anchors: Anchors) -> pa.RecordBatch:
@@ -37,20 +37,25 @@ def cut_excerpts(texts: pa.RecordBatch, anchors: Anchors) -> pa.RecordBatch:
 def _excerpts(text: bytes, positions: list[int], anchors: Anchors) -> Iterator[tuple]:
     """A window reaches far to the left of its anchor or far to the right. That side is its core.
 
-    So a core is much longer than the sorted head, and a common phrase makes no large group.
+    So a core is much longer than the sorted head, and a common phrase makes no large group. All
+    windows of an excerpt contain its core, which therefore travels as a 128-bit digest and zeros.
     """
     length, depth, half = anchors.length, anchors.depth, anchors.choices // 2
     heads = {text[position : position + depth] for position in positions}
     for anchor, first, stop in anchors.runs(text):
         if text[anchor : anchor + depth] in heads:
             middle = min(max(anchor - half + 1, first), stop)
-            for start, end, core in (
-                (first, middle, text[anchor - half : anchor + depth]),
-                (middle, stop, text[anchor : anchor + length - half + 1]),
+            for start, end, core_start, core_end in (
+                (first, middle, anchor - half, anchor + depth),
+                (middle, stop, anchor, min(anchor + length - half + 1, anchor + length)),
             ):
                 if start < end:
-                    core = xxhash.xxh3_64_intdigest(core) >> 1
-                    yield start, core, anchor - start, text[start : end + length - 1]
+                    core = text[core_start:core_end]
+                    digest = xxhash.xxh3_128_digest(core)
+                    core = digest.ljust(len(core), b"\0") if len(core) >= len(digest) else core
+                    excerpt = text[start:core_start] + core + text[core_end : end + length - 1]
+                    core_id = int.from_bytes(digest[:8], "little", signed=True)
+                    yield start, core_id, anchor - start, excerpt
 
 
 def compare_sorted(batches: Iterator[pa.RecordBatch], anchors: Anchors) -> Iterator[pa.RecordBatch]:

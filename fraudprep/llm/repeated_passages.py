@@ -1,4 +1,4 @@
-"""Removing every passage of a given length that occurs twice in a corpus, byte for byte.
+"""Removing every passage of so many bytes that occurs twice in a corpus.
 
 A :class:`SuffixIndex` tells which suffixes start alike. Only the text around those is shuffled and
 compared, which extends each match to exactly the windows that are equal.

@@ -26,7 +26,7 @@ def whole_text() -> Column:
 
 def text_key(text: Column) -> Column:
     """128 bits that stand for a text. Unlike an id, they are never missing or ambiguous."""
-    return F.md5(text)
+    return F.unhex(F.md5(text))
 
 
 def spare_name() -> str:
