@@ -1,5 +1,6 @@
 """Running Python over a text column in slices of bounded size, and viewing those with NumPy."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Generic, TypeVar
@@ -64,6 +65,7 @@ def per_slice(compute: Callable[..., Sequence], fields: str, *inputs: Column) ->
                 results = compute(*(column[rows] for column in columns))
                 arrays = [pa.array(*pair) for pair in zip(results, (f.type for f in arrow_fields))]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+            pa.default_memory_pool().release_unused()
 
     # Spark would otherwise copy the call into any filter on its result, and run it twice.
     return F.arrow_udf(sliced, struct).asNondeterministic()(*inputs)
@@ -90,6 +92,8 @@ class PerWorker(Generic[Built]):
     def get(self) -> Built:
         held = self._shared.value
         if "built" not in held:
+            # What a reused worker built for earlier jobs may be large, and held by cycles alone.
+            gc.collect()
             held["built"] = self._build(held["source"])
         return held["built"]
 
