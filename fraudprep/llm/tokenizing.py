@@ -21,6 +21,8 @@ MAX_FILE_BYTES = 64 << 20
 CACHE_SLOT_BITS = 21
 KEY_BYTES = 24
 MOST_CACHED_IDS = 11
+# Looking a word up takes some hundred bytes, so even one long text goes through in blocks.
+WORDS_AT_ONCE = 1 << 15
 
 _KEY_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 # By a word's length, the bytes 0xFF that fill up its key. UTF-8 never has that byte.
@@ -85,6 +87,14 @@ class WordCache:
         is_cut[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
+        blocks = (cuts[at : at + WORDS_AT_ONCE + 1] for at in range(0, len(cuts), WORDS_AT_ONCE))
+        found = (self._look_up(data[block[0] : block[-1]], block - block[0]) for block in blocks)
+        counts, ids = map(np.concatenate, zip(*found))
+        firsts = np.r_[0, np.cumsum(counts)]
+        return pa.ListArray.from_arrays(firsts[cuts.searchsorted(offsets)], ids.astype(np.int32))
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word between the cuts has, and all those ids in order."""
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
 
@@ -109,8 +119,7 @@ class WordCache:
         self._rows[slots[kept]] = np.column_stack([counts[kept], kept_ids])
 
         firsts = np.r_[0, np.cumsum(counts)]
-        ids = pool[np.repeat(starts - firsts[:-1], counts) + np.arange(firsts[-1])]
-        return pa.ListArray.from_arrays(firsts[cuts.searchsorted(offsets)], ids.astype(np.int32))
+        return counts, pool[np.repeat(starts - firsts[:-1], counts) + np.arange(firsts[-1])]
 
 
 def _keys_of(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:

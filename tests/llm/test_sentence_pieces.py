@@ -1,4 +1,5 @@
 import hashlib
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from fraudprep.errors import InputError
 from fraudprep.llm import queries
 from fraudprep.llm.piece_model import parse_piece_model
 from fraudprep.llm.sentence_pieces import Backtracker, PieceCodec, decode_pieces, encode_pieces
-from fraudprep.llm.tokenizing import read_tokenizer_file, tokenizer_path
+from fraudprep.llm.tokenizing import WORDS_AT_ONCE, read_tokenizer_file, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, in_order, numbered, saved, table, with_clashes
 
 MODEL = tokenizer_path(queries.PIECE_MODEL)
@@ -33,6 +34,23 @@ def test_any_ids_decode_as_in_the_library(ids):
     assert CODEC.decode(pa.array([ids], pa.list_(pa.int32()))) == [LIBRARY.decode(ids) or ""]
 
 
+@pytest.mark.parametrize("words", [WORDS_AT_ONCE - 1, WORDS_AT_ONCE, 2 * WORDS_AT_ONCE + 1])
+def test_the_ends_of_blocks_change_no_id(words):
+    texts = [" ".join(["é"] * words), "", "a"]
+    assert CODEC.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts, num_threads=1)
+
+
+def test_a_long_text_needs_a_small_multiple_of_its_size():
+    text = pa.array(["some words of a long text " * 200_000])
+    tracemalloc.start()
+    try:
+        CODEC.encode(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * text.nbytes
+
+
 def test_the_search_steps_back_from_a_longest_match():
     assert Backtracker({"bc": -1, "ab": -2}).split("abc") == ["a", "bc"]
     assert Backtracker({"ab": -1, "abcd": -2}).split("abcd") == ["ab", "c", "d"]
