@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudprep.operators.checkpoints import checkpoint, checkpoint_measuring
+from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.graphs import (
     connected_components,
     nearest_sources,
@@ -19,9 +19,8 @@ class AccountGraph:
     """Built from cleaned purchases. Every report has one row per user, however busy or alone."""
 
     def __init__(self, purchases: DataFrame):
-        purchases, self._fraud_share = checkpoint_measuring(
-            purchases.select("user_id", "device_id", "ip_int", LABEL), F.avg(LABEL)
-        )
+        purchases = checkpoint(purchases.select("user_id", "device_id", "ip_int", LABEL))
+        self._fraud_share = purchases.agg(F.avg(LABEL))
         known = purchases.where("user_id IS NOT NULL").withColumnRenamed("user_id", "member")
         things = F.expr("explode(array('device ' || device_id, 'ip ' || ip_int)) AS thing")
         self._uses = checkpoint(known.select("member", things).dropna().distinct())
@@ -58,7 +57,7 @@ class AccountGraph:
 
         The prior is the user's fraud rate with one purchase at the overall rate added.
         """
-        fraud = F.col("fraud_purchases") + (self._fraud_share or 0.0)
+        fraud = F.col("fraud_purchases") + (self._fraud_share.first()[0] or 0.0)
         priors = self._users.select("member", (fraud / (F.col("purchases") + 1)).alias("prior"))
         things = self._uses.groupBy("member").agg(F.count("*").alias("things"))
         risks = smooth_over_things(self._shared, priors.join(things, "member"))
