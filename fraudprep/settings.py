@@ -31,7 +31,10 @@ CELL_ROWS = Setting("spark.fraudprep.cellRows", 8192)
 # A stream reads at most this much input per micro-batch.
 BATCH_BYTES = Setting("spark.fraudprep.batchBytes", 8 * 1024**3)
 
-# A table that takes upserts is rewritten in one piece after this many batches.
+# A stream's history is saved in hash buckets of about this many rows at most.
+BUCKET_ROWS = Setting("spark.fraudprep.bucketRows", 250_000)
+
+# A table of upserts or of a stream's history is rewritten in one piece after this many batches.
 COMPACT_AFTER = Setting("spark.fraudprep.compactAfter", 32)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

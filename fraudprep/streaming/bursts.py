@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from fraudprep.functions.times import interval, time_slot
 from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.dedup import drop_copies
-from fraudprep.operators.joins import Lookup, lookup
+from fraudprep.operators.joins import Lookup
 from fraudprep.plans.cleaning import valid_purchases
 from fraudprep.plans.fraud_rates import fraud_counts
 from fraudprep.schemas import KEY, LABEL
+from fraudprep.session import run_concurrently
 from fraudprep.streaming.runner import RunningStream, StreamOutput
 
 BURST_GAP = timedelta(minutes=30)
@@ -28,21 +29,30 @@ def device_bursts(raw: DataFrame, output: StreamOutput) -> RunningStream:
     """Keep an alert for each run of closely spaced purchases by several users on one device.
 
     Each batch is summarized per device, time slot and user. The bursts that it touches are then
-    worked out again from those summaries, as a late row can join two of them.
+    worked out again from those summaries, as a late row can join two of them. A batch fetches the
+    time spans of its own devices, and the summaries of just those bursts.
     """
     on_device = valid_purchases(raw).where(F.col("device_id").isNotNull())
     arrivals = drop_copies(on_device.select(KEY, *_COLUMNS), KEY)
-    activity = output.append_table("activity", _activity(arrivals).schema)
+    activity = output.bucketed_table("activity", _activity(arrivals).schema, _DEVICE_SLOT)
+    spans = output.bucketed_table("spans", _spans(arrivals).schema, ["device_id"])
     keys = ["device_id", "first_purchase_time"]
     alerts = output.upsert_table("alerts", StructType.fromDDL(_BURSTS_SCHEMA), keys)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        activity.write_batch(_activity(batch), batch_id)
-        slots = Lookup.of(_slots_of_touched_bursts(activity.read(), batch))
-        current = checkpoint(_alerts(slots.join_onto(activity.read(), _DEVICE_SLOT, "inner")))
-        earlier = alerts.unmerged().withColumn("slot", _burst_slot("first_purchase_time"))
-        outdated = slots.join_onto(earlier, _DEVICE_SLOT, "left_semi").select(keys)
-        alerts.write_batch(current, batch_id, removed=outdated.subtract(current.select(keys)))
+        run_concurrently(
+            output.spark,
+            lambda: activity.write_batch(_activity(batch), batch_id),
+            lambda: spans.write_batch(_spans(batch), batch_id),
+        )
+        theirs = checkpoint(spans.matching(batch))
+        slots = Lookup.of(_slots_of_touched_bursts(theirs, batch))
+        touched = slots.join_onto(activity.matching(slots.table), _DEVICE_SLOT, "inner")
+        current = Lookup.of(_alerts(touched))
+        # Bursts only grow, so an outdated alert began where a later span of a current one begins.
+        placed = slots.join_onto(theirs, _DEVICE_SLOT, "inner").where("first > first_purchase_time")
+        outdated = current.join_onto(placed, keys, "left_semi").select("device_id", "first")
+        alerts.write_batch(current.table, batch_id, removed=outdated.distinct().toDF(*keys))
 
     return output.start(arrivals, alert, alerts)
 
@@ -52,22 +62,29 @@ def _burst_slot(time: str) -> Column:
     return time_slot(F.col(time), BURST_GAP)
 
 
-def _activity(purchases: DataFrame) -> DataFrame:
+def _per_slot(purchases: DataFrame, also_by: list[str], counts: list[Column]) -> DataFrame:
     first, last = F.min("purchase_time").alias("first"), F.max("purchase_time").alias("last")
     slotted = purchases.withColumn("slot", _burst_slot("purchase_time"))
-    return slotted.groupBy(*_DEVICE_SLOT, "user_id").agg(first, last, *fraud_counts())
+    return slotted.groupBy(*_DEVICE_SLOT, *also_by).agg(first, last, *counts)
+
+
+def _spans(purchases: DataFrame) -> DataFrame:
+    return _per_slot(purchases, [], [])
+
+
+def _activity(purchases: DataFrame) -> DataFrame:
+    return _per_slot(purchases, ["user_id"], fraud_counts())
 
 
-def _slots_of_touched_bursts(activity: DataFrame, batch: DataFrame) -> DataFrame:
+def _slots_of_touched_bursts(spans: DataFrame, batch: DataFrame) -> DataFrame:
     """The slots of every burst that holds a row of the batch, with its ``first_purchase_time``."""
     new = batch.select("device_id", _burst_slot("purchase_time").alias("slot"))
-    theirs = lookup(activity, new.select("device_id").distinct(), ["device_id"], "left_semi")
     # The calendar bounds these windows: a device has 48 slots a day, however much it buys.
     in_time = Window.partitionBy("device_id").orderBy("slot")
     in_burst = Window.partitionBy("device_id", "first_purchase_time")
     continues = F.col("first") - F.lag("last").over(in_time) <= interval(BURST_GAP)
     return (
-        theirs.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        spans.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         .groupBy(*_DEVICE_SLOT)
         .agg(F.min("first"), F.max("last"), F.max("is_new"))
         .toDF(*_DEVICE_SLOT, "first", "last", "is_new")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from fraudprep.functions.times import interval, start_of_hour
 from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.dedup import drop_copies
-from fraudprep.operators.joins import Lookup, lookup
+from fraudprep.operators.joins import Lookup
 from fraudprep.operators.key_windows import KeyWindow, largest, smallest, total, with_key_windows
 from fraudprep.plans.classifiers import FraudModel
 from fraudprep.plans.cleaning import (
@@ -23,14 +23,13 @@ from fraudprep.plans.features import (
     PURCHASE_ORDER,
     USAGE_COUNTS,
     with_gap_features,
-    with_ip_int,
     with_time_features,
 )
 from fraudprep.plans.feed import newest_versions
 from fraudprep.plans.geolocation import Geolocator
 from fraudprep.schemas import FEATURED_PURCHASES, KEY, LABEL, VERSION_ORDER, as_ddl
 from fraudprep.session import run_concurrently
-from fraudprep.streaming.history import history_around
+from fraudprep.streaming.history import FixedHistory, UserHistory
 from fraudprep.streaming.runner import RunningStream, StreamOutput
 
 LATE_AFTER = timedelta(hours=24)
@@ -85,9 +84,10 @@ def feed_features(
 ) -> RunningStream:
     """Append each new message to ``features``, as :func:`features_against_history` gives it."""
     table = output.append_table("features", StructType.fromDDL(as_ddl(_FEATURED_MESSAGES)))
+    fixed = FixedHistory.of(history, output)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(features_against_history(batch, history), batch_id)
+        table.write_batch(features_against_history(batch, fixed), batch_id)
 
     return output.start(_located_messages(feed, geolocator), append, table)
 
@@ -101,9 +101,10 @@ def feed_scores(
 ) -> RunningStream:
     """Append the model's score of each new message to ``scores``. Nothing is learned here."""
     table = output.append_table("scores", StructType.fromDDL(_SCORES_SCHEMA))
+    fixed = FixedHistory.of(history, output)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        scores = model.score(features_against_history(batch, history)).selectExpr(
+        scores = model.score(features_against_history(batch, fixed)).selectExpr(
             "message_id", KEY, f"{LABEL} AS label", "score IS NOT NULL AS scored", "score"
         )
         table.write_batch(scores, batch_id)
@@ -111,22 +112,19 @@ def feed_scores(
     return output.start(_located_messages(feed, geolocator), append, table)
 
 
-def features_against_history(messages: DataFrame, history: DataFrame) -> DataFrame:
+def features_against_history(messages: DataFrame, history: FixedHistory) -> DataFrame:
     """The features that each located message would get if it alone joined the history.
 
-    ``history`` is a saved feature table. Messages about purchases that it holds are left out.
+    Messages about purchases that the history holds are left out.
     """
 
-    def history_of(key: str) -> DataFrame:
-        return lookup(history.select(key), messages.select(key).distinct(), [key], "left_semi")
-
     def past_uses(key: str) -> Lookup:
-        return Lookup.of(history_of(key).groupBy(key).agg(F.count("*").alias(USAGE_COUNTS[key])))
+        return Lookup.of(history.usage[key].matching(messages))
 
     with_users, known, *usage = run_concurrently(
-        history.sparkSession,
-        lambda: _with_user_history(messages, history),
-        lambda: Lookup.of(history_of(KEY)),
+        messages.sparkSession,
+        lambda: _with_user_history(messages, history.users),
+        lambda: Lookup.of(history.keys.matching(messages)),
         *(partial(past_uses, key) for key in USAGE_COUNTS),
     )
     fresh = known.join_onto(checkpoint(with_users), [KEY], "left_anti")
@@ -141,9 +139,9 @@ def _located_messages(feed: DataFrame, geolocator: Geolocator) -> DataFrame:
     return drop_copies(geolocator.locate(valid_purchases(feed)), "message_id")
 
 
-def _with_user_history(messages: DataFrame, history: DataFrame) -> DataFrame:
+def _with_user_history(messages: DataFrame, history: UserHistory) -> DataFrame:
     """Sort the messages in between their users' runs of history, which alone carry values."""
-    runs = history_around(with_ip_int(history), messages).selectExpr(
+    runs = history.around(messages).selectExpr(
         "user_id",
         "last.*",
         "purchases",

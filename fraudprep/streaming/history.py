@@ -1,35 +1,100 @@
-"""Fetching just enough of a large saved history to place a batch of purchases in it."""
+"""Earlier purchases, saved so that a batch reads only the part of them that it touches."""
 
+from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudprep.functions.times import time_slot
+from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.joins import lookup
-from fraudprep.plans.features import PURCHASE_ORDER
+from fraudprep.plans.features import PURCHASE_ORDER, USAGE_COUNTS, with_ip_int
+from fraudprep.schemas import KEY
+from fraudprep.session import map_concurrently, run_concurrently
+from fraudprep.sources.bucketed import BucketedTable
+from fraudprep.streaming.runner import StreamOutput
 
 SLOT = timedelta(minutes=10)
 
+_USER_SLOT = ("user_id", "slot")
 
-def history_around(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The history of the arriving users, as runs of purchases that no arrival falls into.
 
-    A run has ``user_id``, its number of ``purchases``, and its ``first`` and ``last`` purchase as
-    structs of the purchase order. Time slots without an arrival collapse into one run before any
-    shuffle, so a very busy user's history isn't moved again for every batch.
+class UserHistory:
+    """Each user's purchases: summarized per time slot, and singly for arrivals that split a slot.
+
+    ``like`` is any table or stream with the user and the purchase order; only its types are used.
     """
-    slot = time_slot(F.col("purchase_time"), SLOT).alias("slot")
-    place = F.struct(*PURCHASE_ORDER)
-    users = arrivals.select("user_id").distinct()
-    slots = arrivals.select("user_id", slot, F.lit(True).alias("has_arrival")).distinct()
-    slotted = history.select("user_id", *PURCHASE_ORDER, slot)
-    theirs = lookup(slotted, users, ["user_id"], "left_semi")
-    return (
-        lookup(theirs, slots, ["user_id", "slot"])
-        .groupBy("user_id", "slot", F.when(F.col("has_arrival"), F.col("txn_id")))
-        .agg(
-            F.count("*").alias("purchases"), F.min(place).alias("first"), F.max(place).alias("last")
+
+    def __init__(self, output: StreamOutput, like: DataFrame):
+        self._spark, singles = output.spark, _slotted(like)
+        self._slots = output.bucketed_table("user_slots", _per_slot(singles).schema, ["user_id"])
+        self._singles = output.bucketed_table("user_purchases", singles.schema, _USER_SLOT)
+
+    def add(self, purchases: DataFrame, batch_id: int) -> None:
+        """Remember the purchases. Adding a batch again changes nothing."""
+        singles = _slotted(purchases)
+        run_concurrently(
+            self._spark,
+            lambda: self._singles.write_batch(singles, batch_id),
+            lambda: self._slots.write_batch(_per_slot(singles), batch_id),
         )
-        .select("user_id", "purchases", "first", "last")
-    )
+
+    def around(self, arrivals: DataFrame) -> DataFrame:
+        """The history of the arriving users, as runs of purchases that no arrival falls into.
+
+        A run has ``user_id``, its number of ``purchases``, and its ``first`` and ``last`` purchase
+        as structs of the purchase order. A slot without an arrival is one run, so the calendar
+        bounds what is read of a very busy user.
+        """
+        arriving = _slotted(arrivals).select(*_USER_SLOT, F.lit(True).alias("is_split")).distinct()
+        slots = checkpoint(lookup(_merged(self._slots.matching(arrivals)), arriving, _USER_SLOT))
+        singles = _as_runs(self._singles.matching(slots.where("is_split")))
+        return slots.where("is_split IS NULL").drop("is_split").unionByName(singles).drop("slot")
+
+
+@dataclass(frozen=True)
+class FixedHistory:
+    """A feature table's ``users`` and ``keys``, and the ``usage`` of devices and addresses."""
+
+    users: UserHistory
+    keys: BucketedTable
+    usage: dict[str, BucketedTable]
+
+    @classmethod
+    def of(cls, features: DataFrame, output: StreamOutput) -> Self:
+        """Only a stream's first start reads ``features``, which must not change afterwards."""
+
+        def saved(key: str) -> BucketedTable:
+            rows = features.select(key).dropna()
+            if key in USAGE_COUNTS:
+                rows = rows.groupBy(key).agg(F.count("*").alias(USAGE_COUNTS[key]))
+            table = output.bucketed_table(key, rows.schema, [key])
+            table.write_batch(rows, batch_id=0)
+            return table
+
+        purchases = with_ip_int(features)
+        users = UserHistory(output, purchases)
+        users.add(purchases, batch_id=0)
+        keys, *usage = map_concurrently(output.spark, saved, [KEY, *USAGE_COUNTS])
+        return cls(users, keys, dict(zip(USAGE_COUNTS, usage)))
+
+
+def _slotted(purchases: DataFrame) -> DataFrame:
+    slot = time_slot(F.col("purchase_time"), SLOT).alias("slot")
+    return purchases.where("user_id IS NOT NULL").select("user_id", slot, *PURCHASE_ORDER)
+
+
+def _as_runs(singles: DataFrame) -> DataFrame:
+    place = f"struct({', '.join(PURCHASE_ORDER)})"
+    return singles.selectExpr(*_USER_SLOT, "1L AS purchases", f"{place} first", f"{place} last")
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    totals = F.sum("purchases"), F.min("first"), F.max("last")
+    return runs.groupBy(*_USER_SLOT).agg(*totals).toDF(*runs.columns)
+
+
+def _per_slot(singles: DataFrame) -> DataFrame:
+    return _merged(_as_runs(singles))

@@ -16,7 +16,7 @@ from fraudprep.plans.fraud_rates import fraud_counts_and_rate
 from fraudprep.plans.geolocation import Geolocator
 from fraudprep.plans.velocity import with_previous_purchase
 from fraudprep.schemas import BUYERS, KEY, LABEL
-from fraudprep.streaming.history import history_around
+from fraudprep.streaming.history import UserHistory
 from fraudprep.streaming.runner import RunningStream, StreamOutput
 
 _GAPS_SCHEMA = """txn_id bigint, user_id bigint, purchase_time timestamp_ntz, ip_int bigint,
@@ -68,14 +68,17 @@ def usage_counts(raw: DataFrame, geolocator: Geolocator, output: StreamOutput) -
 def user_gaps(raw: DataFrame, geolocator: Geolocator, output: StreamOutput) -> RunningStream:
     """Keep each purchase's gap to the user's previous one. A late purchase revises the next.
 
-    The saved table is the only memory of earlier purchases, so no user's history has to fit into
-    one entry of the state store.
+    Earlier purchases are remembered in saved tables, so no user's history has to fit into one
+    entry of the state store.
     """
+    located = geolocator.locate(valid_purchases(raw)).where(F.col("user_id").isNotNull())
+    arrivals = drop_copies(located.select("user_id", *PURCHASE_ORDER), KEY)
+    history = UserHistory(output, arrivals)
     table = output.upsert_table("gaps", StructType.fromDDL(_GAPS_SCHEMA), [KEY])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         run_ends = F.inline(F.array_distinct(F.array("first", "last")))
-        earlier = history_around(table.unmerged(), batch).select("user_id", run_ends)
+        earlier = history.around(batch).select("user_id", run_ends)
         sequence = batch.withColumn("is_new", F.lit(True)).unionByName(
             earlier.withColumn("is_new", F.lit(False))
         )
@@ -87,9 +90,9 @@ def user_gaps(raw: DataFrame, geolocator: Geolocator, output: StreamOutput) -> R
             }
         )
         table.write_batch(gaps.select(table.schema.names), batch_id)
+        # This comes last, so that no batch is in the history while its gaps are still unsaved.
+        history.add(batch, batch_id)
 
-    located = geolocator.locate(valid_purchases(raw)).where(F.col("user_id").isNotNull())
-    arrivals = drop_copies(located.select("user_id", *PURCHASE_ORDER), KEY)
     return output.start(arrivals, revise, table)
 
 

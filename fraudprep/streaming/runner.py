@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fraudprep.operators.checkpoints import checkpoint_counting
+from fraudprep.sources.bucketed import BucketedTable
 from fraudprep.sources.incremental import AppendTable, UpsertTable, open_table
 from fraudprep.sources.versions import PROGRESS
 
@@ -62,6 +63,10 @@ class StreamOutput:
     ) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.root}/{name}", schema, keys, newest_by)
 
+    def bucketed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> BucketedTable:
+        """A table of the stream's own history, which its batches fetch from by ``keys``."""
+        return BucketedTable(self.spark, f"{self.root}/history/{name}", schema, keys)
+
     def start(
         self,
         stream: DataFrame,

@@ -14,6 +14,7 @@ STRAINED_SETTINGS = {
     "spark.fraudprep.broadcastBytes": "2000",
     "spark.fraudprep.sliceRows": "16",
     "spark.fraudprep.cellRows": "16",
+    "spark.fraudprep.bucketRows": "100",
     "spark.fraudprep.compactAfter": "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "3",

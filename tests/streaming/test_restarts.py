@@ -44,15 +44,18 @@ def run_in_three_parts(spark, stream, source: Path, folder: Path):
 
 
 @pytest.fixture(scope="module")
-def interrupted(spark, awkward, query_pool, tmp_path_factory):
+def interrupted(request, spark, awkward, query_pool, tmp_path_factory):
+    tests = (item for item in request.session.items if "interrupted" in item.fixturenames)
+    selected = [test.callspec.params["stream"] for test in tests]
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.fraudprep.bucketRows", "100")
     session.conf.set("spark.fraudprep.compactAfter", "2")
     return {
         stream: query_pool.submit(
             run_in_three_parts, session, stream, awkward.folder, tmp_path_factory.mktemp("stream")
         )
-        for stream in reversed(STREAMED_TABLES)
+        for stream in reversed(selected)
     }
 
 
