@@ -50,6 +50,7 @@ CONFIDENCE_SLOPE = 3.0
 _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _GRAM_MIXERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4EB2F]], np.uint32)
 _GRAMS_AT_ONCE = 1 << 14
+_DRAW_BIN_RATIO = 1.1
 _MACHINE = "family string, first string, second string"
 
 
@@ -80,9 +81,7 @@ class LanguageModel:
         labelled = docs.select("lang", whole_text().alias("text"))
         labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
         labelled = labelled.withColumn("draw", random_fraction("text", 0, "language sample"))
-        draws = labelled.select("lang", "draw").distinct()
-        lowest = first_per_key(draws, ["lang"], ["draw"], sample_texts)
-        limits = dict(lowest.groupBy("lang").max("draw").take(MAX_MACHINES + 2))
+        limits = dict(_draw_limits(labelled, sample_texts).take(MAX_MACHINES + 2))
 
         family_of = {lang: family for family, members in families.items() for lang in members}
         grouped = {}
@@ -95,8 +94,10 @@ class LanguageModel:
 
         known = ((lang, family_of.get(lang, lang), limit) for lang, limit in limits.items())
         known = small_table(spark, known, "lang string, family string, last_draw double")
-        sample = labelled.join(F.broadcast(known), "lang").where("draw <= last_draw")
-        sides = _sides(checkpoint(sample.dropDuplicates(["lang", "draw"])), sample_texts)
+        drawn = labelled.join(F.broadcast(known), "lang").where("draw <= last_draw")
+        drawn = drawn.dropDuplicates(["lang", "draw"])
+        sample = checkpoint(first_per_key(drawn, ["lang"], ["draw"], sample_texts))
+        sides = _sides(sample, sample_texts)
         return cls(grouped, _weights_by_machine(_fit_machines(sides, pairs)))
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -189,6 +190,18 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
+def _draw_limits(labelled: DataFrame, texts: int) -> DataFrame:
+    """For each ``lang``, a draw that admits so many distinct ``texts``, or about a tenth more.
+
+    Draws are counted in geometric bins, so even the largest language leaves a few hundred rows.
+    """
+    draws = labelled.select("lang", "draw").distinct()
+    bins = draws.groupBy("lang", F.floor(F.log(_DRAW_BIN_RATIO, "draw")))
+    bins = bins.agg(F.count("*").alias("texts"), F.max("draw").alias("draw"))
+    lower = F.expr("sum(texts) OVER (PARTITION BY lang ORDER BY draw) - texts")
+    return bins.withColumn("lower", lower).where(F.col("lower") < texts).groupBy("lang").max("draw")
+
+
 def _sides(sample: DataFrame, most: int) -> DataFrame:
     """The texts that stand for each language and family. A family takes its languages in turn."""
     turns = sample.withColumn("turn", F.expr("rank() OVER (PARTITION BY lang ORDER BY draw)"))

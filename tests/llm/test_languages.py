@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 
+from fraudprep.functions.draws import random_fraction
 from fraudprep.llm import queries
 from fraudprep.llm.languages import ERROR_COST, LanguageModel, fit_linear_svm
 from fraudprep.sources.tables import small_table
@@ -58,6 +59,16 @@ def test_close_languages_are_told_apart_within_their_family(spark, tmp_path):
             assert (row.lang_pred, row.score) == ("und", 0)
 
 
+def test_each_language_is_learned_from_exactly_its_lowest_draws(spark):
+    rows = [row for row in examples(range(400)) if row[2] in ("da", "no")]
+    docs = small_table(spark, rows, SCHEMA)
+    by_draw = docs.orderBy(random_fraction("text", 0, "language sample")).collect()
+    danish, norwegian = ([row for row in by_draw if row.lang == lang] for lang in ("da", "no"))
+    expected = LanguageModel.fit(small_table(spark, danish[:150] + norwegian[:150], SCHEMA))
+    key = "germanic", "da", "no"
+    assert (LanguageModel.fit(docs, 150).machines[key] == expected.machines[key]).all()
+
+
 def test_without_training_rows_everything_is_undetermined(spark):
     model = LanguageModel.fit(small_table(spark, [], SCHEMA))
     docs = with_clashes(table(spark, [(None, "words")] * 2), "score", "other")
