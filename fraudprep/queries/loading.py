@@ -12,7 +12,7 @@ from fraudprep import schemas
 from fraudprep.plans.workspace import Workspace
 from fraudprep.sources.csv_scan import IrregularExport
 from fraudprep.sources.folders import list_names
-from fraudprep.sources.lines import read_lines
+from fraudprep.sources.lines import scan_lines
 from fraudprep.sources.tables import read_table
 
 
@@ -58,5 +58,5 @@ def _scan(
 
 def _lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     if "export_lines.parquet" not in list_names(spark, data_dir):
-        return read_lines(spark, f"{data_dir}/{folder}")
+        return scan_lines(spark, f"{data_dir}/{folder}")
     return read_table(spark, data_dir, "export_lines").where(F.col("file_path").startswith(folder))

@@ -1,4 +1,9 @@
-"""Row positions in files that many tasks read side by side."""
+"""Row positions in files that many tasks read side by side.
+
+A table of lines has ``file_path``, ``line_text``, and either ``line_no`` from 1 or the positions
+that :func:`scan_lines` gives. Turning those into numbers stores the rows, so it is best left until
+the lines have been parsed and are stored anyway.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,31 +11,50 @@ from pyspark.sql import functions as F
 from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.joins import lookup
 from fraudprep.operators.key_windows import KeyWindow, total, with_key_windows
-from fraudprep.schemas import TEXT_LINES
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``line_no`` from 1, and ``line_text`` of a text file or a folder of them."""
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file or a folder of them, with positions but not yet with numbers."""
     lines = spark.read.text(path, recursiveFileLookup=True)
-    numbered = with_row_numbers(lines, "line_no", restart_per_file=True)
-    return numbered.withColumnRenamed("value", "line_text").select(*TEXT_LINES)
+    return _with_positions(lines).withColumnRenamed("value", "line_text")
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``file_path`` and ``line_text`` of the first line of each file."""
+    if "line_no" in lines.columns:
+        return lines.where("line_no = 1").select("file_path", "line_text")
+    openings = lines.where("_block_start = 0").groupBy("file_path")
+    return openings.agg(F.min_by("line_text", "_read_no").alias("line_text"))
+
+
+def with_line_numbers(lines: DataFrame, stored: bool = False) -> DataFrame:
+    """Rows for all lines, with ``line_no``. They are checkpointed if ``stored`` or if need be."""
+    if "line_no" in lines.columns:
+        return checkpoint(lines) if stored else lines
+    return _numbered(lines, "line_no", restart_per_file=True)
 
 
 def with_row_numbers(scan: DataFrame, name: str, restart_per_file: bool) -> DataFrame:
-    """Add ``file_path`` and each row's position, from 1, to a plain scan of files.
+    """Add ``file_path`` and each row's position, from 1, to a plain scan of files."""
+    return _numbered(_with_positions(scan), name, restart_per_file)
+
+
+def _with_positions(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        "*",
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("_block_start"),
+        F.monotonically_increasing_id().alias("_read_no"),
+    )
+
+
+def _numbered(placed: DataFrame, name: str, restart_per_file: bool) -> DataFrame:
+    """Replace the positions by a number.
 
     A task reads a block of a file in order, so only one offset per block has to be worked out and
     the rows are not shuffled. They are checkpointed because a second scan may cut other blocks.
     """
-    block = ["file_path", "_block_start"]
-    rows = checkpoint(
-        scan.select(
-            "*",
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("_block_start"),
-            F.monotonically_increasing_id().alias("_read_no"),
-        )
-    )
+    block, rows = ["file_path", "_block_start"], checkpoint(placed)
     blocks = (
         rows.groupBy(*block)
         .agg(F.count("*").alias("rows"), F.min("_read_no").alias("first_read_no"))

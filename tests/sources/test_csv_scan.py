@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fraudprep.plans.workspace import Workspace
 from fraudprep.queries import loading
 from fraudprep.sources.csv_scan import IrregularExport
-from fraudprep.sources.lines import read_lines
+from fraudprep.sources.lines import scan_lines, with_line_numbers
 from tests.support.awkward_tables import EXPORT_FILES
 from tests.support.frames import tuples
 from tests.support.tables import assert_same_rows
@@ -60,15 +60,35 @@ def test_one_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark,
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     (tmp_path / "numbers.txt").write_text("".join(f"{n}\n" for n in range(1, 3001)))
-    lines = read_lines(session, str(tmp_path))
+    lines = with_line_numbers(scan_lines(session, str(tmp_path)))
     assert lines.select(F.spark_partition_id()).distinct().count() > 5
     numbered = lines.select("line_no", "line_text")
     assert sorted(tuples(numbered)) == [(n, str(n)) for n in range(1, 3001)]
 
 
+def test_a_scan_by_many_tasks_stores_its_input_once(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = ["id", *("" if n % 7 == 0 else str(n) for n in range(2, 3000)), "id"]
+    (tmp_path / "numbers.csv").write_text("\n".join(lines))
+    frame, stored = type(session.range(0)), []
+    plain_checkpoint = frame.checkpoint
+
+    def noted_checkpoint(rows):
+        stored.append(saved := plain_checkpoint(rows))
+        return saved
+
+    monkeypatch.setattr(frame, "checkpoint", noted_checkpoint)
+    scan = IrregularExport(scan_lines(session, str(tmp_path))).scan({"id": "bigint"})
+    sizes = [rows.count() for rows in stored if rows.sparkSession is session]
+    assert [size for size in sizes if size > 100] == [len(lines)]
+    assert sorted(tuples(scan.accepted.select("id"))) == [(n,) for n in range(2, 3000) if n % 7]
+    assert tuples(scan.rejected.drop("file_path")) == [(3000, "id", "id is not a bigint")]
+
+
 def test_byte_order_marks_and_windows_line_ends_are_not_data(spark, tmp_path):
     (tmp_path / "sheet.csv").write_bytes("id,name\r\n1,é\r\n".encode("utf-8-sig"))
-    export = IrregularExport(read_lines(spark, str(tmp_path)))
+    export = IrregularExport(scan_lines(spark, str(tmp_path)))
     scan = export.scan({"id": "bigint", "name": "string"})
     assert tuples(scan.accepted.drop("file_path")) == [(1, "é")]
 
