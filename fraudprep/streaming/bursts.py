@@ -38,6 +38,7 @@ def device_bursts(raw: DataFrame, output: StreamOutput) -> RunningStream:
     spans = output.bucketed_table("spans", _spans(arrivals).schema, ["device_id"])
     keys = ["device_id", "first_purchase_time"]
     alerts = output.upsert_table("alerts", StructType.fromDDL(_BURSTS_SCHEMA), keys)
+    output.require_history(alerts)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         run_concurrently(

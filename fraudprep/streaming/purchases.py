@@ -75,6 +75,7 @@ def user_gaps(raw: DataFrame, geolocator: Geolocator, output: StreamOutput) -> R
     arrivals = drop_copies(located.select("user_id", *PURCHASE_ORDER), KEY)
     history = UserHistory(output, arrivals)
     table = output.upsert_table("gaps", StructType.fromDDL(_GAPS_SCHEMA), [KEY])
+    output.require_history(table)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         run_ends = F.inline(F.array_distinct(F.array("first", "last")))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fraudprep.errors import InputError
 from fraudprep.operators.checkpoints import checkpoint_counting
 from fraudprep.sources.bucketed import BucketedTable
+from fraudprep.sources.folders import list_names
 from fraudprep.sources.incremental import AppendTable, UpsertTable, open_table
 from fraudprep.sources.versions import PROGRESS
 
@@ -67,6 +69,14 @@ class StreamOutput:
         """A table of the stream's own history, which its batches fetch from by ``keys``."""
         return BucketedTable(self.spark, f"{self.root}/history/{name}", schema, keys)
 
+    def require_history(self, table: AppendTable) -> None:
+        """Refuse to resume if ``table`` holds finished batches, but the folder has no history."""
+        commits = list_names(self.spark, f"{self.root}/{PROGRESS}/commits")
+        finished = range(1 + max(map(int, filter(str.isdigit, commits)), default=-1))
+        has_results = any(one.is_done and one.batch_id in finished for one in table.versions())
+        if has_results and not list_names(self.spark, f"{self.root}/history"):
+            raise InputError(f"{self.root} has results without their history; use a new folder")
+
     def start(
         self,
         stream: DataFrame,

@@ -1,7 +1,11 @@
 """Single late purchases that change what a stream has already saved."""
 
+import shutil
 from datetime import datetime
 
+import pytest
+
+from fraudprep.errors import InputError
 from fraudprep.queries import streams
 from fraudprep.schemas import RAW_PURCHASES, RAW_RANGES
 from tests.support.frames import tuples
@@ -43,3 +47,14 @@ def test_a_late_purchase_revises_the_gap_of_the_one_after_it(strained, tmp_path)
     assert gaps() == [(1, None, 999), (2, 1, 4)]
     deliver(tmp_path, (3, 7, "01:00:00"), (0, 7, "06:00:00"), (1, 7, "02:00:00"))
     assert gaps() == [(0, 1, 4), (1, 3, 1), (2, 0, 0), (3, None, 999)]
+
+
+@pytest.mark.parametrize("stream", [streams.stream_user_gaps, streams.stream_device_bursts])
+def test_a_folder_without_the_history_that_late_rows_need_is_refused(spark, tmp_path, stream):
+    everywhere = dict(zip(RAW_RANGES, ("1.0.0.0", "1.0.0.255", "Peru")))
+    write_table(tmp_path / "ip_ranges.parquet", [everywhere], RAW_RANGES)
+    deliver(tmp_path, *((user, user, "02:00:00") for user in range(3)))
+    stream(spark, str(tmp_path), str(tmp_path / "out"))
+    shutil.copytree(tmp_path / "out", tmp_path / "part", ignore=shutil.ignore_patterns("history"))
+    with pytest.raises(InputError, match="without their history"):
+        stream(spark, str(tmp_path), str(tmp_path / "part"))
