@@ -29,7 +29,9 @@ from fraudprep.llm.piece_model import (
 from fraudprep.llm.texts import PerWorker, byte_view, per_slice, whole_text, with_fields
 from fraudprep.llm.tokenizing import WordCache, id_lists, read_tokenizer_file, with_end_id
 
-MOST_CACHED_PAIRS = 200_000
+# Both caches share a worker with the automaton, and take about 25 MB each. They change no id.
+MOST_CACHED_PAIRS = 100_000
+WORD_SLOT_BITS = 19
 
 # Python decodes a stray byte to one of these surrogates on request; the library gives U+FFFD.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
@@ -122,7 +124,8 @@ class PieceCodec:
         self._byte_ids = {int(model.pieces[one][1:-1], 16): one for one in byte_ids}
         self._unknown_id = model.kinds.index(UNKNOWN)
         self._backtracker = Backtracker({model.pieces[one]: model.scores[one] for one in normal})
-        self._words = WordCache(self._encode_words, self._safe_cuts(), self.vocabulary_size)
+        may_cut = self._safe_cuts()
+        self._words = WordCache(self._encode_words, may_cut, self.vocabulary_size, WORD_SLOT_BITS)
         self._surfaces = self._surface_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

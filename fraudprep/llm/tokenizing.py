@@ -17,7 +17,7 @@ from fraudprep.llm.texts import byte_view, lengths_of
 
 MAX_FILE_BYTES = 64 << 20
 
-# The word cache takes about 100 MB of each worker, whatever the corpus.
+# A word cache of the default size takes about 100 MB of each worker, whatever the corpus.
 CACHE_SLOT_BITS = 21
 KEY_BYTES = 24
 MOST_CACHED_IDS = 11
@@ -74,12 +74,14 @@ class WordCache:
         encode_words: Callable[[list[str]], pa.ListArray],
         may_cut: np.ndarray,
         vocabulary_size: int,
+        slot_bits: int | None = None,
     ):
+        self._slot_bits = slot_bits or CACHE_SLOT_BITS
         self._encode_words, self._may_cut = encode_words, may_cut.ravel()
-        self._keys = np.zeros((1 << CACHE_SLOT_BITS, len(_KEY_MIXERS)), np.uint64)
+        self._keys = np.zeros((1 << self._slot_bits, len(_KEY_MIXERS)), np.uint64)
         id_type = np.min_scalar_type(vocabulary_size)
         # A row holds the number of a word's ids, and then those.
-        self._rows = np.zeros((1 << CACHE_SLOT_BITS, 1 + MOST_CACHED_IDS), id_type)
+        self._rows = np.zeros((1 << self._slot_bits, 1 + MOST_CACHED_IDS), id_type)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = byte_view(texts)
@@ -99,7 +101,7 @@ class WordCache:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
 
         keys = _keys_of(data, cuts)
-        slots = ((keys @ _KEY_MIXERS) >> (64 - CACHE_SLOT_BITS)).astype(np.int64)
+        slots = ((keys @ _KEY_MIXERS) >> (64 - self._slot_bits)).astype(np.int64)
         differences = self._keys.take(slots, axis=0) ^ keys
         unknown = np.flatnonzero(differences[:, 0] | differences[:, 1] | differences[:, 2])
         rows = self._rows.take(slots, axis=0)
