@@ -2,9 +2,10 @@ import sentencepiece
 
 import corpus_pipeline
 from fraudprep.llm.queries import PIECE_MODEL
+from fraudprep.llm.texts import SLICE_ROWS
 from fraudprep.llm.tokenizing import tokenizer_path
 from fraudprep.sources.saved import ParquetTable
-from tests.llm.corpora import ODD_TEXTS, in_order, prose, saved
+from tests.llm.corpora import ODD_TEXTS, in_order, numbered, prose, saved
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long, kept string, ids string"
 BENCHMARK = "item_id long, text string"
@@ -34,3 +35,11 @@ def test_no_documents(spark, tmp_path):
     saved(spark, tmp_path, "benchmark", [], BENCHMARK)
     folder = saved(spark, tmp_path, "documents", [], DOCUMENTS)
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_redaction_keeps_the_texts_of_a_batch_that_spans_several_slices(spark):
+    # The passwords are made up for the test.
+    starts = [f"{'é😀' * (n % 7)} {n}" for n in range(2 * SLICE_ROWS + 50)]
+    docs = numbered(spark, [f"{start} password=not-a-real-one" for start in starts]).coalesce(1)
+    redacted = in_order(corpus_pipeline.redact(spark, docs, ""))
+    assert [row.text for row in redacted] == [f"{start} [REDACTED]" for start in starts]
