@@ -10,6 +10,7 @@ import pytest
 
 from fraudprep.llm import queries
 from fraudprep.llm.secret_scan import PATTERN_KINDS, find_secrets, redact_secrets, scan_secrets
+from fraudprep.llm.texts import SLICE_BYTES
 from tests.llm.corpora import ODD_TEXTS, in_order, numbered, saved, table, with_clashes
 
 noise = random.Random(0).randbytes
@@ -135,3 +136,14 @@ def test_redaction_changes_only_the_secrets(spark):
     ]
     assert [row.secrets for row in scan_secrets(redacted).collect()] == [[]] * 5
     assert redact_secrets(numbered(spark, [])).collect() == []
+
+
+def test_job_finds_the_plain_matches_of_texts_that_follow_a_very_long_one(spark, tmp_path):
+    secrets = f"Token: abcdefgh AKIA{'B' * 16} {'0f' * 16}"
+    texts = ["a " * SLICE_BYTES, *(f"{'x ' * n}{secrets}" for n in range(20))]
+    docs = numbered(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = in_order(queries.secret_spans(spark, str(tmp_path)))
+    assert [row[1:4] for row in rows] == [(0, 0, 0), *[(1, 1, 1)] * 20]
+    digests = [hashlib.sha256(",".join(plain_spans(text)).encode()).hexdigest() for text in texts]
+    assert [row.base_sha256 for row in rows] == digests
