@@ -109,7 +109,7 @@ def test_refused_ranges_and_cards_say_why(spark):
 
 def test_the_feature_table_takes_three_shuffles_and_stays_in_the_jvm(supplied):
     plan = plan_of(DataFolder(supplied.spark, str(supplied.folder)).featured_purchases())
-    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["user_id", "device_id", "ip_address"]
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["device_id", "ip_address", "user_id"]
     assert not re.search("NestedLoop|Cartesian|Python|InArrow|SinglePartition", plan)
 
 
