@@ -51,7 +51,7 @@ def resume_from_saved_stages(
 ) -> DataFrame:
     """Save the two CSV stages, then build the bundle of both datasets from those stages alone."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir)
-    save_stages(data.featured_purchases(), data.cards(), workspace)
+    save_stages(data.located_with_copies(), data.cards(), workspace)
     return bundle_from_stages(workspace).samples()
 
 

@@ -1,7 +1,7 @@
 """How often whole purchases are shuffled on their way to features, on made-up rows."""
 
 from fraudprep.plans.features import add_features, export_order
-from fraudprep.plans.preparation import refresh_features
+from fraudprep.plans.preparation import refresh_features, save_stages
 from fraudprep.plans.workspace import Workspace
 from tests.support.frames import tuples
 from tests.support.shuffles import BALLAST, ballast_shuffles
@@ -38,3 +38,10 @@ def test_a_busy_user_and_missing_users_stay_in_order_across_files(strained):
     assert len(refresh_features(stage).inputFiles()) == 3
     written = stage.read_numbered().orderBy("row_no").select("txn_id")
     assert tuples(written) == tuples(rows.orderBy(*export_order()).select("txn_id"))
+
+
+def test_saving_both_stages_shuffles_the_purchases_once(spark):
+    workspace, cards = Workspace(spark), spark.range(3).selectExpr("id AS txn_id", "0 AS class")
+    located = purchases(spark)
+    assert ballast_shuffles(spark, ROWS, lambda: save_stages(located, cards, workspace)) == 1
+    assert tuples(workspace.purchase_stage.read().select("user_transaction_count")) == [(3,)] * ROWS
