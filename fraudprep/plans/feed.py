@@ -59,17 +59,22 @@ def changed_features(saved: DataFrame, winners: Lookup, geolocator: Geolocator)
     """The rows in which a saved feature table would differ if it were rebuilt with the winners.
 
     These are the located winners, marked ``from_feed``, and the purchases whose features they
-    change. Only those of the users, devices and addresses that they touch are computed again.
+    change. For winners that fit a broadcast, only the purchases of the users, devices and addresses
+    that they touch are computed again. For more, picking those out would take three shuffles of the
+    whole table, so all are computed again, which takes one.
     """
     arrived = with_time_features(geolocator.locate(winners.table)).drop("ip_int")
     kept = winners.join_onto(saved, [KEY], "left_anti").withColumn("from_feed", F.lit(False))
     arrived = arrived.withColumn("from_feed", F.lit(True))
     merged = kept.unionByName(arrived, allowMissingColumns=True)
 
-    withdrawn = winners.join_onto(saved, [KEY], "left_semi")
-    changed = withdrawn.select(*FEATURES_OF_BUYER).union(arrived.select(*FEATURES_OF_BUYER))
-    is_affected = F.coalesce(*(f"_touched_{key}" for key in FEATURES_OF_BUYER))
-    affected = checkpoint(_with_touched_flags(merged, changed).where(is_affected))
+    flags = [f"_touched_{key}" for key in FEATURES_OF_BUYER]
+    if winners.is_small:
+        withdrawn = winners.join_onto(saved, [KEY], "left_semi")
+        changed = withdrawn.select(*FEATURES_OF_BUYER).union(arrived.select(*FEATURES_OF_BUYER))
+        affected = checkpoint(_with_touched_flags(merged, changed).where(F.coalesce(*flags)))
+    else:
+        affected = checkpoint(merged).withColumns(dict.fromkeys(flags, F.lit(True)))
     # Only a touched buyer is sure to have all its purchases among the affected ones.
     current = {
         name: F.expr(f"IF(_touched_{key}, {name}, _saved.{name})")
