@@ -66,12 +66,17 @@ class Smote:
         tasks = math.ceil(len(sample_ids) / FEWEST_SAMPLES_PER_TASK)
         tasks = min(tasks, SHUFFLE_PARTITIONS.read(spark))
         # One uniform draw of a line picks the base and the neighbour alike.
-        draws = spark.range(sample_ids.start, sample_ids.stop, numPartitions=tasks).select(
-            F.col("id").alias("sample_id"),
-            random_index("id", self.seed, "line", size * self.neighbours).alias("line"),
-            random_fraction("id", self.seed, "step").alias("step"),
+        line = random_index("sample_id", self.seed, "line", size * self.neighbours)
+        # Only two numbers travel to the base. The rest is drawn again from the first of them.
+        draws = (
+            spark.range(sample_ids.start, sample_ids.stop, numPartitions=tasks)
+            .toDF("sample_id")
+            .withColumn("base_no", F.floor(line / self.neighbours))
+            .join(self._lines(members, key, size), "base_no")
+            .withColumn("far_end", F.get("far_ends", (line % self.neighbours).cast("int")))
+            .select("*", "far_end.*", random_fraction("sample_id", self.seed, "step").alias("step"))
         )
-        return draws.join(self._lines(members, key, size), "line").select(
+        return draws.select(
             F.lit(True).alias("is_synthetic"),
             "sample_id",
             "label",
@@ -82,20 +87,23 @@ class Smote:
         )
 
     def _lines(self, members: DataFrame, key: str, size: int) -> DataFrame:
-        """Both ends of the line from each member to each neighbour, numbered from 0 as ``line``."""
+        """Each member, numbered from 0 as ``base_no``, with its neighbours as ``far_ends``."""
         ends = Lookup.of(members)
         links = nearest_neighbours(ends.table, key, self.layout, self.neighbours, self.mode, size)
-        bases = with_running(ends.table, [key], size, base_no=row_count())
+        bases = checkpoint(with_running(ends.table, [key], size, base_no=row_count()))
+        links = checkpoint(links.join(bases.select(key, "base_no"), key).drop(key, "distance"))
         # Many rows can share one neighbour, so this end needs a join that withstands skew.
         far_ends = ends.reshaped(
             lambda table: table.selectExpr(f"{key} AS neighbour_{key}", "features AS neighbour")
         )
+        far_end = F.struct("neighbour_rank", f"neighbour_{key}", "neighbour")
         lines = (
-            far_ends.join_onto(checkpoint(links), [f"neighbour_{key}"], "inner")
-            .join(bases.withColumnRenamed("features", "base"), key)
-            .withColumn("line", F.expr(f"base_no * {self.neighbours} + neighbour_rank - 1"))
+            far_ends.join_onto(links, [f"neighbour_{key}"], "inner")
+            .groupBy("base_no")
+            .agg(F.sort_array(F.collect_list(far_end)).alias("far_ends"))
+            .join(bases.withColumnRenamed("features", "base"), "base_no")
         )
-        lines_bytes = 2 * self.neighbours * ends.size_in_bytes
+        lines_bytes = (1 + self.neighbours) * ends.size_in_bytes
         return F.broadcast(lines) if fits_broadcast(members.sparkSession, lines_bytes) else lines
 
 

@@ -1,11 +1,13 @@
 """Oversampling."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from fraudprep.functions.vectors import VectorLayout
 from fraudprep.operators.smote import Smote
+from tests.support.frames import plan_of
 
 
 def balanced(session, size, label, partitions=2, seed=42):
@@ -55,3 +57,11 @@ def test_a_label_with_too_few_rows_for_its_neighbours_is_refused(spark):
 def test_a_set_without_one_of_the_labels_is_refused(spark):
     with pytest.raises(ValueError, match="label 1 has 0 rows"):
         balanced(spark, 25, "0")
+
+
+def test_no_shuffle_carries_both_ends_of_a_line(strained):
+    rows = strained.range(40).selectExpr("id", "int(id < 12) label", "array(double(id)) features")
+    plan = plan_of(Smote(VectorLayout(1)).balance(rows, "id"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    with_bases = [columns for columns in shuffled if "base#" in columns]
+    assert with_bases and not any("neighbour" in one or "far_end" in one for one in with_bases)
