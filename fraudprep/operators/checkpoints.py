@@ -1,11 +1,13 @@
 """Cutting lineage in the shared folder, so that results survive the loss of any executor."""
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraudprep.operators.reshape import union_all
 from fraudprep.session import new_shared_path, shared_folder
 
 
@@ -41,3 +43,19 @@ def scratch_table(rows: DataFrame, read_as: StructType | None = None) -> DataFra
     path = new_shared_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
+
+
+def spread_scratch_table(rows: DataFrame, read_as: StructType, task_rows: int) -> DataFrame:
+    """As :func:`scratch_table`, read by tasks of about ``task_rows`` rows at most.
+
+    Spark spreads every scan over all cores, so several scans make smaller tasks without a shuffle.
+    """
+    spark = rows.sparkSession
+    path = new_shared_path(spark, "table")
+    rows.write.option("maxRecordsPerFile", task_rows).parquet(path)
+    table = spark.read.schema(read_as).parquet(path)
+    files, cores = sorted(table.inputFiles()), spark.sparkContext.defaultParallelism
+    if len(files) <= cores or (scans := math.ceil(table.count() / (task_rows * cores))) <= 1:
+        return table
+    paths = [f"{path}/{file.rpartition('/')[2]}" for file in files]
+    return union_all(spark.read.schema(read_as).parquet(*paths[n::scans]) for n in range(scans))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from fraudprep.errors import InputError
 from fraudprep.functions.values import all_present, quoted
 from fraudprep.functions.vectors import VectorLayout, with_vector_type
-from fraudprep.operators.checkpoints import scratch_table
+from fraudprep.operators.checkpoints import scratch_table, spread_scratch_table
 from fraudprep.operators.encoding import FeatureEncoder
 from fraudprep.operators.neighbours import NeighbourMode, nearest_neighbours
 from fraudprep.operators.one_hot import OneHotEncoder
 from fraudprep.operators.smote import Smote, as_originals
 from fraudprep.operators.splits import label_counts, stratified_split
 from fraudprep.schemas import KEY, LABEL, Dataset
+from fraudprep.settings import FIT_ROWS
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,8 @@ class TrainingSet:
 
 def _as_mllib_vectors(samples: DataFrame) -> DataFrame:
     narrow = samples.select("is_synthetic", "label", "features")
-    return scratch_table(narrow, with_vector_type(narrow.schema, "features"))
+    schema = with_vector_type(narrow.schema, "features")
+    return spread_scratch_table(narrow, schema, FIT_ROWS.read(samples.sparkSession))
 
 
 def model_inputs(table: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from fraudprep.plans import evaluation
 from fraudprep.plans.classifiers import FraudModel, fraud_probability
 from fraudprep.plans.training_sets import TrainingOptions, build_training_set, split_rows
 from fraudprep.schemas import Dataset
-from tests.support.frames import plan_of, tuples
+from tests.support.frames import largest_partition_share, plan_of, tuples
 
 
 def test_a_fold_never_oversamples_from_its_validation_rows_and_a_forest_is_saved(spark, tmp_path):
@@ -39,3 +39,12 @@ def test_scoring_plans_do_not_grow_with_the_vocabulary(spark):
     expected = model.classifier.transform(vectors).withColumn("score", fraud_probability())
     means = (dict(tuples(one.groupBy("label").avg("score"))) for one in (scored, expected))
     assert next(means) == pytest.approx(next(means))
+
+
+def test_a_fitting_task_gets_a_bounded_number_of_vectors(spark):
+    session, size = spark.newSession(), 1000 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.fraudprep.fitRows", "100")
+    table = session.range(size).selectExpr("id txn_id", "int(id % 2) class", "double(id) x")
+    vectors = build_training_set(table, Dataset("line", ("x",))).training_vectors()
+    assert vectors.count() == vectors.distinct().count() == 0.8 * size
+    assert largest_partition_share(vectors.select("label")) * 0.8 * size <= 200
