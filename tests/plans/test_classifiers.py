@@ -1,5 +1,6 @@
 """Tuning, saving and scoring, on generated rows."""
 
+import time
 from dataclasses import replace
 
 import pytest
@@ -48,3 +49,24 @@ def test_a_fitting_task_gets_a_bounded_number_of_vectors(spark):
     vectors = build_training_set(table, Dataset("line", ("x",))).training_vectors()
     assert vectors.count() == vectors.distinct().count() == 0.8 * size
     assert largest_partition_share(vectors.select("label")) * 0.8 * size <= 200
+
+
+def test_tuning_holds_one_large_fit_at_a_time(spark):
+    running, seen = [], []
+
+    class Watched(LogisticRegression):
+        def fit(self, vectors):
+            running.append(self)
+            time.sleep(0.2)
+            seen.append(len(running))
+            model = LogisticRegression(maxIter=1).fit(vectors)
+            running.pop()
+            return model
+
+    session, size = spark.newSession(), 100 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.fraudprep.fitRows", "30")
+    table = session.range(size).selectExpr("id txn_id", "int(id % 2) class", "double(id % 2) x")
+    rows, candidates = split_rows(table, Dataset("line", ("x",))), {"a": Watched(), "b": Watched()}
+    ranking, _ = evaluation.tune_classifier(rows, candidates, folds=2)
+    assert seen == [1] * 5
+    assert dict(tuples(ranking.select("candidate", "mean_roc_auc"))) == {"a": 1, "b": 1}
