@@ -55,16 +55,23 @@ def merge_messages(purchases: UpsertTable, winners: Lookup) -> None:
     purchases.write_batch(changes, purchases.next_batch_id())
 
 
-def changed_features(saved: DataFrame, winners: Lookup, geolocator: Geolocator) -> DataFrame:
+def changed_features(
+    saved: DataFrame, winners: Lookup, geolocator: Geolocator, only_winners: bool = False
+) -> DataFrame:
     """The rows in which a saved feature table would differ if it were rebuilt with the winners.
 
     These are the located winners, marked ``from_feed``, and the purchases whose features they
     change. For winners that fit a broadcast, only the purchases of the users, devices and addresses
     that they touch are computed again. For more, picking those out would take three shuffles of the
     whole table, so all are computed again, which takes one.
+
+    ``only_winners`` returns just the rows ``from_feed``. Their features depend on who made the
+    saved purchases and when, so nothing else of those is read or shuffled.
     """
     arrived = with_time_features(geolocator.locate(winners.table)).drop("ip_int")
-    kept = winners.join_onto(saved, [KEY], "left_anti").withColumn("from_feed", F.lit(False))
+    needed = saved.select(KEY, "purchase_time", *FEATURES_OF_BUYER) if only_winners else saved
+    kept = winners.join_onto(needed, [KEY], "left_anti").withColumn("from_feed", F.lit(False))
+    kept = saved.limit(0).unionByName(kept, allowMissingColumns=True)
     arrived = arrived.withColumn("from_feed", F.lit(True))
     merged = kept.unionByName(arrived, allowMissingColumns=True)
 
@@ -84,7 +91,8 @@ def changed_features(saved: DataFrame, winners: Lookup, geolocator: Geolocator)
     features = F.struct(*DERIVED_FEATURES)
     revised = add_features(affected.withColumn("_saved", features)).withColumns(current)
     differs = F.col("from_feed") | (features != F.col("_saved"))
-    return revised.where(differs).select(*map(quoted, merged.columns))
+    is_wanted = F.col("from_feed") if only_winners else differs
+    return revised.where(is_wanted).select(*map(quoted, merged.columns))
 
 
 def _with_touched_flags(purchases: DataFrame, changed: DataFrame) -> DataFrame:

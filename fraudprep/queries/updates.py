@@ -65,7 +65,7 @@ def _feed_rows_and_encoder(data_dir: str, workspace: Workspace) -> tuple[DataFra
 
     def feed_rows() -> DataFrame:
         winners = feed.winning_messages(data.raw("purchase_feed"))
-        return feed.changed_features(history, winners, geolocator).where("from_feed")
+        return feed.changed_features(history, winners, geolocator, only_winners=True)
 
     state = workspace.saved_or_learned
     rows, scaler, one_hot = run_concurrently(

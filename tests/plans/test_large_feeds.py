@@ -25,3 +25,28 @@ def test_a_large_feed_changes_the_same_rows_and_shuffles_the_table_twice(spark):
     assert ballast_shuffles(session, ROWS, apply_as_large) == 2
     assert 10 < len(changes) < ROWS
     assert sorted(changes) == sorted(changed_features(saved, winners, geolocator).collect())
+
+
+def saved_table_and_feed(spark):
+    """Featured purchases, corrections and a geolocator, in a session that joins by shuffle."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ranges = session.sql("SELECT 16777216L AS lower_int, 16777471L AS upper_int, 'A' AS country")
+    geolocator = Geolocator(ranges)
+    saved = scratch_table(add_features(geolocator.locate(with_ip_int(purchases(session)))))
+    winners = Lookup.of(with_ip_int(purchases(session, "id + 1").where("txn_id % 60 = 0")))
+    return saved, winners, geolocator
+
+
+def test_the_features_of_the_winners_alone_shuffle_no_whole_saved_purchase(spark):
+    saved, winners, geolocator = saved_table_and_feed(spark)
+    expected = sorted(changed_features(saved, winners, geolocator).where("from_feed").collect())
+    arrived = []
+
+    def apply_as_small_and_as_large() -> None:
+        for feed in (winners, Lookup(winners.table, 2**40)):
+            rows = changed_features(saved, feed, geolocator, only_winners=True)
+            arrived.append(sorted(rows.collect()))
+
+    assert ballast_shuffles(saved.sparkSession, ROWS, apply_as_small_and_as_large) == 0
+    assert len(expected) == 10 and arrived == [expected, expected]
