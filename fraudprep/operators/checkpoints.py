@@ -10,6 +10,12 @@ from pyspark.sql.types import StructType
 from fraudprep.operators.reshape import union_all
 from fraudprep.session import new_shared_path, shared_folder
 
+# Parquet updates these for every value, and a table that is read whole has no use for them.
+_NO_STATISTICS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a result that several later steps read."""
@@ -52,7 +58,7 @@ def spread_scratch_table(rows: DataFrame, read_as: StructType, task_rows: int) -
     """
     spark = rows.sparkSession
     path = new_shared_path(spark, "table")
-    rows.write.option("maxRecordsPerFile", task_rows).parquet(path)
+    rows.write.options(maxRecordsPerFile=task_rows, **_NO_STATISTICS).parquet(path)
     table = spark.read.schema(read_as).parquet(path)
     files, cores = sorted(table.inputFiles()), spark.sparkContext.defaultParallelism
     if len(files) <= cores or (scans := math.ceil(table.count() / (task_rows * cores))) <= 1:
