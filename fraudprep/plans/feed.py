@@ -7,7 +7,8 @@ from fraudprep.functions.values import quoted
 from fraudprep.operators.checkpoints import checkpoint
 from fraudprep.operators.dedup import first_per_key
 from fraudprep.operators.encoding import FeatureEncoder
-from fraudprep.operators.joins import Lookup
+from fraudprep.operators.hash_filter import HashFilter
+from fraudprep.operators.joins import Lookup, lookup
 from fraudprep.plans.cleaning import valid_purchases
 from fraudprep.plans.features import add_features, with_time_features
 from fraudprep.plans.geolocation import Geolocator
@@ -20,6 +21,7 @@ FEATURES_OF_BUYER = {
     "device_id": ("device_usage_count",),
     "ip_address": ("ip_usage_count",),
 }
+_TOUCHED_FLAGS = tuple(f"_touched_{key}" for key in FEATURES_OF_BUYER)
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -66,22 +68,24 @@ def changed_features(
     whole table, so all are computed again, which takes one.
 
     ``only_winners`` returns just the rows ``from_feed``. Their features depend on who made the
-    saved purchases and when, so nothing else of those is read or shuffled.
+    saved purchases and when, so nothing else of those is read or shuffled, and the purchases of
+    their buyers are picked out however many winners there are.
     """
     arrived = with_time_features(geolocator.locate(winners.table)).drop("ip_int")
-    needed = saved.select(KEY, "purchase_time", *FEATURES_OF_BUYER) if only_winners else saved
-    kept = winners.join_onto(needed, [KEY], "left_anti").withColumn("from_feed", F.lit(False))
-    kept = saved.limit(0).unionByName(kept, allowMissingColumns=True)
     arrived = arrived.withColumn("from_feed", F.lit(True))
+    saved = saved.withColumn("from_feed", F.lit(False))
+    if only_winners:
+        arrived = saved.limit(0).unionByName(arrived, allowMissingColumns=True)
+        return _featured_arrivals(saved, winners, arrived)
+    kept = winners.join_onto(saved, [KEY], "left_anti")
     merged = kept.unionByName(arrived, allowMissingColumns=True)
 
-    flags = [f"_touched_{key}" for key in FEATURES_OF_BUYER]
     if winners.is_small:
         withdrawn = winners.join_onto(saved, [KEY], "left_semi")
         changed = withdrawn.select(*FEATURES_OF_BUYER).union(arrived.select(*FEATURES_OF_BUYER))
-        affected = checkpoint(_with_touched_flags(merged, changed).where(F.coalesce(*flags)))
+        affected = checkpoint(_of_touched_buyers(merged, changed))
     else:
-        affected = checkpoint(merged).withColumns(dict.fromkeys(flags, F.lit(True)))
+        affected = checkpoint(merged).withColumns(dict.fromkeys(_TOUCHED_FLAGS, F.lit(True)))
     # Only a touched buyer is sure to have all its purchases among the affected ones.
     current = {
         name: F.expr(f"IF(_touched_{key}, {name}, _saved.{name})")
@@ -91,22 +95,37 @@ def changed_features(
     features = F.struct(*DERIVED_FEATURES)
     revised = add_features(affected.withColumn("_saved", features)).withColumns(current)
     differs = F.col("from_feed") | (features != F.col("_saved"))
-    is_wanted = F.col("from_feed") if only_winners else differs
-    return revised.where(is_wanted).select(*map(quoted, merged.columns))
+    return revised.where(differs).select(*map(quoted, merged.columns))
 
 
-def _with_touched_flags(purchases: DataFrame, changed: DataFrame) -> DataFrame:
-    """Add ``_touched_<column>``: true for the buyers in ``changed``, null for nearly all others.
+def _featured_arrivals(saved: DataFrame, winners: Lookup, arrived: DataFrame) -> DataFrame:
+    """The located winners, ``arrived``, with the features they have among the saved purchases."""
+    needed = saved.select(KEY, "purchase_time", *FEATURES_OF_BUYER)
+    related = _of_touched_buyers(needed, arrived).drop(*_TOUCHED_FLAGS)
+    # The keys of replaced purchases can fit a broadcast long after the winners have ceased to.
+    replaced = winners.join_onto(saved.select(KEY), [KEY], "left_semi")
+    kept = lookup(related, replaced, [KEY], "left_anti")
 
-    Buyers are matched by hash, since marking one too many only computes its features again.
+    # A null costs a sort as much memory as a number, so the columns that only the winners have
+    # travel as one struct.
+    inputs = [*needed.columns, "signup_time"]
+    others = F.struct(*map(quoted, arrived.drop(*inputs, *DERIVED_FEATURES).columns))
+    packed = arrived.select(*inputs, others.alias("_others"))
+    featured = add_features(checkpoint(packed.unionByName(kept, allowMissingColumns=True)))
+    unpacked = featured.where("_others IS NOT NULL").select("*", "_others.*")
+    return unpacked.select(*map(quoted, arrived.columns))
+
+
+def _of_touched_buyers(purchases: DataFrame, changed: DataFrame) -> DataFrame:
+    """All purchases of the buyers in ``changed``. ``_touched_<column>`` says which buyer it is.
+
+    A few other buyers count as touched too, which only computes their features again.
     """
-    hashes = {key: F.xxhash64(F.lit(key), key) for key in FEATURES_OF_BUYER}
-    buyers = changed.select(F.explode(F.array(*hashes.values())).alias("_buyer")).distinct()
-    touched = Lookup.of(buyers.withColumn("_touched", F.lit(True)))
-    for key, buyer in hashes.items():
-        purchases = touched.join_onto(purchases.withColumn("_buyer", buyer), ["_buyer"])
-        purchases = purchases.withColumnRenamed("_touched", f"_touched_{key}")
-    return purchases.drop("_buyer")
+    hashes = [F.xxhash64(F.lit(key), key) for key in FEATURES_OF_BUYER]
+    touched = HashFilter.of(changed, F.explode(F.array(*hashes)))
+    for buyer, flag in zip(hashes, _TOUCHED_FLAGS):
+        purchases = touched.mark(purchases, buyer, flag)
+    return purchases.where(" OR ".join(_TOUCHED_FLAGS))
 
 
 def feature_drift(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
